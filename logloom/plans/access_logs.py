@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators import ranking, skew
+from logloom.plans.visits import PARSED_VISITS_SQL
 from logloom.session import scratch_path
 from logloom.sources.lines import Parsed, parse_access_log, visits_with_copies
 from logloom.sources.tables import read_table
@@ -305,6 +306,6 @@ UNION ALL SELECT 'top_endpoint', endpoint, total::DOUBLE FROM (
 
 REQUEST_CITY_JOIN_SQL = f"""
 WITH requests AS ({PARSED_REQUESTS_SQL}),
-visits AS ({__import__('logloom.plans.visits', fromlist=['x']).PARSED_VISITS_SQL})
+visits AS ({PARSED_VISITS_SQL})
 SELECT r.line_id, r.ip, c.city
 FROM requests r JOIN (SELECT DISTINCT ip, city FROM visits) c ON r.ip = c.ip"""
