@@ -11,6 +11,7 @@ expression.  Only buffers, never rows, cross the network.
 
 from __future__ import annotations
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,7 @@ def register_mean(spark: SparkSession, name: str) -> None:
     when no value.  Each group is evaluated in one vectorised call."""
 
     @pandas_udf("double")
-    def mean(values):
+    def mean(values: pd.Series) -> float:
         present = values.dropna()
         return float(present.mean()) if len(present) else None
 

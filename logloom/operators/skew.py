@@ -41,6 +41,9 @@ def hot_keys(df: DataFrame, keys: list[str], rows_per_task: int = 2_000_000,
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     total = counts.agg(F.sum("_rows")).scalar()
+    # A null key never matches in an equi-join, so it is never worth salting.
+    for k in keys:
+        counts = counts.filter(F.col(k).isNotNull())
     floor = F.greatest(F.lit(rows_per_task).cast("double"), total * F.lit(max_share))
     return (counts.filter(F.col("_rows") > floor)
             .select(*keys, F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias("_salts")))
