@@ -5,10 +5,10 @@ The raw log is parsed once into typed request rows (see
 ``DataFrame -> DataFrame`` function over those rows, and each has a
 ``*_job(spark, folder)`` runner that reads the ``access_log`` table.
 
-Scale notes: the parsed rows are de-duplicated on ``line_id`` (an evenly
-spread key), after which every report is a partial/final hash aggregate, so a
-crawler address holding a tenth of all lines is combined map-side before any
-shuffle.  The top-k reports never sort the whole table.
+Scale notes: each report de-duplicates only the columns it needs, keyed by
+``line_id`` (an evenly spread key), after which it is a partial/final hash
+aggregate, so a crawler address holding a tenth of all lines is combined
+map-side before any shuffle.  The top-k reports never sort the whole table.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from logloom.operators import ranking, skew
 from logloom.plans.visits import PARSED_VISITS_SQL
 from logloom.session import scratch_path
-from logloom.sources.lines import Parsed, parse_access_log, visits_with_copies
+from logloom.sources.lines import Parsed, parse_access_log, unique_rows, visits_with_copies
 from logloom.sources.tables import read_table
 
 
@@ -28,6 +28,10 @@ def parsed_requests(spark: SparkSession, folder: str) -> Parsed:
     return parse_access_log(read_table(spark, folder, "access_log"))
 
 
+def _requests(spark: SparkSession, folder: str, cols: list[str]) -> DataFrame:
+    return unique_rows(parsed_requests(spark, folder), cols)
+
+
 def parse_access_log_job(spark: SparkSession, folder: str,
                          quarantine_path: str | None = None) -> DataFrame:
     """Parse the log, write malformed lines (id and text) to a quarantine
@@ -137,6 +141,39 @@ def request_city_join(requests: DataFrame, visits: DataFrame,
     return joined.select("line_id", "ip", "city")
 
 
+def requests_per_hour(requests: DataFrame) -> DataFrame:
+    """Requests and bytes per hour of the request's own time.
+
+    The log's time text (``04/Mar/2026:05:05:05 +0800``) carries its zone, so
+    hours are exact UTC hours whatever order lines arrived in; lines whose
+    time cannot be read are counted under a null hour.
+    """
+    ts = F.try_to_timestamp(F.col("date_time"), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+    return (requests.select(F.date_trunc("hour", ts).alias("hour"), "content_size")
+            .groupBy("hour").agg(F.count(F.lit(1)).alias("requests"),
+                                 F.sum("content_size").cast("bigint").alias("bytes")))
+
+
+MALFORMED_REASONS = ["empty", "too_few_fields", "short_request", "bad_status", "bad_size"]
+
+
+def malformed_lines_by_reason(raw: DataFrame, line_col: str = "line") -> DataFrame:
+    """Quarantined access-log lines counted by the first layout rule they
+    break (each line id once), to watch the quality of the feed."""
+    from logloom.functions import text as T
+    line = F.col(line_col)
+    fields = T.split_char(line, "#")
+    request = T.split_char(T.field_at(fields, 4), " ")
+    reason = (F.when(line == "", "empty")
+              .when(F.size(fields) < 7, "too_few_fields")
+              .when(F.size(request) < 3, "short_request")
+              .when(T.strict_int(T.field_at(fields, 5), "int").isNull(), "bad_status")
+              .when(T.strict_int(T.field_at(fields, 6), "bigint").isNull(), "bad_size"))
+    flagged = raw.select("line_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return (flagged.dropDuplicates(["line_id"])
+            .groupBy("reason").agg(F.count(F.lit(1)).alias("lines")))
+
+
 # --------------------------------------------------------------------------
 # the combined report
 
@@ -179,45 +216,53 @@ def access_log_report(parsed_rows: DataFrame, frequent_n: int = 10, top_k: int =
 
 
 def log_size_stats_job(spark: SparkSession, folder: str) -> DataFrame:
-    return log_size_stats(parsed_requests(spark, folder).rows)
+    return log_size_stats(_requests(spark, folder, ["content_size"]))
 
 
 def log_status_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return log_status_counts(parsed_requests(spark, folder).rows)
+    return log_status_counts(_requests(spark, folder, ["response_code"]))
 
 
 def log_frequent_ips_job(spark: SparkSession, folder: str) -> DataFrame:
-    return log_frequent_ips(parsed_requests(spark, folder).rows)
+    return log_frequent_ips(_requests(spark, folder, ["ip"]))
 
 
 def log_top_endpoints_job(spark: SparkSession, folder: str) -> DataFrame:
-    return log_top_endpoints(parsed_requests(spark, folder).rows)
+    return log_top_endpoints(_requests(spark, folder, ["endpoint"]))
 
 
 def access_log_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return access_log_report(parsed_requests(spark, folder).rows)
+    return access_log_report(_requests(spark, folder, ["ip", "endpoint", "response_code", "content_size"]))
 
 
 def bytes_by_ip_job(spark: SparkSession, folder: str) -> DataFrame:
-    return bytes_by_ip(parsed_requests(spark, folder).rows)
+    return bytes_by_ip(_requests(spark, folder, ["ip", "content_size"]))
 
 
 def size_avg_by_method_status_job(spark: SparkSession, folder: str) -> DataFrame:
-    return size_avg_by_method_status(parsed_requests(spark, folder).rows)
+    return size_avg_by_method_status(_requests(spark, folder, ["method", "response_code", "content_size"]))
 
 
 def endpoints_by_ip_job(spark: SparkSession, folder: str) -> DataFrame:
-    return endpoints_by_ip(parsed_requests(spark, folder).rows)
+    return endpoints_by_ip(_requests(spark, folder, ["ip", "endpoint"]))
 
 
 def ip_request_counts_salted_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ip_request_counts_salted(parsed_requests(spark, folder).rows)
+    return ip_request_counts_salted(_requests(spark, folder, ["ip"]))
+
+
+def requests_per_hour_job(spark: SparkSession, folder: str) -> DataFrame:
+    return requests_per_hour(_requests(spark, folder, ["date_time", "content_size"]))
+
+
+def malformed_lines_by_reason_job(spark: SparkSession, folder: str) -> DataFrame:
+    return malformed_lines_by_reason(read_table(spark, folder, "access_log"))
 
 
 def request_city_join_salted_job(spark: SparkSession, folder: str) -> DataFrame:
     # Only distinct (ip, city) pairs are needed, which copies cannot change.
     visits = visits_with_copies(read_table(spark, folder, "visit_log"))
-    return request_city_join(parsed_requests(spark, folder).rows, visits)
+    return request_city_join(_requests(spark, folder, ["ip"]), visits)
 
 
 # --------------------------------------------------------------------------
@@ -304,6 +349,37 @@ UNION ALL SELECT 'top_endpoint', endpoint, total::DOUBLE FROM (
   SELECT endpoint, count(*) AS total, row_number() OVER (ORDER BY count(*) DESC, endpoint) AS rk
   FROM requests GROUP BY endpoint) WHERE rk <= 3""").replace("\n, stats", ", stats")
 
+REQUESTS_PER_HOUR_SQL = _over_requests("""
+SELECT date_trunc('hour', try_strptime(date_time, '%d/%b/%Y:%H:%M:%S %z'))::TIMESTAMP AS hour,
+       count(*)::BIGINT AS requests, sum(content_size)::BIGINT AS bytes
+FROM requests GROUP BY 1""")
+
+MALFORMED_LINES_BY_REASON_SQL = r"""
+WITH raw AS (SELECT DISTINCT line_id, line FROM access_log),
+f AS (
+  SELECT line_id, line,
+         CASE WHEN line = '' THEN ['']
+              WHEN rtrim(line, '#') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(line, '#'), '#') END AS fs
+  FROM raw),
+r AS (
+  SELECT *, CASE WHEN fs[5] IS NULL THEN NULL
+                 WHEN fs[5] = '' THEN ['']
+                 WHEN rtrim(fs[5], ' ') = '' THEN []::VARCHAR[]
+                 ELSE string_split(rtrim(fs[5], ' '), ' ') END AS rq
+  FROM f),
+c AS (
+  SELECT line_id,
+         CASE WHEN line = '' THEN 'empty'
+              WHEN len(fs) < 7 THEN 'too_few_fields'
+              WHEN coalesce(len(rq), 0) < 3 THEN 'short_request'
+              WHEN NOT regexp_full_match(fs[6], '[+-]?[0-9]+') OR TRY_CAST(fs[6] AS INTEGER) IS NULL THEN 'bad_status'
+              WHEN NOT regexp_full_match(fs[7], '[+-]?[0-9]+') OR TRY_CAST(fs[7] AS BIGINT) IS NULL THEN 'bad_size'
+         END AS reason
+  FROM r)
+SELECT reason, count(*)::BIGINT AS lines FROM c WHERE reason IS NOT NULL GROUP BY reason
+"""
+
 REQUEST_CITY_JOIN_SQL = f"""
 WITH requests AS ({PARSED_REQUESTS_SQL}),
 visits AS ({PARSED_VISITS_SQL})

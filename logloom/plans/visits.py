@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logloom.operators import ranking, relational
 from logloom.session import scratch_database
-from logloom.sources.lines import parse_visit_log, visits_with_copies
+from logloom.sources.lines import parse_visit_log, unique_rows, visits_with_copies
 from logloom.sources.tables import read_table
 
 DEFAULT_CITIES = ("riverton",)
@@ -104,7 +104,8 @@ def daily_top_pages_job(spark: SparkSession, folder: str,
 
 
 def page_daily_uv_job(spark: SparkSession, folder: str) -> DataFrame:
-    return page_daily_uv(parse_visit_log(read_table(spark, folder, "visit_log")).rows)
+    parsed = parse_visit_log(read_table(spark, folder, "visit_log"))
+    return page_daily_uv(unique_rows(parsed, ["ip", "date", "page"]))
 
 
 def daily_uv_summary_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,8 +121,8 @@ def visits_allowlist_filter_job(spark: SparkSession, folder: str,
 
 
 def city_page_visits_sql_job(spark: SparkSession, folder: str, city: str = "northgate") -> DataFrame:
-    rows = parse_visit_log(read_table(spark, folder, "visit_log")).rows
-    return city_page_visits_sql(spark, rows, city)
+    parsed = parse_visit_log(read_table(spark, folder, "visit_log"))
+    return city_page_visits_sql(spark, unique_rows(parsed, ["page", "city"]), city)
 
 
 # --------------------------------------------------------------------------

@@ -1,10 +1,12 @@
 """Parsers that turn raw text lines into typed rows.
 
-Each parser is one narrow ``select`` over the raw table (split, position
-lookups and strict casts, all JVM-side), followed by dropping shipped-twice
-copies on the row id.  Lines that do not fit the layout are not lost: every
-parser returns them separately as a quarantine, with their id and text, so a
-job can write them aside for inspection.
+Each parser is a narrow projection over the raw table (the split computed
+once per line, then position lookups and strict casts, all JVM-side).
+Shipped-twice copies are identical rows, so they are removed with a hash
+``distinct``; reports that need a few columns take ``unique_rows`` over just
+those columns, so the de-duplicating shuffle carries nothing else.  Lines that
+do not fit the layout are not lost: every parser returns them separately as a
+quarantine, with their id and text, so a job can write them aside.
 """
 
 from __future__ import annotations
@@ -15,24 +17,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions import text as T
-from logloom.sources.tables import drop_copies
-
-OK = "_parsed_ok"
 
 
 class Parsed(NamedTuple):
-    """Rows that parsed, and the quarantined rest (id and raw line)."""
+    """Rows that parsed (one per line id), the quarantined rest (id and raw
+    line), and the parsed rows with shipped-twice copies still in them."""
 
     rows: DataFrame
     quarantine: DataFrame
+    with_copies: DataFrame
+
+
+def keep_where(df: DataFrame, ok: Column, cols: list[str]) -> DataFrame:
+    """Rows of ``df`` where ``ok`` holds, projected to ``cols``.
+
+    Written as a generator over a zero- or one-element array rather than a
+    ``filter``: the optimizer pushes filters below the projection that
+    computes the split fields and would re-inline the split into every
+    condition; a generator keeps the fields computed once per line.
+    """
+    record = F.struct(*[F.col(c) for c in cols])
+    return df.select(F.inline(F.filter(F.array(record), lambda _: F.coalesce(ok, F.lit(False)))))
+
+
+def unique_rows(parsed: Parsed, cols: list[str]) -> DataFrame:
+    """One row per line id carrying only ``cols`` (plus ``line_id``)."""
+    return parsed.with_copies.select("line_id", *[c for c in cols if c != "line_id"]).distinct()
 
 
-def _split_result(df: DataFrame, ok: Column, out_cols: list[str],
-                  raw_cols: list[str], key: list[str]) -> Parsed:
-    flagged = df.withColumn(OK, F.coalesce(ok, F.lit(False)))
-    rows = drop_copies(flagged.filter(F.col(OK)).select(*out_cols), key)
-    bad = drop_copies(flagged.filter(~F.col(OK)).select(*raw_cols), key)
-    return Parsed(rows, bad)
+def _split_result(df: DataFrame, ok: Column, out_cols: list[str], raw_cols: list[str]) -> Parsed:
+    good = keep_where(df, ok, out_cols)
+    bad = keep_where(df, ~F.coalesce(ok, F.lit(False)), raw_cols)
+    # Copies are identical rows, so a hash ``distinct`` keeps one per line id.
+    return Parsed(good.distinct(), bad.distinct(), good)
 
 
 # --------------------------------------------------------------------------
@@ -50,10 +67,12 @@ def parse_access_log(raw: DataFrame, line_col: str = "line") -> Parsed:
     is a 32-bit integer and the size a 64-bit integer, both plain decimal
     digits with an optional sign.  Extra fields or request parts are ignored.
     """
-    fields = T.split_char(F.col(line_col), "#")
-    request = T.split_char(T.field_at(fields, 4), " ")
-    parsed = raw.select(
-        "line_id", F.col(line_col).alias("line"),
+    split = (raw.select("line_id", F.col(line_col).alias("line"),
+                        T.split_char(F.col(line_col), "#").alias("_f"))
+             .withColumn("_r", T.split_char(T.field_at("_f", 4), " ")))
+    fields, request = F.col("_f"), F.col("_r")
+    parsed = split.select(
+        "line_id", "line",
         T.field_at(fields, 0).alias("ip"),
         T.field_at(fields, 1).alias("client_identity"),
         T.field_at(fields, 2).alias("user_id"),
@@ -68,7 +87,7 @@ def parse_access_log(raw: DataFrame, line_col: str = "line") -> Parsed:
     )
     ok = (F.col("_enough_fields") & F.col("_enough_parts")
           & F.col("response_code").isNotNull() & F.col("content_size").isNotNull())
-    return _split_result(parsed, ok, ACCESS_LOG_COLUMNS, ["line_id", "line"], ["line_id"])
+    return _split_result(parsed, ok, ACCESS_LOG_COLUMNS, ["line_id", "line"])
 
 
 # --------------------------------------------------------------------------
@@ -80,13 +99,13 @@ VISIT_COLUMNS = ["line_id", "ip", "date", "page", "city"]
 def parse_visit_log(raw: DataFrame, line_col: str = "line") -> Parsed:
     """Tab-separated ``ip, date, page, city``, kept verbatim; lines with fewer
     than four fields (after dropping trailing empty ones) are quarantined."""
-    fields = T.split_tabs(F.col(line_col))
-    parsed = raw.select(
-        "line_id", F.col(line_col).alias("line"),
-        *[T.field_at(fields, i).alias(name) for i, name in enumerate(VISIT_COLUMNS[1:])],
-        (F.size(fields) >= 4).alias("_enough"),
+    split = raw.select("line_id", F.col(line_col).alias("line"), T.split_tabs(F.col(line_col)).alias("_f"))
+    parsed = split.select(
+        "line_id", "line",
+        *[T.field_at("_f", i).alias(name) for i, name in enumerate(VISIT_COLUMNS[1:])],
+        (F.size("_f") >= 4).alias("_enough"),
     )
-    return _split_result(parsed, F.col("_enough"), VISIT_COLUMNS, ["line_id", "line"], ["line_id"])
+    return _split_result(parsed, F.col("_enough"), VISIT_COLUMNS, ["line_id", "line"])
 
 
 def visits_with_copies(raw: DataFrame, line_col: str = "line") -> DataFrame:
@@ -95,11 +114,11 @@ def visits_with_copies(raw: DataFrame, line_col: str = "line") -> DataFrame:
     For distinct-visitor counts copies change nothing (a copy repeats the
     same ip), so those reports skip the id shuffle that removing them costs.
     """
-    fields = T.split_tabs(F.col(line_col))
-    return raw.select(
-        "line_id",
-        *[T.field_at(fields, i).alias(name) for i, name in enumerate(VISIT_COLUMNS[1:])],
-    ).filter(F.size(fields) >= 4)
+    split = raw.select("line_id", T.split_tabs(F.col(line_col)).alias("_f"))
+    parsed = split.select("line_id", *[T.field_at("_f", i).alias(name)
+                                       for i, name in enumerate(VISIT_COLUMNS[1:])],
+                          (F.size("_f") >= 4).alias("_enough"))
+    return keep_where(parsed, F.col("_enough"), VISIT_COLUMNS)
 
 
 # --------------------------------------------------------------------------
@@ -112,15 +131,15 @@ def parse_people_typed(raw: DataFrame, line_col: str = "line") -> Parsed:
     and other control characters, with an optional sign and leading zeros.
     Lines with fewer than two fields or no readable age are quarantined.
     """
-    fields = T.split_char(F.col(line_col), ",")
-    parsed = raw.select(
-        "line_id", F.col(line_col).alias("line"),
-        T.field_at(fields, 0).alias("name"),
-        T.trimmed_int(T.field_at(fields, 1), "int").alias("age"),
-        (F.size(fields) >= 2).alias("_enough"),
+    split = raw.select("line_id", F.col(line_col).alias("line"), T.split_char(F.col(line_col), ",").alias("_f"))
+    parsed = split.select(
+        "line_id", "line",
+        T.field_at("_f", 0).alias("name"),
+        T.trimmed_int(T.field_at("_f", 1), "int").alias("age"),
+        (F.size("_f") >= 2).alias("_enough"),
     )
     ok = F.col("_enough") & F.col("age").isNotNull()
-    return _split_result(parsed, ok, ["line_id", "name", "age"], ["line_id", "line"], ["line_id"])
+    return _split_result(parsed, ok, ["line_id", "name", "age"], ["line_id", "line"])
 
 
 def parse_people_dynamic(raw: DataFrame, names: list[str] | None = None,
@@ -131,9 +150,8 @@ def parse_people_dynamic(raw: DataFrame, names: list[str] | None = None,
     shorter; further fields are ignored.  Every line is kept.
     """
     names = names or ["name", "age"]
-    fields = T.split_char(F.col(line_col), sep)
-    out = raw.select("line_id", *[T.field_at(fields, i).alias(n) for i, n in enumerate(names)])
-    return drop_copies(out, ["line_id"])
+    split = raw.select("line_id", T.split_char(F.col(line_col), sep).alias("_f"))
+    return split.select("line_id", *[T.field_at("_f", i).alias(n) for i, n in enumerate(names)]).distinct()
 
 
 # --------------------------------------------------------------------------
@@ -145,16 +163,17 @@ def product_count_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
     Lines with fewer than four fields or a count that is not an integer
     (``12.0``, ``n/a``, empty) are skipped.
     """
-    fields = T.split_char(F.col(line_col), ",")
-    out = raw.select(
+    split = raw.select("line_id", T.split_char(F.col(line_col), ",").alias("_f"))
+    out = split.select(
         "line_id",
-        T.field_at(fields, 0).alias("ipaddress"),
-        T.field_at(fields, 1).alias("category"),
-        T.field_at(fields, 2).alias("product"),
-        T.trimmed_int(T.field_at(fields, 3), "bigint", controls=False).alias("count"),
-        F.size(fields).alias("_n"),
-    ).filter((F.col("_n") >= 4) & F.col("count").isNotNull()).drop("_n")
-    return drop_copies(out, ["line_id"])
+        T.field_at("_f", 0).alias("ipaddress"),
+        T.field_at("_f", 1).alias("category"),
+        T.field_at("_f", 2).alias("product"),
+        T.trimmed_int(T.field_at("_f", 3), "bigint", controls=False).alias("count"),
+        F.size("_f").alias("_n"),
+    )
+    ok = (F.col("_n") >= 4) & F.col("count").isNotNull()
+    return keep_where(out, ok, ["line_id", "ipaddress", "category", "product", "count"]).distinct()
 
 
 # --------------------------------------------------------------------------
@@ -166,16 +185,17 @@ def parse_product_events(raw: DataFrame, line_col: str = "line") -> DataFrame:
     Works on batch and streaming frames alike (no shuffle).  Lines with fewer
     than three fields or an unreadable time are skipped.
     """
-    fields = T.split_char(F.col(line_col), ",")
-    time_text = T.field_at(fields, 0)
-    parsed = raw.select(
-        *[c for c in raw.columns if c != line_col],
-        F.try_to_timestamp(time_text, F.lit("yyyy-MM-dd-HH:mm:ss")).alias("event_time"),
-        T.field_at(fields, 1).alias("category"),
-        T.field_at(fields, 2).alias("product"),
-        F.size(fields).alias("_n"),
+    keep = [c for c in raw.columns if c != line_col]
+    split = raw.select(*keep, T.split_char(F.col(line_col), ",").alias("_f"))
+    parsed = split.select(
+        *keep,
+        F.try_to_timestamp(T.field_at("_f", 0), F.lit("yyyy-MM-dd-HH:mm:ss")).alias("event_time"),
+        T.field_at("_f", 1).alias("category"),
+        T.field_at("_f", 2).alias("product"),
+        F.size("_f").alias("_n"),
     )
-    return parsed.filter((F.col("_n") >= 3) & F.col("event_time").isNotNull()).drop("_n")
+    ok = (F.col("_n") >= 3) & F.col("event_time").isNotNull()
+    return keep_where(parsed, ok, [*keep, "event_time", "category", "product"])
 
 
 # --------------------------------------------------------------------------
@@ -214,5 +234,4 @@ def parse_student_json(raw: DataFrame, line_col: str = "line") -> Parsed:
         obj.getField("address").alias("address"),
         valid.alias("_valid"),
     )
-    return _split_result(parsed, F.col("_valid"), STUDENT_COLUMNS,
-                         ["line_id", "file", "line"], ["line_id"])
+    return _split_result(parsed, F.col("_valid"), STUDENT_COLUMNS, ["line_id", "file", "line"])

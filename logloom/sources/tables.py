@@ -17,13 +17,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Load one input table from a folder of Parquet tables."""
     return spark.read.parquet(table_path(folder, name))
 
-
-def drop_copies(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep one row per key where rows equal in ``keys`` are exact copies
-    (a line shipped twice).
-
-    Planned as a hash aggregate on the key: copies inside a partition merge
-    before the shuffle, and since the key is a row id the shuffle is evenly
-    spread whatever the skew of other columns.
-    """
-    return df.dropDuplicates(keys)
