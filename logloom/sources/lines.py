@@ -189,7 +189,10 @@ def parse_product_events(raw: DataFrame, line_col: str = "line") -> DataFrame:
     split = raw.select(*keep, T.split_char(F.col(line_col), ",").alias("_f"))
     parsed = split.select(
         *keep,
-        F.try_to_timestamp(T.field_at("_f", 0), F.lit("yyyy-MM-dd-HH:mm:ss")).alias("event_time"),
+        # The text has no zone and means UTC; stating it keeps the result
+        # independent of the session's time zone.
+        F.try_to_timestamp(F.concat(T.field_at("_f", 0), F.lit(" +0000")),
+                           F.lit("yyyy-MM-dd-HH:mm:ss Z")).alias("event_time"),
         T.field_at("_f", 1).alias("category"),
         T.field_at("_f", 2).alias("product"),
         F.size("_f").alias("_n"),
