@@ -128,16 +128,19 @@ def ip_request_counts_salted(requests: DataFrame, salts: int = 16) -> DataFrame:
 
 
 def request_city_join(requests: DataFrame, visits: DataFrame,
-                      rows_per_task: int = 2_000_000, max_share: float = 0.001) -> DataFrame:
+                      rows_per_task: int = 2_000_000, max_share: float = 0.001,
+                      hot: DataFrame | None = None) -> DataFrame:
     """Each request with every distinct city its address visited from.
 
     Addresses that hold a large share of requests are detected (a bounded
     list, broadcast) and their requests are salted, with the matching cities
-    copied once per salt; see ``logloom.operators.skew.skew_join``.
+    copied once per salt; see ``logloom.operators.skew.skew_join``.  ``hot``
+    may be detected on cheaper data (rows still holding copies): it only sets
+    how many salts a key gets, never which rows join.
     """
     cities = visits.select("ip", "city").distinct()
     joined = skew.skew_join(requests.select("line_id", "ip"), cities, ["ip"], ["line_id"],
-                            rows_per_task=rows_per_task, max_share=max_share)
+                            rows_per_task=rows_per_task, max_share=max_share, hot=hot)
     return joined.select("line_id", "ip", "city")
 
 
@@ -262,7 +265,9 @@ def malformed_lines_by_reason_job(spark: SparkSession, folder: str) -> DataFrame
 def request_city_join_salted_job(spark: SparkSession, folder: str) -> DataFrame:
     # Only distinct (ip, city) pairs are needed, which copies cannot change.
     visits = visits_with_copies(read_table(spark, folder, "visit_log"))
-    return request_city_join(_requests(spark, folder, ["ip"]), visits)
+    parsed = parsed_requests(spark, folder)
+    hot = skew.hot_keys(parsed.with_copies.select("ip"), ["ip"])
+    return request_city_join(unique_rows(parsed, ["ip"]), visits, hot=hot)
 
 
 # --------------------------------------------------------------------------
