@@ -12,7 +12,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -113,6 +113,33 @@ def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
 # running
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions for a new stateful query: the session's shuffle partitions,
+    but never more than twice the cores, since each one holds a state store
+    instance that is opened on every micro-batch."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
+
+
+def start(writer, spark: SparkSession, partitions: int | None = None) -> StreamingQuery:
+    """Start a query with ``partitions`` state partitions.
+
+    A query copies the session's settings when it starts and records its
+    state partitioning in the checkpoint on its first batch, so the setting is
+    changed only around ``start`` and the session is left as it was.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(partitions or state_partitions(spark)))
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep operator state in RocksDB (off-heap, incremental checkpoints) unless
     the session already chose a provider."""
@@ -145,6 +172,3 @@ def run_batches_then_stop(query: StreamingQuery, batches: int, timeout_s: float
     return seen
 
 
-def order_within_batch(df: DataFrame, keys: list[str], order: list[str], out: str) -> DataFrame:
-    """Number rows per key in a static (per-batch) frame."""
-    return df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))

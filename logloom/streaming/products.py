@@ -66,9 +66,9 @@ def closed_window_counts(spark: SparkSession, lines: DataFrame, size: str = "10
                       "category", "count"))
     out = out or scratch_path(spark, "closed_window_counts")
     checkpoint = checkpoint or scratch_path(spark, "closed_window_counts_ckpt")
-    q = (counts.writeStream.outputMode("append").format("parquet")
+    q = io.start(counts.writeStream.outputMode("append").format("parquet")
          .option("path", out).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+         .trigger(availableNow=True), spark)
     io.run_available(q)
     try:
         return spark.read.parquet(out)

@@ -143,3 +143,12 @@ def test_mergeable_mean_matches_avg_and_registers_for_sql(spark):
     df.createOrReplaceTempView("staff_t")
     sql = {r[0]: r[1] for r in spark.sql("SELECT dept, salary_avg_t(salary) FROM staff_t GROUP BY dept").collect()}
     assert sql == {"a": 0.5, "b": None, "c": 5.0}
+
+
+def test_unordered_limit_returns_distinct_rows(spark, small):
+    from logloom.plans import students
+    rows = students.students(spark, small)
+    n_rows = rows.count()
+    for n in (1, 20, n_rows + 5):
+        got = students.students_limit(rows, n).collect()
+        assert len(got) == min(n, n_rows) and len({r["line_id"] for r in got}) == len(got)

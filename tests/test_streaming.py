@@ -211,3 +211,59 @@ def test_whitespace_tokens_in_streams(spark, tmp_dir):
     stream = io.parquet_folder_stream(spark, src, static.schema, max_files_per_trigger=1)
     got = words.running_counts(spark, stream, T.split_whitespace, f"{tmp_dir}/o", f"{tmp_dir}/c")
     assert sorted(got.collect()) == sorted(word_count(static, T.split_whitespace).collect())
+
+
+def test_jdbc_batch_sink_replaces_a_replayed_batch(spark, tmp_dir):
+    from logloom.plans.people import DERBY_PROPERTIES
+    src = f"{tmp_dir}/src"
+    static = stage_lines(spark, src)
+    url = f"jdbc:derby:{tmp_dir}/db;create=true"
+    stream = io.parquet_folder_stream(spark, src, static.schema, max_files_per_trigger=1)
+    got = words.jdbc_batch_counts(spark, stream, url, "batch_counts_t", DERBY_PROPERTIES, f"{tmp_dir}/ck")
+    rows = got.collect()
+    assert len({(r["batch_id"], r["word"]) for r in rows}) == len(rows) and all(r["count"] > 0 for r in rows)
+    totals = Counter()
+    for r in rows:
+        totals[r["word"]] += r["count"]
+    assert totals == Counter({r["word"]: r["count"] for r in word_count(static).collect()})
+    # Replaying batch 1 replaces its rows instead of adding to them.
+    batch1 = static.filter(F.col("line_id").between(5, 7))
+    words.jdbc_batch_counts_sink(url, "batch_counts_t", DERBY_PROPERTIES)(batch1, 1)
+    again = spark.read.jdbc(url, "batch_counts_t", properties=DERBY_PROPERTIES).collect()
+    assert len(again) == len(rows)
+
+
+def python_whitespace_split(text: str) -> list[str]:
+    import re
+    if text == "":
+        return [""]
+    parts = re.split(r"[ \t\n\x0b\f\r]+", text)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_topic_counts_on_the_table_equal_a_python_count(spark, small):
+    import pyarrow.parquet as pq
+    table = pq.read_table(f"{small}/topic_records.parquet").to_pylist()
+    seen, want = set(), Counter()
+    for rec in table:
+        key = (rec["topic"], rec["partition"], rec["offset"])
+        if rec["topic"] not in ("app-lines", "mixed-lines") or key in seen:
+            continue
+        seen.add(key)
+        if rec["value"] is not None:
+            want.update(python_whitespace_split(rec["value"].decode("utf-8", errors="replace")))
+    got = {r["word"]: r["count"] for r in words.stream_kafka_word_count_job(spark, small).collect()}
+    assert got == dict(want)
+
+
+def test_state_partitions_are_chosen_at_start_only(spark, tmp_dir):
+    src = f"{tmp_dir}/src"
+    static = stage_lines(spark, src)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    stream = io.parquet_folder_stream(spark, src, static.schema)
+    q = words.start_running_counts(stream, f"{tmp_dir}/o", f"{tmp_dir}/c")
+    io.run_available(q)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert io.state_partitions(spark) <= 2 * spark.sparkContext.defaultParallelism
