@@ -73,13 +73,21 @@ def roster_union(rows: DataFrame) -> DataFrame:
 
 
 def roster_intersect(rows: DataFrame) -> DataFrame:
-    """Distinct records present in both rosters (nulls compare equal)."""
-    return roster(rows, MAIN_ROSTER).select(*RECORD).intersect(roster(rows, EXTRA_ROSTER).select(*RECORD))
+    """Distinct records present in both rosters (nulls compare equal).
+
+    Both sides are made distinct first: repeats of a record are combined
+    inside each task, so a record repeated very often never floods the one
+    task its join key hashes to.
+    """
+    main = roster(rows, MAIN_ROSTER).select(*RECORD).distinct()
+    return main.intersect(roster(rows, EXTRA_ROSTER).select(*RECORD).distinct())
 
 
 def roster_except(rows: DataFrame) -> DataFrame:
-    """Distinct records of the main roster absent from the extra roster."""
-    return roster(rows, MAIN_ROSTER).select(*RECORD).subtract(roster(rows, EXTRA_ROSTER).select(*RECORD))
+    """Distinct records of the main roster absent from the extra roster
+    (both sides made distinct first, as for ``roster_intersect``)."""
+    main = roster(rows, MAIN_ROSTER).select(*RECORD).distinct()
+    return main.subtract(roster(rows, EXTRA_ROSTER).select(*RECORD).distinct())
 
 
 def students_distinct(rows: DataFrame) -> DataFrame:

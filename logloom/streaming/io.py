@@ -23,6 +23,12 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 # sources
 
 
+def files_per_trigger(spark: SparkSession) -> int:
+    """Files per micro-batch: four per core keeps every core busy while a
+    large backlog is still cut into batches of bounded size."""
+    return max(1, 4 * spark.sparkContext.defaultParallelism)
+
+
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder`` (``name.parquet``
@@ -30,9 +36,8 @@ def table_stream(spark: SparkSession, folder: str, name: str,
     inference is needed."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+              .option("maxFilesPerTrigger", str(max_files_per_trigger or files_per_trigger(spark))))
     return reader.parquet(folder)
 
 
