@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.text import decode_utf8
+from logloom.session import scratch_path
 from logloom.sources.tables import read_table
 
 PERSON_QUALIFIERS = ["age", "city", "name"]
+LOG = logging.getLogger(__name__)
 
 
 def cells_to_rows(cells: DataFrame, family: str = "info",
@@ -36,6 +40,11 @@ def cells_to_rows_counted(cells: DataFrame) -> tuple[DataFrame, Observation]:
     return rows, seen
 
 
-def cells_to_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    rows, _ = cells_to_rows_counted(read_table(spark, folder, "person_cells"))
-    return rows
+def cells_to_rows_job(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Write the rows once (the observation counts them on the way), report
+    the count, and return the written rows."""
+    rows, seen = cells_to_rows_counted(read_table(spark, folder, "person_cells"))
+    out_path = out_path or scratch_path(spark, "person_rows")
+    rows.write.mode("errorifexists").parquet(out_path)
+    LOG.info("cells_to_rows wrote %d rows to %s", seen.get["rows"], out_path)
+    return spark.read.parquet(out_path)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators import ranking, relational
-from logloom.session import scratch_database
+from logloom.session import scratch_database, scratch_path
 from logloom.sources.lines import parse_visit_log, unique_rows, visits_with_copies
 from logloom.sources.tables import read_table
 
@@ -25,10 +25,10 @@ DEFAULT_CITIES = ("riverton",)
 def parse_visit_log_job(spark: SparkSession, folder: str,
                         quarantine_path: str | None = None) -> DataFrame:
     """Parse visit lines; lines with fewer than four fields are written to a
-    quarantine folder (id and text) when a path is given."""
+    quarantine folder (id and text)."""
     parsed = parse_visit_log(read_table(spark, folder, "visit_log"))
-    if quarantine_path:
-        parsed.quarantine.write.mode("errorifexists").parquet(quarantine_path)
+    target = quarantine_path or scratch_path(spark, "visit_log_quarantine")
+    parsed.quarantine.write.mode("errorifexists").parquet(target)
     return parsed.rows
 
 

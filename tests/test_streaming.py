@@ -87,8 +87,8 @@ def test_seeded_and_blocked_occurrence_counts(spark, tmp_dir):
     static = stage_lines(spark, src)
     seeds = spark.createDataFrame([("hello", 5), ("unused", 9)], "word string, count bigint")
     stream = io.parquet_folder_stream(spark, src, static.schema, max_files_per_trigger=1)
-    seeded = words.run_occurrence_counts(spark, words.with_seeds(words.line_tokens(stream), seeds),
-                                         f"{tmp_dir}/o1", f"{tmp_dir}/c1")
+    seeded = words.run_occurrence_counts(spark, words.line_tokens(stream), f"{tmp_dir}/o1", f"{tmp_dir}/c1",
+                                         seeds=seeds)
     hello = sorted(r["count"] for r in seeded.collect() if r["word"] == "hello")
     assert hello == [6, 7, 8]
     assert not [r for r in seeded.collect() if r["word"] == "unused"]
