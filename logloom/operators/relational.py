@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,13 +48,14 @@ def range_filter(df: DataFrame, column: str, low, high,
 
 def lookup_join(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
                 value_cols: list[str], order: list[Column] | None = None,
-                broadcast: bool = True) -> DataFrame:
+                max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Enrich each row from a lookup table without ever multiplying rows.
 
     The lookup is first reduced to one row per key (the first by ``order``
     when a key repeats; by the values themselves otherwise), then left-joined.
-    Lookups are small dimension tables; ``broadcast=False`` falls back to a
-    shuffled join when one is not.
+    The reduced lookup is broadcast only after counting it: up to
+    ``max_broadcast_rows`` keys it is copied to every task (no shuffle of the
+    large side); beyond that the join is left to a shuffled plan.
     """
     order = order or [F.col(c) for c in value_cols]
     ranked = (lookup.select(F.col(right_key).alias("_lk"), *value_cols,
@@ -60,7 +63,7 @@ def lookup_join(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
               .groupBy("_lk")
               .agg(F.min_by(F.struct(*value_cols), F.col("_ord")).alias("_v"))
               .select("_lk", *[F.col("_v").getField(c).alias(c) for c in value_cols]))
-    side = F.broadcast(ranked) if broadcast else ranked
+    side = F.broadcast(ranked) if ranked.count() <= max_broadcast_rows else ranked
     return df.join(side, F.col(left_key) == F.col("_lk"), "left").drop("_lk")
 
 
@@ -134,25 +137,20 @@ def sample_with_replacement(df: DataFrame, fraction: float, seed: int,
     """
     if id_col is None:
         return df.sample(withReplacement=True, fraction=fraction, seed=seed)
-    # Inverse-CDF Poisson draw from a uniform number derived from the id hash.
+    # Inverse-CDF Poisson draw: a uniform number from the id hash is compared
+    # with the cumulative Poisson(fraction) probabilities of 0, 1, 2, ... copies.
     u = (F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 53)).cast("double")
          / F.lit(float(1 << 53)))
-    lam = float(fraction)
-    import math
-    terms = []
-    p0 = math.exp(-lam)
-    cdf, p = p0, p0
-    thresholds = [cdf]
+    p = math.exp(-float(fraction))
+    cdf = [p]
     for k in range(1, 60):
-        p = p * lam / k
-        cdf += p
-        thresholds.append(cdf)
-        if cdf >= 1 - 1e-15:
+        p = p * float(fraction) / k
+        cdf.append(cdf[-1] + p)
+        if cdf[-1] >= 1 - 1e-15:
             break
-    copies = F.lit(len(thresholds))
-    for k in range(len(thresholds) - 1, -1, -1):
-        copies = F.when(u < F.lit(thresholds[k]), F.lit(k)).otherwise(copies)
-    terms.append(copies)
+    copies = F.lit(len(cdf))
+    for k in range(len(cdf) - 1, -1, -1):
+        copies = F.when(u < F.lit(cdf[k]), F.lit(k)).otherwise(copies)
     with_n = df.withColumn("_copies", copies)
     return (with_n.filter(F.col("_copies") > 0)
             .withColumn("_c", F.explode(F.sequence(F.lit(1), F.col("_copies"))))

@@ -14,10 +14,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Partition sizing: scans split files into pieces of at most 256 MB, and
+# adaptive execution merges small shuffle partitions up to 256 MB and splits
+# skewed ones, so ``shuffle_partitions`` can be set generously (about one per
+# 256 MB of the largest shuffle) without producing tiny tasks.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
