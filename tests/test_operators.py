@@ -32,7 +32,10 @@ def test_skew_join_salts_hot_keys_and_equals_plain_join(spark):
     assert hot_rows == {"hot": 14}
     salted = skew.skew_join(big, small, ["ip"], ["line_id"], rows_per_task=100, max_share=0.05)
     plain = big.join(small, "ip")
-    key = lambda r: (r["line_id"], r["city"])
+
+    def key(r):
+        return r["line_id"], r["city"]
+
     assert sorted(map(key, salted.collect())) == sorted(map(key, plain.collect()))
     replicated = skew.replicated_join(big, small, ["ip"], ["line_id"], salts=4)
     assert sorted(map(key, replicated.collect())) == sorted(map(key, plain.collect()))
