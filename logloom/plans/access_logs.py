@@ -152,11 +152,24 @@ def requests_per_hour(requests: DataFrame) -> DataFrame:
     time cannot be read are counted under a null hour.
     """
     ts = F.try_to_timestamp(F.col("date_time"), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
-    return (requests.select(F.date_trunc("hour", ts).alias("hour"), "content_size")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+    return (requests.select(hour.alias("hour"), "content_size")
             .groupBy("hour").agg(F.count(F.lit(1)).alias("requests"),
                                  F.sum("content_size").cast("bigint").alias("bytes")))
 
 
+def daily_top_endpoints(requests: DataFrame, n: int = 3) -> DataFrame:
+    """Each UTC day's ``n`` most requested endpoints (ties by endpoint), by the
+    request's own time; lines whose time cannot be read are left out."""
+    ts = F.try_to_timestamp(F.col("date_time"), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+    # Whole days since the epoch give the UTC date whatever the session's zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+    days = requests.select(day.alias("day"), "endpoint").filter(F.col("day").isNotNull())
+    counts = days.groupBy("day", "endpoint").agg(F.count(F.lit(1)).alias("requests"))
+    top = ranking.top_n_per_group(counts, ["day"], [F.desc("requests"), F.asc("endpoint")], n)
+    return top.select("day", F.col("rank").cast("int"), "endpoint", "requests")
+
+
 MALFORMED_REASONS = ["empty", "too_few_fields", "short_request", "bad_status", "bad_size"]
 
 
@@ -258,6 +271,10 @@ def requests_per_hour_job(spark: SparkSession, folder: str) -> DataFrame:
     return requests_per_hour(_requests(spark, folder, ["date_time", "content_size"]))
 
 
+def daily_top_endpoints_job(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_top_endpoints(_requests(spark, folder, ["date_time", "endpoint"]))
+
+
 def malformed_lines_by_reason_job(spark: SparkSession, folder: str) -> DataFrame:
     return malformed_lines_by_reason(read_table(spark, folder, "access_log"))
 
@@ -359,6 +376,14 @@ SELECT date_trunc('hour', try_strptime(date_time, '%d/%b/%Y:%H:%M:%S %z'))::TIME
        count(*)::BIGINT AS requests, sum(content_size)::BIGINT AS bytes
 FROM requests GROUP BY 1""")
 
+DAILY_TOP_ENDPOINTS_SQL = _over_requests("""
+, d AS (
+  SELECT (try_strptime(date_time, '%d/%b/%Y:%H:%M:%S %z') AT TIME ZONE 'UTC')::DATE AS day, endpoint
+  FROM requests),
+c AS (SELECT day, endpoint, count(*)::BIGINT AS requests FROM d WHERE day IS NOT NULL GROUP BY day, endpoint),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY requests DESC, endpoint) AS rank FROM c)
+SELECT day, rank::INTEGER AS rank, endpoint, requests FROM r WHERE rank <= 3""").replace("\n, d AS", ", d AS")
+
 MALFORMED_LINES_BY_REASON_SQL = r"""
 WITH raw AS (SELECT DISTINCT line_id, line FROM access_log),
 f AS (
