@@ -31,14 +31,22 @@ def files_per_trigger(spark: SparkSession) -> int:
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` (``name.parquet``
-    or files matching it), with the schema taken from the existing data so no
-    inference is needed."""
+    """Stream table ``name`` of ``folder``, with the schema taken from the
+    existing data so no inference is needed.
+
+    A table stored as a folder of files (``name.parquet/part-*``) is watched
+    as that folder; a table stored as one file is read from its parent folder
+    with a file-name filter, since a stream source needs a folder.
+    """
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
-    reader = (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    existing = spark.read.parquet(path)
+    files = existing.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    reader = (spark.readStream.schema(existing.schema)
               .option("maxFilesPerTrigger", str(max_files_per_trigger or files_per_trigger(spark))))
-    return reader.parquet(folder)
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
 
 
 def parquet_folder_stream(spark: SparkSession, folder: str, schema,

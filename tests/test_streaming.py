@@ -267,3 +267,14 @@ def test_state_partitions_are_chosen_at_start_only(spark, tmp_dir):
     io.run_available(q)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert io.state_partitions(spark) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_table_stream_reads_single_files_and_folders(spark, tmp_dir):
+    folder = f"{tmp_dir}/tables"
+    rows = [(1, BASE, "a\tb"), (2, BASE, "b")]
+    spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.parquet(f"{folder}/text_lines.parquet")
+    spark.createDataFrame(rows, LINE_SCHEMA).repartition(2).write.parquet(f"{folder}/other.parquet")
+    for name in ("text_lines", "other"):
+        got = words.running_counts(spark, io.table_stream(spark, folder, name),
+                                   out=f"{tmp_dir}/{name}-o", checkpoint=f"{tmp_dir}/{name}-c")
+        assert sorted(map(tuple, got.collect())) == [("a", 1), ("b", 2)]
