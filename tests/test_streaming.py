@@ -278,3 +278,20 @@ def test_table_stream_reads_single_files_and_folders(spark, tmp_dir):
         got = words.running_counts(spark, io.table_stream(spark, folder, name),
                                    out=f"{tmp_dir}/{name}-o", checkpoint=f"{tmp_dir}/{name}-c")
         assert sorted(map(tuple, got.collect())) == [("a", 1), ("b", 2)]
+
+
+def test_occurrence_sink_replay_rewrites_the_same_rows(spark, tmp_dir):
+    src = f"{tmp_dir}/src"
+    static = stage_lines(spark, src)
+    state = f"{tmp_dir}/state"
+    words.write_initial_state(spark, state)
+    sink = words.occurrence_counts_sink(f"{tmp_dir}/out", state)
+    toks = words.line_tokens(static)
+    first, second = toks.filter(F.col("line_id") <= 4), toks.filter(F.col("line_id") > 4)
+    sink(first, 0)
+    sink(second, 1)
+    once = sorted(map(tuple, spark.read.parquet(f"{tmp_dir}/out").collect()))
+    sink(second, 1)  # batch 1 replayed after a failure
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_dir}/out").collect())) == once
+    state1 = sorted(map(tuple, spark.read.parquet(f"{state}/version=1").collect()))
+    assert dict(state1)["the"] == sum(1 for _, _, w in all_tokens() if w == "the")
