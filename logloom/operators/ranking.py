@@ -35,26 +35,42 @@ def with_group_total(df: DataFrame, group: list[str], measure: str, out: str) ->
     return df.withColumn(out, F.sum(measure).over(Window.partitionBy(*group)))
 
 
-def total_order_positions(df: DataFrame, order: list[Column], pos_col: str = "pos") -> DataFrame:
-    """Number every row 1..n in a total order without a single-task window.
+def positions_within_groups(df: DataFrame, group: list[str], order: list[Column],
+                            pos_col: str = "pos") -> DataFrame:
+    """Number the rows of each group 1..n by ``order`` (a total order within
+    the group) without gathering a group in one task.
 
-    The table is range-partitioned and sorted by ``order`` (a distributed
-    sort); each partition counts its rows, a running sum of those counts gives
-    every partition its offset, and a row's position is offset plus its place
-    inside the partition.  Only one small row per partition is aggregated.
+    The table is range-partitioned and sorted by (group, order), so a group
+    larger than a task spans several partitions.  Each partition counts its
+    rows per group; a running sum of those counts over the partitions of a
+    group gives each piece its offset, and a row's position is the offset plus
+    its place inside the piece.  Only one small row per (partition, group)
+    piece is aggregated.  With no group this is a total order of the table.
     """
-    sorted_df = df.orderBy(*order)
+    keys = [F.col(g) for g in group]
+    sorted_df = df.orderBy(*keys, *order)
     tagged = (sorted_df
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_in", F.monotonically_increasing_id()))
-    # monotonically_increasing_id puts the partition id in the upper bits, so
-    # subtracting the partition's first id gives the local 0-based index.
-    starts = (tagged.groupBy("_pid")
+    # monotonically_increasing_id counts rows within a partition in its lower
+    # bits, so subtracting a piece's first id gives the place inside the piece.
+    pieces = (tagged.groupBy("_pid", *group)
               .agg(F.min("_in").alias("_first"), F.count(F.lit(1)).alias("_n")))
-    offsets = starts.withColumn(
-        "_offset",
-        F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-    out = (tagged.join(F.broadcast(offsets), "_pid")
-           .withColumn(pos_col, (F.coalesce(F.col("_offset"), F.lit(0))
-                                 + F.col("_in") - F.col("_first") + 1).cast("bigint")))
-    return out.drop("_pid", "_in", "_first", "_n", "_offset")
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    offsets = offsets.select(*[F.col(g).alias(f"_g_{g}") for g in group], F.col("_pid").alias("_p"),
+                             "_first", "_offset")
+    condition = F.col("_pid") == F.col("_p")
+    for g in group:
+        condition = condition & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    side = F.broadcast(offsets) if not group else offsets
+    out = (tagged.join(side, condition)
+           .withColumn(pos_col, (F.col("_offset") + F.col("_in") - F.col("_first") + 1).cast("bigint")))
+    return out.drop("_pid", "_in", "_p", "_first", "_offset", *[f"_g_{g}" for g in group])
+
+
+def total_order_positions(df: DataFrame, order: list[Column], pos_col: str = "pos") -> DataFrame:
+    """Number every row 1..n in a total order without a single-task window:
+    a range-partitioned sort plus per-partition offsets (one small row per
+    partition, broadcast back)."""
+    return positions_within_groups(df, [], order, pos_col)

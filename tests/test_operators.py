@@ -155,3 +155,16 @@ def test_unordered_limit_returns_distinct_rows(spark, small):
     for n in (1, 20, n_rows + 5):
         got = students.students_limit(rows, n).collect()
         assert len(got) == min(n, n_rows) and len({r["line_id"] for r in got}) == len(got)
+
+
+def test_positions_within_groups_split_a_hot_group(spark):
+    # Made-up rows: one group holds most rows and spans several partitions.
+    rows = [(i, "hot" if i % 4 else f"g{i % 7}", (i * 31) % 17) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id bigint, grp string, t bigint").repartition(6)
+    out = ranking.positions_within_groups(df, ["grp"], [F.col("t"), F.col("id")], "pos")
+    assert out.count() == 3000
+    want = {}
+    for grp in {r[1] for r in rows}:
+        members = sorted((r for r in rows if r[1] == grp), key=lambda r: (r[2], r[0]))
+        want.update({r[0]: i + 1 for i, r in enumerate(members)})
+    assert {r["id"]: r["pos"] for r in out.collect()} == want
