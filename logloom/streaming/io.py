@@ -153,12 +153,18 @@ def start(writer, spark: SparkSession, partitions: int | None = None) -> Streami
             spark.conf.set(key, before)
 
 
+CHANGELOG_CHECKPOINTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep operator state in RocksDB (off-heap, incremental checkpoints) unless
-    the session already chose a provider."""
+    """Keep operator state in RocksDB (off the JVM heap, so state larger than
+    memory is fine) unless the session already chose a provider, and let each
+    commit write a change log instead of a full store snapshot."""
     current = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+        if spark.conf.get(CHANGELOG_CHECKPOINTING, "false") != "true":
+            spark.conf.set(CHANGELOG_CHECKPOINTING, "true")
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:
