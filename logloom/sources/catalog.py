@@ -46,14 +46,20 @@ def delimited_rows(spark: SparkSession, path: str, columns: list[tuple[str, str]
 
 def reload_delimited_table(spark: SparkSession, database: str, table: str, path: str,
                            columns: list[tuple[str, str]], sep: str = ",") -> DataFrame:
-    """Drop and recreate a delimited catalog table, load a file into it and
-    return the table read back by name."""
+    """In ``database``, drop and recreate a delimited catalog table, load a
+    file into it and return the table read back by name.  The session's
+    current database is switched for the load and restored afterwards.
+    ``table`` is replaced, so it should name a table this job owns."""
+    previous = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(database)
-    spark.sql(f"DROP TABLE IF EXISTS `{table}`")
-    ddl = ", ".join(f"`{n}` {k}" for n, k in columns)
-    options = dict(DELIMITED_OPTIONS, sep=sep)
-    spark.sql(f"CREATE TABLE `{table}` ({ddl}) USING csv OPTIONS ({_options_sql(options)})")
-    delimited_rows(spark, path, columns, sep).write.insertInto(f"`{database}`.`{table}`")
+    try:
+        spark.sql(f"DROP TABLE IF EXISTS `{table}`")
+        ddl = ", ".join(f"`{n}` {k}" for n, k in columns)
+        options = dict(DELIMITED_OPTIONS, sep=sep)
+        spark.sql(f"CREATE TABLE `{table}` ({ddl}) USING csv OPTIONS ({_options_sql(options)})")
+        delimited_rows(spark, path, columns, sep).write.insertInto(f"`{database}`.`{table}`")
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
     return spark.table(f"`{database}`.`{table}`")
 
 
