@@ -148,19 +148,21 @@ def class_variants(class_table: DataFrame) -> DataFrame:
     )))
 
 
-def _age_next_batches(batches):
-    for batch in batches:
-        age = batch.column("age")
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("line_id"), batch.column("name"), pc.add(age, pa.scalar(1, pa.int64()))],
-            names=["line_id", "name", "age_next"])
-
-
 def students_age_next(rows: DataFrame) -> DataFrame:
     """Name and next year's age, computed one Arrow batch of a partition at a
     time (a partition-wise table function; rows are never added or dropped)."""
+
+    # Defined here so it travels to the Python workers by value: they need
+    # pyarrow, not this package.
+    def age_next_batches(batches):
+        for batch in batches:
+            age = batch.column("age")
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("line_id"), batch.column("name"), pc.add(age, pa.scalar(1, pa.int64()))],
+                names=["line_id", "name", "age_next"])
+
     return rows.select("line_id", "name", "age").mapInArrow(
-        _age_next_batches, "line_id bigint, name string, age_next bigint")
+        age_next_batches, "line_id bigint, name string, age_next bigint")
 
 
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
