@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logloom.operators import layout
 from logloom.operators.aggregates import mergeable_mean, register_mean
