@@ -42,7 +42,7 @@ def top_products(window_counts: DataFrame, n: int = 3) -> DataFrame:
 
 
 def window_top_n(spark: SparkSession, lines: DataFrame, size: str = "60 seconds", slide: str = "10 seconds",
-                 late_delay: str = "4 hours", n: int = 3) -> DataFrame:
+                 late_delay: str = "1 day", n: int = 3) -> DataFrame:
     """Counts per window, category and product kept up to date in ``update``
     mode (late events within ``late_delay`` included), then ranked once the
     stream has delivered everything."""

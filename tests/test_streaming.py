@@ -295,3 +295,18 @@ def test_occurrence_sink_replay_rewrites_the_same_rows(spark, tmp_dir):
     assert sorted(map(tuple, spark.read.parquet(f"{tmp_dir}/out").collect())) == once
     state1 = sorted(map(tuple, spark.read.parquet(f"{state}/version=1").collect()))
     assert dict(state1)["the"] == sum(1 for _, _, w in all_tokens() if w == "the")
+
+
+def test_topic_words_count_late_and_redelivered_records_exactly(spark, tmp_dir):
+    # Made-up broker records over two batches: the second batch holds a
+    # record a week older than the first batch and a redelivery of it.
+    schema = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
+    src = f"{tmp_dir}/src"
+    first = [("app", 0, 20, None, bytearray(b"new"), BASE + dt.timedelta(days=7))]
+    second = [("app", 1, 5, None, bytearray(b"old"), BASE), ("app", 0, 20, None, bytearray(b"new"), BASE + dt.timedelta(days=7))]
+    for rows in (first, second):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        time.sleep(0.05)
+    stream = io.parquet_folder_stream(spark, src, spark.read.parquet(src).schema, max_files_per_trigger=1)
+    got = {r["word"]: r["count"] for r in words.run_topic_counts(spark, stream, ["app"]).collect()}
+    assert got == {"new": 1, "old": 1}
