@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.session import checkpoint_root
+from logloom.session import materialize
 
 
 def top_n_per_group(df: DataFrame, group: list[str], order: list[Column], n: int,
@@ -49,17 +49,16 @@ def positions_within_groups(df: DataFrame, group: list[str], order: list[Column]
     its place inside the piece.  Only one small row per (partition, group)
     piece is aggregated.  With no group this is a total order of the table.
 
-    The sorted rows are checkpointed to the shared checkpoint folder before
-    they are read twice: a second evaluation could sample other range bounds,
-    and a lost executor must not change which partition a row sits in.
+    The sorted rows, with their partition and place recorded as columns, are
+    written once to the shared checkpoint folder before they are read twice:
+    a second evaluation could sample other range bounds, and a lost executor
+    must not change which partition a row sits in.
     """
-    checkpoint_root(df.sparkSession)
     keys = [F.col(g) for g in group]
     sorted_df = df.orderBy(*keys, *order)
-    tagged = (sorted_df
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_in", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = materialize(sorted_df
+                         .withColumn("_pid", F.spark_partition_id())
+                         .withColumn("_in", F.monotonically_increasing_id()), "sorted_positions")
     # monotonically_increasing_id counts rows within a partition in its lower
     # bits, so subtracting a piece's first id gives the place inside the piece.
     pieces = (tagged.groupBy("_pid", *group)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from logloom.operators import ranking, skew
 from logloom.plans.visits import PARSED_VISITS_SQL
-from logloom.session import scratch_path
+from logloom.session import materialize, scratch_path
 from logloom.sources.lines import Parsed, parse_access_log, unique_rows, visits_with_copies
 from logloom.sources.tables import read_table
 
@@ -199,8 +199,8 @@ def access_log_report(parsed_rows: DataFrame, frequent_n: int = 10, top_k: int =
     """The four reports in one long table (report, item, value).
 
     The parsed rows are persisted once and shared by the four aggregations.
-    The small combined result is checkpointed to the shared checkpoint
-    folder, after which the shared rows are released.
+    The small combined result is written to the shared checkpoint folder,
+    after which the shared rows are released.
     """
     shared = parsed_rows.select("ip", "endpoint", "response_code", "content_size") \
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -222,7 +222,7 @@ def access_log_report(parsed_rows: DataFrame, frequent_n: int = 10, top_k: int =
             F.lit("top_endpoint").alias("report"), F.col("endpoint").alias("item"),
             F.col("total").cast("double").alias("value"))
         report = size.unionByName(status).unionByName(frequent).unionByName(top)
-        return report.checkpoint(eager=True)
+        return materialize(report, "access_log_report")
     finally:
         shared.unpersist()
 

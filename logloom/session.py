@@ -12,7 +12,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Partition sizing: scans split files into pieces of at most 256 MB, and
 # adaptive execution merges small shuffle partitions up to 256 MB and splits
@@ -75,6 +75,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{safe}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and
+    return it read back: lineage is cut, later readers see exactly the same
+    rows, and unlike an eager ``checkpoint()`` the input is computed once."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def fresh_name(label: str) -> str:
     """A unique catalog identifier, so repeated runs never collide."""
     safe = re.sub(r"[^A-Za-z0-9_]+", "_", label).lower()
