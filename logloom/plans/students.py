@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from logloom.operators import ranking, relational
 from logloom.session import scratch_path
-from logloom.sources.lines import Parsed, parse_student_json
+from logloom.sources.lines import Parsed, parse_student_json, unique_rows
 from logloom.sources.tables import read_table
 
 MAIN_ROSTER = "roster_main.json"
@@ -37,8 +37,11 @@ def parsed_students(spark: SparkSession, folder: str) -> Parsed:
     return parse_student_json(read_table(spark, folder, "student_json"))
 
 
-def students(spark: SparkSession, folder: str) -> DataFrame:
-    return parsed_students(spark, folder).rows
+def students(spark: SparkSession, folder: str, cols: list[str] | None = None) -> DataFrame:
+    """Parsed students, one per line id; with ``cols``, only those columns
+    (and ``line_id``), so removing copies shuffles nothing else."""
+    parsed = parsed_students(spark, folder)
+    return parsed.rows if cols is None else unique_rows(parsed, cols)
 
 
 def classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,51 +246,52 @@ def parse_student_json_job(spark: SparkSession, folder: str, quarantine_path: st
 
 
 def student_addresses_job(spark, folder):
-    return student_addresses(students(spark, folder))
+    return student_addresses(students(spark, folder, ["name", "address"]))
 
 
 def group_avg_report_job(spark, folder):
-    return group_avg_report(roster(students(spark, folder), MAIN_ROSTER), classes(spark, folder))
+    rows = students(spark, folder, ["file", *RECORD])
+    return group_avg_report(roster(rows, MAIN_ROSTER), classes(spark, folder))
 
 
 def roster_union_job(spark, folder):
-    return roster_union(students(spark, folder))
+    return roster_union(students(spark, folder, ["file", *RECORD]))
 
 
 def roster_intersect_job(spark, folder):
-    return roster_intersect(students(spark, folder))
+    return roster_intersect(students(spark, folder, ["file", *RECORD]))
 
 
 def roster_except_job(spark, folder):
-    return roster_except(students(spark, folder))
+    return roster_except(students(spark, folder, ["file", *RECORD]))
 
 
 def students_distinct_job(spark, folder):
-    return students_distinct(students(spark, folder))
+    return students_distinct(students(spark, folder, ["file", *RECORD]))
 
 
 def students_dedupe_by_name_job(spark, folder):
-    return students_dedupe_by_name(students(spark, folder))
+    return students_dedupe_by_name(students(spark, folder, ["file", *RECORD]))
 
 
 def student_class_lookup_job(spark, folder):
-    return student_class_lookup(students(spark, folder), classes(spark, folder))
+    return student_class_lookup(students(spark, folder, ["name", "classID"]), classes(spark, folder))
 
 
 def students_without_class_job(spark, folder):
-    return students_without_class(students(spark, folder), classes(spark, folder))
+    return students_without_class(students(spark, folder, ["name", "classID"]), classes(spark, folder))
 
 
 def student_class_pairs_job(spark, folder):
-    return student_class_pairs(students(spark, folder), classes(spark, folder))
+    return student_class_pairs(students(spark, folder, RECORD), classes(spark, folder))
 
 
 def students_cross_classes_job(spark, folder):
-    return students_cross_classes(students(spark, folder), classes(spark, folder))
+    return students_cross_classes(students(spark, folder, ["file", "name"]), classes(spark, folder))
 
 
 def class_student_cogroup_job(spark, folder):
-    return class_student_cogroup(students(spark, folder), classes(spark, folder))
+    return class_student_cogroup(students(spark, folder, ["classID", "name"]), classes(spark, folder))
 
 
 def class_variants_job(spark, folder):
@@ -295,43 +299,43 @@ def class_variants_job(spark, folder):
 
 
 def students_age_next_job(spark, folder):
-    return students_age_next(students(spark, folder))
+    return students_age_next(students(spark, folder, ["name", "age"]))
 
 
 def conform_student_schema_job(spark, folder):
-    return conform_schema(students(spark, folder), STUDENT_RECORD_TYPE)
+    return conform_schema(students(spark, folder, RECORD), STUDENT_RECORD_TYPE)
 
 
 def students_older_than_job(spark, folder):
-    return students_older_than(students(spark, folder))
+    return students_older_than(students(spark, folder, ["file", "name", "age"]))
 
 
 def students_sorted_by_age_job(spark, folder):
-    return students_sorted_by_age(students(spark, folder))
+    return students_sorted_by_age(students(spark, folder, ["name", "age"]))
 
 
 def oldest_students_job(spark, folder):
-    return oldest_students(students(spark, folder))
+    return oldest_students(students(spark, folder, ["name", "age"]))
 
 
 def youngest_students_job(spark, folder):
-    return youngest_students(students(spark, folder))
+    return youngest_students(students(spark, folder, ["name", "age"]))
 
 
 def students_sample_fraction_job(spark, folder, fraction: float = 0.1, seed: int = 42):
-    return students_sample_fraction(students(spark, folder), fraction, seed)
+    return students_sample_fraction(students(spark, folder, RECORD), fraction, seed)
 
 
 def students_sample_exact_job(spark, folder, n_draws: int = 2, seed: int = 42):
-    return students_sample_exact(students(spark, folder), n_draws, seed)
+    return students_sample_exact(students(spark, folder, ["name", "age"]), n_draws, seed)
 
 
 def students_limit_job(spark, folder):
-    return students_limit(students(spark, folder))
+    return students_limit(students(spark, folder, ["name", "age"]))
 
 
 def student_name_lengths_job(spark, folder):
-    return student_name_lengths(spark, students(spark, folder))
+    return student_name_lengths(spark, students(spark, folder, ["name"]))
 
 
 # --------------------------------------------------------------------------
