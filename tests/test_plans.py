@@ -61,3 +61,23 @@ def test_hot_key_list_is_broadcast(spark):
     small = spark.createDataFrame([("x", "c")], "ip string, city string")
     text = plan(skew.skew_join(big, small, ["ip"], ["id"], rows_per_task=10))
     assert text.count("BroadcastExchange") >= 2
+
+
+def test_parsers_split_each_line_once(spark, small):
+    text = plan(access_logs.parsed_requests(spark, small).rows)
+    assert "Generate" in text
+    filters = [line for line in text.splitlines() if line.startswith("Condition") or "Filter" in line]
+    assert not any("split(" in line for line in filters)
+
+
+def test_lookup_beyond_the_bound_is_not_broadcast(spark):
+    facts = spark.range(100).withColumn("key", F.col("id") % 5)
+    lookup = spark.createDataFrame([(i, f"n{i}") for i in range(5)], "id bigint, name string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = relational.lookup_join(facts, lookup, "key", "id", ["name"], max_broadcast_rows=3)
+        assert "BroadcastHashJoin" not in plan(joined)
+        assert joined.filter(F.col("name").isNull()).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
