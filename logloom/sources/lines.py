@@ -224,17 +224,22 @@ def parse_student_json(raw: DataFrame, line_col: str = "line") -> Parsed:
     object go to the quarantine with ``line_id``, ``file`` and ``line``.
     """
     line = F.col(line_col)
-    obj = F.from_json(line, STUDENT_JSON_SCHEMA)
     valid = (F.json_object_keys(line).isNotNull()
              & F.rtrim(line, F.lit(T.ASCII_WHITESPACE)).endswith("}"))
-    parsed = raw.select(
-        "line_id", "file", line.alias("line"),
+    # The object is parsed once into a column; fields are read from it in a
+    # second projection (reading them off the parse directly would let the
+    # optimizer split it into one parse per field).
+    objects = raw.select("line_id", "file", line.alias("line"),
+                         F.from_json(line, STUDENT_JSON_SCHEMA).alias("_j"), valid.alias("_valid"))
+    obj = F.col("_j")
+    parsed = objects.select(
+        "line_id", "file", "line",
         obj.getField("name").alias("name"),
         _json_long(obj.getField("age")).alias("age"),
         _json_long(obj.getField("classID")).alias("classID"),
         obj.getField("gender").alias("gender"),
         obj.getField("isnew").alias("isnew"),
         obj.getField("address").alias("address"),
-        valid.alias("_valid"),
+        "_valid",
     )
     return _split_result(parsed, F.col("_valid"), STUDENT_COLUMNS, ["line_id", "file", "line"])

@@ -81,3 +81,8 @@ def test_lookup_beyond_the_bound_is_not_broadcast(spark):
         assert joined.filter(F.col("name").isNull()).count() == 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_json_objects_are_parsed_once(spark, small):
+    from logloom.plans import students
+    assert plan(students.students(spark, small)).count("from_json(") == 1
