@@ -17,10 +17,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.functions import text as T
 from logloom.operators import ranking, skew
 from logloom.plans.visits import PARSED_VISITS_SQL
 from logloom.session import materialize, scratch_path
-from logloom.sources.lines import Parsed, parse_access_log, unique_rows, visits_with_copies
+from logloom.sources.lines import Parsed, keep_where, parse_access_log, unique_rows, visits_with_copies
 from logloom.sources.tables import read_table
 
 
@@ -176,18 +177,19 @@ MALFORMED_REASONS = ["empty", "too_few_fields", "short_request", "bad_status", "
 def malformed_lines_by_reason(raw: DataFrame, line_col: str = "line") -> DataFrame:
     """Quarantined access-log lines counted by the first layout rule they
     break (each line id once), to watch the quality of the feed."""
-    from logloom.functions import text as T
-    line = F.col(line_col)
-    fields = T.split_char(line, "#")
-    request = T.split_char(T.field_at(fields, 4), " ")
-    reason = (F.when(line == "", "empty")
+    split = (raw.select("line_id", F.col(line_col).alias("line"),
+                        T.split_char(F.col(line_col), "#").alias("_f"))
+             .withColumn("_r", T.split_char(T.field_at("_f", 4), " ")))
+    fields, request = F.col("_f"), F.col("_r")
+    reason = (F.when(F.col("line") == "", "empty")
               .when(F.size(fields) < 7, "too_few_fields")
               .when(F.size(request) < 3, "short_request")
               .when(T.strict_int(T.field_at(fields, 5), "int").isNull(), "bad_status")
               .when(T.strict_int(T.field_at(fields, 6), "bigint").isNull(), "bad_size"))
-    flagged = raw.select("line_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
-    return (flagged.dropDuplicates(["line_id"])
-            .groupBy("reason").agg(F.count(F.lit(1)).alias("lines")))
+    flagged = keep_where(split.select("line_id", reason.alias("reason")), F.col("reason").isNotNull(),
+                         ["line_id", "reason"])
+    # Copies of a line share its reason, so a hash distinct keeps one per id.
+    return flagged.distinct().groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
 
 
 # --------------------------------------------------------------------------
