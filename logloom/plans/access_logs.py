@@ -165,7 +165,7 @@ def daily_top_endpoints(requests: DataFrame, n: int = 3) -> DataFrame:
     ts = F.try_to_timestamp(F.col("date_time"), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
     # Whole days since the epoch give the UTC date whatever the session's zone.
     day = F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
-    days = requests.select(day.alias("day"), "endpoint").filter(F.col("day").isNotNull())
+    days = keep_where(requests.select(day.alias("day"), "endpoint"), F.col("day").isNotNull(), ["day", "endpoint"])
     counts = days.groupBy("day", "endpoint").agg(F.count(F.lit(1)).alias("requests"))
     top = ranking.top_n_per_group(counts, ["day"], [F.desc("requests"), F.asc("endpoint")], n)
     return top.select("day", F.col("rank").cast("int"), "endpoint", "requests")
