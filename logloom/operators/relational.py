@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.operators.ranking import total_order_positions
+
 # --------------------------------------------------------------------------
 # filters
 
@@ -158,22 +160,32 @@ def sample_with_replacement(df: DataFrame, fraction: float, seed: int,
 
 
 def sample_exact(df: DataFrame, n_draws: int, seed: int, id_col: str,
-                 with_replacement: bool = True) -> DataFrame:
+                 with_replacement: bool = True, explode_limit: int = 1000) -> DataFrame:
     """Exactly ``n_draws`` rows (fewer only when the input has fewer rows and
     draws are without replacement), as ``draw`` 1..n.
 
-    With replacement, each draw independently takes the row with the least
-    hash of (id, draw, seed): a uniform pick that is a mergeable ``min_by``
-    per draw, so each task only keeps its best candidate per draw.  Without
-    replacement, the ``n_draws`` rows with the least hash of (id, seed).
+    With replacement and up to ``explode_limit`` draws, each draw takes the row
+    with the least hash of (id, draw, seed): a uniform pick that is a mergeable
+    ``min_by`` per draw, so each task keeps only its best candidate per draw.
+    For more draws, rows are numbered once by id (a distributed sort) and each
+    draw joins the row at a hashed position, so the work is rows plus draws.
+    Without replacement, the ``n_draws`` rows with the least hash of (id, seed).
     """
-    if with_replacement:
+    cols = list(df.columns)
+    if with_replacement and n_draws <= explode_limit:
         draws = df.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(n_draws))))
         h = F.xxhash64(F.col(id_col), F.col("draw"), F.lit(seed))
-        others = [c for c in df.columns]
         picked = (draws.groupBy("draw")
-                  .agg(F.min_by(F.struct(*others), F.struct(h, F.col(id_col))).alias("_row")))
-        return picked.select(F.col("draw").cast("int"), *[F.col("_row").getField(c).alias(c) for c in others])
+                  .agg(F.min_by(F.struct(*cols), F.struct(h, F.col(id_col))).alias("_row")))
+        return picked.select(F.col("draw").cast("int"), *[F.col("_row").getField(c).alias(c) for c in cols])
+    if with_replacement:
+        numbered = total_order_positions(df, [F.col(id_col)], "_pos")
+        total = numbered.agg(F.count(F.lit(1))).first()[0]
+        if total == 0:
+            return df.sparkSession.createDataFrame([], df.select(F.lit(0).alias("draw"), *cols).schema)
+        draws = (df.sparkSession.range(1, n_draws + 1).select(F.col("id").cast("int").alias("draw"))
+                 .withColumn("_pos", F.pmod(F.xxhash64(F.col("draw"), F.lit(seed)), F.lit(total)) + 1))
+        return draws.join(numbered, "_pos").select("draw", *cols)
     h = F.xxhash64(F.col(id_col), F.lit(seed))
     best = df.withColumn("_h", h).orderBy("_h", id_col).limit(n_draws)
     return (best.withColumn("draw", F.row_number().over(Window.orderBy("_h", id_col)))

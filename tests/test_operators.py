@@ -168,3 +168,14 @@ def test_positions_within_groups_split_a_hot_group(spark):
         members = sorted((r for r in rows if r[1] == grp), key=lambda r: (r[2], r[0]))
         want.update({r[0]: i + 1 for i, r in enumerate(members)})
     assert {r["id"]: r["pos"] for r in out.collect()} == want
+
+
+def test_sample_exact_with_many_draws(spark):
+    df = spark.range(40).withColumnRenamed("id", "line_id").withColumn("v", F.col("line_id") * 2)
+    draws = relational.sample_exact(df, 500, 11, "line_id", explode_limit=10).collect()
+    assert sorted(r["draw"] for r in draws) == list(range(1, 501))
+    assert all(r["v"] == 2 * r["line_id"] for r in draws)
+    assert len({r["line_id"] for r in draws}) > 30  # draws spread over the rows
+    again = relational.sample_exact(df.repartition(3), 500, 11, "line_id", explode_limit=10).collect()
+    assert sorted(map(tuple, draws)) == sorted(map(tuple, again))
+    assert relational.sample_exact(df.limit(0), 500, 11, "line_id", explode_limit=10).count() == 0
