@@ -171,6 +171,17 @@ def daily_top_endpoints(requests: DataFrame, n: int = 3) -> DataFrame:
     return top.select("day", F.col("rank").cast("int"), "endpoint", "requests")
 
 
+def error_endpoints(requests: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` endpoints with the most error responses (status 400 and up),
+    ties by endpoint, with their request count and error share."""
+    per = requests.groupBy("endpoint").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum(F.when(F.col("response_code") >= 400, 1).otherwise(0)).cast("bigint").alias("errors"))
+    failing = per.filter(F.col("errors") > 0).withColumn("error_share", F.col("errors") / F.col("requests"))
+    top = ranking.top_k(failing, [F.desc("errors"), F.asc("endpoint")], k)
+    return top.select(F.col("rank").cast("int"), "endpoint", "requests", "errors", "error_share")
+
+
 MALFORMED_REASONS = ["empty", "too_few_fields", "short_request", "bad_status", "bad_size"]
 
 
@@ -277,6 +288,10 @@ def daily_top_endpoints_job(spark: SparkSession, folder: str) -> DataFrame:
     return daily_top_endpoints(_requests(spark, folder, ["date_time", "endpoint"]))
 
 
+def error_endpoints_job(spark: SparkSession, folder: str) -> DataFrame:
+    return error_endpoints(_requests(spark, folder, ["endpoint", "response_code"]))
+
+
 def malformed_lines_by_reason_job(spark: SparkSession, folder: str) -> DataFrame:
     return malformed_lines_by_reason(read_table(spark, folder, "access_log"))
 
@@ -386,6 +401,15 @@ c AS (SELECT day, endpoint, count(*)::BIGINT AS requests FROM d WHERE day IS NOT
 r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY requests DESC, endpoint) AS rank FROM c)
 SELECT day, rank::INTEGER AS rank, endpoint, requests FROM r WHERE rank <= 3""").replace("\n, d AS", ", d AS")
 
+ERROR_ENDPOINTS_SQL = _over_requests("""
+, e AS (
+  SELECT endpoint, count(*)::BIGINT AS requests,
+         sum(CASE WHEN response_code >= 400 THEN 1 ELSE 0 END)::BIGINT AS errors
+  FROM requests GROUP BY endpoint),
+r AS (SELECT *, row_number() OVER (ORDER BY errors DESC, endpoint) AS rank FROM e WHERE errors > 0)
+SELECT rank::INTEGER AS rank, endpoint, requests, errors, errors / requests AS error_share
+FROM r WHERE rank <= 10""").replace("\n, e AS", ", e AS")
+
 MALFORMED_LINES_BY_REASON_SQL = r"""
 WITH raw AS (SELECT DISTINCT line_id, line FROM access_log),
 f AS (
