@@ -72,6 +72,14 @@ def daily_uv_summary(top_pages: DataFrame) -> DataFrame:
         .alias("summary"))
 
 
+def city_spellings(visits: DataFrame) -> DataFrame:
+    """Each city as written, its trimmed lower-case form, and its visits:
+    shows how many visits exact-text city lists miss through case and
+    surrounding spaces."""
+    per = visits.groupBy("city").agg(F.count(F.lit(1)).alias("visits"))
+    return per.select("city", F.lower(F.trim(F.col("city"))).alias("normalized"), "visits")
+
+
 def city_page_visits_sql(spark: SparkSession, visits: DataFrame, city: str = "northgate") -> DataFrame:
     """Visits per page for one city, through a view and a bound SQL parameter."""
     visits.createOrReplaceTempView("visits")
@@ -120,6 +128,11 @@ def visits_allowlist_filter_job(spark: SparkSession, folder: str,
     return relational.allow_list_filter(rows, allowed, spark)
 
 
+def city_spellings_job(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = parse_visit_log(read_table(spark, folder, "visit_log"))
+    return city_spellings(unique_rows(parsed, ["city"]))
+
+
 def city_page_visits_sql_job(spark: SparkSession, folder: str, city: str = "northgate") -> DataFrame:
     parsed = parse_visit_log(read_table(spark, folder, "visit_log"))
     return city_page_visits_sql(spark, unique_rows(parsed, ["page", "city"]), city)
@@ -169,3 +182,6 @@ SELECT line_id, ip, date, page, city FROM visits WHERE city IN ('riverton', 'nor
 
 CITY_PAGE_VISITS_SQL = _over_visits("""
 SELECT page, count(*)::BIGINT AS visits FROM visits WHERE city = 'northgate' GROUP BY page""")
+
+CITY_SPELLINGS_SQL = _over_visits("""
+SELECT city, lower(trim(city)) AS normalized, count(*)::BIGINT AS visits FROM visits GROUP BY city""")
