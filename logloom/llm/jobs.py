@@ -3,13 +3,18 @@ of this subpackage to them with production settings."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import decontamination, mixing, repeats, similar_sets, surrogates
+from logloom.llm import decontamination, language_mix, line_quality, mixing, nearest_vectors, repeats, similar_sets, \
+    surrogates, token_counts, toxic_spans
+from logloom.llm.training_rows import fold
 from logloom.sources.tables import read_table
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
+RANKS_FILE = "byte_bpe_50k.tiktoken"  # in the folder that TOKENIZER_DIR names
 SURROGATE_KEY = "corpus release 1"
 
 
@@ -38,3 +43,35 @@ def leaked_test_items(spark: SparkSession, folder: str) -> DataFrame:
 def surrogate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data and secrets replaced."""
     return surrogates.with_surrogates(read_table(spark, folder, "documents"), SURROGATE_KEY)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document; a third of the documents is held out from learning."""
+    scored = line_quality.quality_scores(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), usable=fold("doc_id", 3) != 1)
+    return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "good_lines", "lines")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a quarter of the documents is held out from learning."""
+    found = language_mix.identify_languages(read_table(spark, folder, "documents"), usable=fold("doc_id", 4) != 2)
+    return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score", "languages")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document; a quarter of the documents is held out from learning."""
+    scored = toxic_spans.toxicity(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), usable=fold("doc_id", 4) != 2)
+    return scored.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"), "spans")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of every document and of each of its lines."""
+    return token_counts.section_tokens(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return nearest_vectors.nearest_vectors(read_table(spark, folder, "embeddings"), queries=F.col("vec_id") % 100 == 0)

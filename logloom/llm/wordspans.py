@@ -135,3 +135,23 @@ def window_starts(first: np.ndarray, size: int) -> np.ndarray:
     counts = np.maximum(np.diff(first) - size + 1, 0)
     skipped = np.repeat(first[:-1] - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts)
     return np.arange(counts.sum()) + skipped
+
+
+_LETTERS = np.arange(256, dtype=np.uint8)
+_LETTERS[65:91] += 32
+_LETTERS[[i for i in range(128) if not chr(i).isalpha()]] = 32
+
+
+def letters_only(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z and accented Latin capitals in lower case, and a
+    space for every other ASCII character.  No byte moves."""
+    out = _LETTERS[data]
+    after_c3 = np.flatnonzero(data[:-1] == 0xC3) + 1
+    capitals = after_c3[(out[after_c3] >= 0x80) & (out[after_c3] <= 0x9E)]
+    out[capitals] += 32
+    return out
+
+
+def character_offsets(text: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Turn byte offsets within one text's bytes into character offsets."""
+    return np.concatenate([[0], np.cumsum((text & 0xC0) != 0x80)])[at]
