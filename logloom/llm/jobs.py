@@ -55,8 +55,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document; a quarter of the documents is held out from learning."""
-    found = language_mix.identify_languages(read_table(spark, folder, "documents"), usable=fold("doc_id", 4) != 2)
-    return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score", "languages")
+    found = language_mix.with_language(read_table(spark, folder, "documents").select("doc_id", "text", "lang"), fold("doc_id", 4) != 2)
+    return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), F.col("language.lang").alias("lang_pred"),
+                        F.col("language.share").alias("score"), "language.languages")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

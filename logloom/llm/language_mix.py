@@ -91,46 +91,56 @@ def mixture(likelihoods: np.ndarray, first: np.ndarray) -> np.ndarray:
     return shares
 
 
-def identify_languages(docs: DataFrame, usable: Column) -> DataFrame:
-    """Predict the language of every text of ``docs`` (doc_id, text, lang).
+FOUND = "struct<lang: string, share: double, languages: array<struct<lang: string, share: double>>>"
 
-    Languages are learned from all rows with a text and a lang that satisfy
-    ``usable``.  Returns one row per input row: (doc_id, lang_pred, score,
-    languages): the language with the largest share, that share, and the
-    shares of all languages found.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every
-    text if no language can be learned.  Other columns are ignored.
+def with_language(docs: DataFrame, usable: Column | None = None, out: str = "language", text_col: str = "text",
+                  lang_col: str = "lang") -> DataFrame:
+    """Add the languages of every text as a struct column ``out``: ``lang``, the
+    language with the largest share, its ``share``, and the shares of all
+    ``languages`` found.
+
+    Languages are learned from all rows with a text and a language that satisfy
+    ``usable`` (all by default).  A text that is null or has no letter is
+    ``und`` with share 0, as is every text if no language can be learned.  All
+    rows and columns stay; a column named ``out`` is replaced.
     """
-    names, table = learn_languages(docs.where(usable))
+    learned = docs if usable is None else docs.where(usable)
+    names, table = learn_languages(learned.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")))
+    kind = pa.struct([("lang", pa.string()), ("share", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, texts in text_pieces(batch):
-                known = pc.fill_null(pc.match_substring_regex(rows.column("text"), r"\pL"), False).to_numpy(zero_copy_only=False)
-                known &= bool(names)
-                picked = np.full(len(rows), UNKNOWN, dtype=object)
-                score, found = np.zeros(len(rows)), [[] for _ in range(len(rows))]
+            for rows, data, texts in text_pieces(batch, "searched"):
+                known = pc.fill_null(pc.match_substring_regex(rows.column("searched"), r"\pL"), False).to_numpy(zero_copy_only=False)
+                known = known & bool(names)
+                picked, score = np.full(len(rows), UNKNOWN, dtype=object), np.zeros(len(rows))
+                shares = np.zeros((len(rows), max(len(names), 1)))
                 if known.any():
-                    sizes = np.diff(texts)[known]
-                    pieces = -(-sizes // PIECE)
-                    first = np.concatenate([[0], np.cumsum(pieces)])
-                    within = np.arange(first[-1]) - np.repeat(first[:-1], pieces)
-                    starts = np.repeat(texts[:-1][known], pieces) + within * PIECE
-                    # null and letterless texts may lie between, so pieces are summed by their own bounds
-                    ends = np.minimum(starts + PIECE, np.repeat(texts[1:][known], pieces))
-                    grams, bounds = _grams(data), np.column_stack([starts, ends]).ravel()
-                    sums = np.stack([np.add.reduceat(np.append(table[k][grams], np.float32(0)), bounds)[::2]
-                                     for k in range(len(names))], axis=1).astype(np.float64)
-                    shares = mixture(sums, first)
-                    top = shares.argmax(1)
-                    picked[known], score[known] = np.array(names, dtype=object)[top], shares[np.arange(len(top)), top]
-                    for i, own in zip(np.flatnonzero(known), shares):
-                        found[i] = [{"lang": names[k], "share": float(own[k])} for k in np.flatnonzero(own > 1e-6)]
+                    shares[known] = _shares(data, texts[:-1][known], texts[1:][known], table)
+                    picked[known] = np.array(names, dtype=object)[shares[known].argmax(1)]
+                    score = np.clip(shares.max(1), 0, 1)
+                row, lang = np.nonzero(shares > 1e-6)
+                each = pa.StructArray.from_arrays([pa.array(np.array(names or [UNKNOWN], dtype=object)[lang], pa.string()),
+                                                   pa.array(shares[row, lang])], fields=list(kind))
+                found = pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(rows) + 1)).astype(np.int32)), each)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array(picked, pa.string()), pa.array(np.clip(score, 0, 1)),
-                     pa.array(found, pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())])))],
-                    names=["doc_id", "lang_pred", "score", "languages"])
-
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        run, "doc_id bigint, lang_pred string, score double, languages array<struct<lang: string, share: double>>")
+                    [*rows.columns[:-1], pa.StructArray.from_arrays([pa.array(picked, pa.string()), pa.array(score), found],
+                                                                    names=["lang", "share", "languages"])],
+                    names=[*rows.schema.names[:-1], "found"])
+
+    kept = [c for c in docs.columns if c != out]
+    held = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)], F.col(f"`{text_col}`").alias("searched"))
+    schema = ", ".join([*(f"{c} {t}" for c, t in held.dtypes[:-1]), f"found {FOUND}"])
+    return held.mapInArrow(run, schema).select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(kept)], F.col("found").alias(out))
+
+
+def _shares(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Language shares of the texts between the given bytes."""
+    pieces = -(-(ends - begins) // PIECE)
+    first = np.concatenate([[0], np.cumsum(pieces)])
+    starts = np.repeat(begins, pieces) + (np.arange(first[-1]) - np.repeat(first[:-1], pieces)) * PIECE
+    bounds = np.column_stack([starts, np.minimum(starts + PIECE, np.repeat(ends, pieces))]).ravel()
+    grams = _grams(data)
+    sums = [np.add.reduceat(np.append(row[grams], np.float32(0)), bounds)[::2] for row in table]
+    return mixture(np.stack(sums, axis=1).astype(np.float64), first)

@@ -2,8 +2,10 @@
 
 Only whole documents are labelled, so words get their training labels first: a
 word of a toxic document is toxic if the word itself, or its beginning, is far
-more frequent in toxic documents than in others.  The field then learns from
-words, beginnings and neighbouring labels, and finds spans that no list holds.
+more frequent in toxic documents than in others.  Near copies count as one
+document there, or every word of a toxic text that is copied often would look
+toxic.  The field then learns from words, beginnings and neighbouring labels,
+and finds spans that no list holds.
 """
 
 from __future__ import annotations
@@ -17,10 +19,11 @@ from pyspark.sql import functions as F
 
 from logloom.llm import crf
 from logloom.llm.training_rows import labelled_sample
-from logloom.llm.wordspans import Words, character_offsets, find_words, letters_only, mix, text_pieces, word_hashes
+from logloom.llm.wordspans import Words, character_offsets, find_words, letters_only, mix, text_pieces, \
+    window_hashes, window_starts, word_hashes
 
 SAMPLE_PER_CLASS = 3_000
-SLOT_BITS = 17  # weights of each kind of feature: 2 ** SLOT_BITS
+SLOT_BITS = 18  # weights of each kind of feature: 2 ** SLOT_BITS
 BEGINNINGS = (4, 5, 6)  # bytes
 MIN_LIFT = 12.0  # how much more frequent a telling word or beginning is in toxic documents
 MIN_SURPRISE = 14.0  # and minus the log chance that so many toxic documents hold it by accident
@@ -52,11 +55,21 @@ def toxic_amount(chances: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.log(np.maximum(sums[first[1:]] - sums[first[:-1]], 0) + 0.01)
 
 
+def _copy_keys(words: Words) -> np.ndarray:
+    """A key that near copies mostly share: the lowest hash of three words in a row."""
+    starts = window_starts(words.first, 3)
+    keys = mix(np.arange(len(words.counts), dtype=np.uint64) + np.uint64(len(words.data)))
+    if len(starts):
+        np.minimum.at(keys, np.searchsorted(words.first, starts, side="right") - 1, window_hashes(word_hashes(words), 3)[starts])
+    return keys
+
+
 class ToxicModel:
     """A fitted field, and how the amount of toxic words becomes a score."""
 
     def __init__(self, chain: crf.Model, slope: float, offset: float):
-        self.chain, self.slope, self.offset = chain, slope, offset
+        self.chain = crf.Model(chain.weights.astype(np.float32), chain.transition)
+        self.slope, self.offset = slope, offset
 
     def tag(self, words: Words) -> np.ndarray:
         """Probability of each word being toxic."""
@@ -70,20 +83,24 @@ class ToxicModel:
 def fit_words(sample: pa.Table) -> ToxicModel:
     size = (1 + len(BEGINNINGS)) << SLOT_BITS
     features, counts, toxic = [np.empty((1 + len(BEGINNINGS), 0), np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    copies = [np.empty(0, np.uint64)]
     for batch in sample.combine_chunks().to_batches():
         for rows, data, texts in text_pieces(batch):
             words = _find(data, texts)
             features.append(_features(words))
             counts.append(words.counts)
+            copies.append(_copy_keys(words))
             toxic.append(rows.column("label").to_numpy().astype(np.int64))
     slots, counts, toxic = np.concatenate(features, axis=1), np.concatenate(counts), np.concatenate(toxic)
     if not (toxic.any() and (toxic == 0).any() and slots.size):
         return ToxicModel(crf.Model(np.zeros(size), np.zeros((2, 2))), 0.0, 0.0 if not len(toxic) else 4.0 * toxic.mean() - 2)
     owners = np.repeat(np.arange(len(counts)), counts)
-    held = np.unique((slots + owners * size).ravel())  # once for each document
-    by_class = [np.bincount(held[toxic[held // size] == t] % size, minlength=size) for t in (0, 1)]
-    rates = [(docs + 0.5) / ((toxic == t).sum() + 1) for t, docs in enumerate(by_class)]
-    telling = (rates[1] >= MIN_LIFT * rates[0]) & (-by_class[1] * np.log(toxic.mean()) >= MIN_SURPRISE)
+    _, group = np.unique(np.concatenate(copies), return_inverse=True)
+    toxic_group = np.bincount(group, toxic) > 0
+    held = np.unique((slots + group[owners] * size).ravel())  # once for each group of copies
+    by_class = [np.bincount(held[toxic_group[held // size] == t] % size, minlength=size) for t in (0, 1)]
+    rates = [(docs + 0.5) / ((toxic_group == t).sum() + 1) for t, docs in enumerate(by_class)]
+    telling = (rates[1] >= MIN_LIFT * rates[0]) & (-by_class[1] * np.log(toxic_group.mean()) >= MIN_SURPRISE)
     labels = (telling[slots].any(0) & (toxic[owners] == 1)).astype(np.int64)
 
     first = np.concatenate([[0], np.cumsum(counts)])
