@@ -12,6 +12,8 @@ suffixes with prefixes of two lengths:
    document only are leaves; a bit map of the others goes to every task.
 2. Full prefixes.  The windows that are left are grouped by all their words.
    The lowest doc_id of a node keeps the passage, every other one loses it.
+   Repeats within a batch of documents are settled there, so however common a
+   passage is, each batch sends on one window of its kind.
 
 Runs of removed windows are the maximal repeats.
 """
@@ -25,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from logloom.llm.bit_filter import filter_bits, maybe_in
 from logloom.llm.wordspans import find_words, text_pieces, window_hashes, window_starts, word_hashes
@@ -72,18 +75,50 @@ def _short_prefixes(size: int):
     return run
 
 
+def _runs(places: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end, as indexes, of runs of consecutive places of one owner."""
+    breaks = np.flatnonzero((np.diff(places) != 1) | (np.diff(owners) != 0)) + 1
+    return np.concatenate([[0], breaks]), np.concatenate([breaks, [len(places)]]) - 1
+
+
 def _full_prefixes(size: int, shared: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found, row = [], 0
             for rows, data, texts in text_pieces(batch):
                 words, starts, windows, prefixes = _windows(data, texts, size)
                 kept = maybe_in(shared, prefixes)
-                starts, windows = starts[kept], windows[kept]
-                owners = np.searchsorted(words.first, starts, side="right") - 1
-                places = (starts - words.first[owners]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), rows.column("text_key"), _lists(windows.view(np.int64), owners, len(rows)),
-                     _lists(places, owners, len(rows))], names=["doc_id", "text_key", "windows", "places"])
+                owners = np.searchsorted(words.first, starts[kept], side="right") - 1
+                found.append((windows[kept], owners + row, starts[kept] - words.first[owners]))
+                row += len(rows)
+            windows, owners, places = (np.concatenate(x) for x in zip(*found)) if found else [np.empty(0, np.int64)] * 3
+            if not len(windows):
+                continue
+            ids, keys = batch.column("doc_id").to_numpy(), batch.column("text_key").to_numpy()
+            order = np.lexsort((ids[owners], windows))
+            heads = np.flatnonzero(np.diff(windows[order], prepend=~windows[order[:1]]))
+            lowest = np.empty(len(order), dtype=np.int64)
+            lowest[order] = np.repeat(ids[owners[order[heads]]], np.diff(heads, append=len(order)))
+            settled = ids[owners] > lowest
+            first_of_kind = np.zeros(len(order), dtype=bool)
+            first_of_kind[order[heads]] = True
+            # rows of one doc_id never cut each other, but each may be cut by another document
+            left = np.flatnonzero(~settled & (first_of_kind | (ids[owners] == lowest)))
+            again = np.flatnonzero(settled)
+            begins, ends = _runs(places[again], owners[again]) if len(again) else (again, again)
+            at = np.concatenate([left, again[begins]])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([windows[left], windows[again[begins]] + owners[again[begins]].astype(np.uint64)]).view(np.int64)),
+                 pa.array(ids[owners[at]]), pa.array(keys[owners[at]]), pa.array(places[at].astype(np.int32)),
+                 pa.array(np.concatenate([np.zeros(len(left), np.int32), places[again[ends]] - places[again[begins]] + 1]).astype(np.int32))],
+                names=["window", "doc_id", "text_key", "place", "settled"])
+    return run
+
+
+def _rows_in(keys: np.ndarray, inside: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(maybe_in(keys, batch.column("text_key").to_numpy().view(np.uint64)) == inside))
     return run
 
 
@@ -96,8 +131,9 @@ def _cut(size: int):
                     words = data[texts[i]:texts[i + 1]].tobytes().split()
                     totals.append(len(words))
                     if repeats.is_valid and len(repeats):
-                        places = repeats.values.to_numpy()
-                        edges = np.bincount(places, minlength=len(words) + 1) - np.bincount(places + size, minlength=len(words) + 1)
+                        places, lengths = (repeats.values.field(k).to_numpy() for k in ("place", "length"))
+                        edges = (np.bincount(places, minlength=len(words) + 1)
+                                 - np.bincount(places + lengths + size - 1, minlength=len(words) + 1))
                         keep = np.cumsum(edges)[:len(words)] == 0
                         words = list(compress(words, keep.tolist()))
                     removed.append(totals[-1] - len(words))
@@ -132,15 +168,18 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     short = compared.mapInArrow(_short_prefixes(window_words), "doc_id bigint, prefixes array<bigint>")
     shared = filter_bits(in_several(short.select("doc_id", F.explode("prefixes").alias("prefix")), "prefix"), "prefix")
-    full = materialize(
-        compared.withColumn("text_key", F.xxhash64("text")).mapInArrow(
-            _full_prefixes(window_words, shared),
-            "doc_id bigint, text_key bigint, windows array<bigint>, places array<int>")
-        .where("size(windows) > 0"), "repeat_windows")
-    nodes = in_several(full.select("doc_id", F.explode("windows").alias("window")), "window").select("window", "first_id")
-    repeats = (full.select("doc_id", "text_key", F.inline(F.arrays_zip("windows", "places")).alias("window", "place"))
-               .join(nodes, "window").where("doc_id > first_id")
-               .groupBy("doc_id", "text_key").agg(F.collect_list("place").alias("repeats")))
-    return (texts.withColumn("text_key", F.xxhash64("text")).join(repeats, ["doc_id", "text_key"], "left")
-            .select("doc_id", "text", "repeats")
-            .mapInArrow(_cut(window_words), "doc_id bigint, n_words bigint, n_removed bigint, kept_text string"))
+    windows = compared.withColumn("text_key", F.xxhash64("text")).mapInArrow(
+        _full_prefixes(window_words, shared), "window bigint, doc_id bigint, text_key bigint, place int, settled int")
+    of_node = Window.partitionBy("window")
+    repeats = materialize(
+        windows.withColumn("first_id", F.min(F.when(F.col("settled") == 0, F.col("doc_id"))).over(of_node))
+        .where("settled > 0 OR doc_id > first_id").groupBy("doc_id", "text_key")
+        .agg(F.collect_list(F.struct("place", F.greatest("settled", F.lit(1)).alias("length"))).alias("repeats")), "repeats")
+
+    # Only texts that may hold repeats are sent to where their repeats are.
+    keyed = texts.withColumn("text_key", F.xxhash64("text"))
+    cut_keys = filter_bits(repeats, "text_key")
+    whole = keyed.mapInArrow(_rows_in(cut_keys, False), keyed.schema).select("doc_id", "text", F.lit(None).cast(repeats.schema["repeats"].dataType).alias("repeats"))
+    cut = keyed.mapInArrow(_rows_in(cut_keys, True), keyed.schema).join(repeats, ["doc_id", "text_key"], "left").select("doc_id", "text", "repeats")
+    return whole.unionByName(cut).mapInArrow(
+        _cut(window_words), "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
