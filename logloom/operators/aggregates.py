@@ -1,64 +1,14 @@
-"""Mergeable aggregates written in Python.
-
-PySpark has no Python aggregate with a partial (map-side) step: a grouped
-aggregate UDF receives every row of its group in one call.  The mergeable form
-here follows the initialize / update / merge / evaluate protocol with Spark
-doing the distribution: ``update`` runs over Arrow batches of each partition
-(``mapInArrow``) and emits one small buffer per key; ``merge`` is a built-in
-``sum`` over those buffers after the shuffle; ``evaluate`` is a column
-expression.  Only buffers, never rows, cross the network.
-"""
+"""Aggregate functions for SQL under names of their own."""
 
 from __future__ import annotations
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
-
-
-def _mean_update(keys: list[str], value: str):
-    def update(batches):
-        # initialize: empty buffers; update: fold each Arrow batch into them
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            present = pc.is_valid(table.column(value))
-            table = table.append_column("_present", pc.cast(present, pa.int64()))
-            table = table.set_column(table.schema.get_field_index(value), value,
-                                     pc.fill_null(table.column(value), 0.0))
-            grouped = table.group_by(keys).aggregate([(value, "sum"), ("_present", "sum")]) if keys else \
-                pa.table({f"{value}_sum": [pc.sum(table.column(value)).as_py() or 0.0],
-                          "_present_sum": [pc.sum(table.column("_present")).as_py() or 0]})
-            yield from grouped.rename_columns(
-                [c if c in keys else ("_sum" if c == f"{value}_sum" else "_count") for c in grouped.column_names]
-            ).select([*keys, "_sum", "_count"]).to_batches()
-    return update
-
-
-def mergeable_mean(df: DataFrame, value: str, keys: list[str], out: str = "mean") -> DataFrame:
-    """Mean of ``value`` per ``keys`` (globally when empty): nulls skipped,
-    null when a group has no non-null value."""
-    schema = T.StructType([*[df.schema[k] for k in keys],
-                           T.StructField("_sum", T.DoubleType()),
-                           T.StructField("_count", T.LongType())])
-    buffers = df.select(*keys, F.col(value).cast("double").alias(value)) \
-        .mapInArrow(_mean_update(keys, value), schema)
-    merged = buffers.groupBy(*keys).agg(F.sum("_sum").alias("_sum"), F.sum("_count").alias("_count"))
-    evaluated = merged.select(*keys, F.when(F.col("_count") > 0, F.col("_sum") / F.col("_count"))
-                              .alias(out))
-    return evaluated
-
-
-def register_mean(spark: SparkSession, name: str) -> None:
-    """Register ``name`` as a SQL aggregate: mean with nulls skipped, null
-    when no value.  Each group is evaluated in one vectorised call."""
+from pyspark.sql import SparkSession
 
-    @pandas_udf("double")
-    def mean(values: pd.Series) -> float:
-        present = values.dropna()
-        return float(present.mean()) if len(present) else None
 
-    spark.udf.register(name, mean)
+def register_aggregate(spark: SparkSession, name: str, built_in: str) -> None:
+    """Make the built-in aggregate ``built_in`` callable from SQL as ``name``
+    in this session.  It keeps its partial step, so tasks send one buffer per
+    group and never its rows."""
+    identifier = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.FunctionIdentifier
+    registry = spark._jsparkSession.sessionState().functionRegistry()
+    registry.createOrReplaceTempFunction(name, registry.lookupFunctionBuilder(identifier(built_in)).get(), "built-in")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.operators.ranking import total_order_positions
@@ -18,9 +18,8 @@ def allow_list_filter(df: DataFrame, allowed: dict[str, list], spark=None,
     """Keep rows whose every listed field equals one of its allowed values.
 
     An empty list keeps nothing; an empty map keeps everything.  Short lists
-    become ``IN`` predicates that Parquet can push down; long lists (many
-    thousands of values) become a broadcast left-semi join against a small
-    table of allowed values, whose size is that of the list itself.
+    become ``IN`` predicates that Parquet can push down; longer ones become a
+    semi join with a table of the values, which Spark broadcasts if it is small.
     """
     out = df
     for field, values in allowed.items():
@@ -31,8 +30,8 @@ def allow_list_filter(df: DataFrame, allowed: dict[str, list], spark=None,
             out = out.filter(F.col(field).isin(values))
         else:
             keep = spark.createDataFrame([(v,) for v in values], [field]).distinct()
-            out = out.join(F.broadcast(keep), field, "left_semi")
-    return out
+            out = out.join(keep, field, "left_semi")
+    return out.select(*df.columns)
 
 
 def range_filter(df: DataFrame, column: str, low, high,
@@ -49,15 +48,12 @@ def range_filter(df: DataFrame, column: str, low, high,
 
 
 def lookup_join(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
-                value_cols: list[str], order: list[Column] | None = None,
-                max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                value_cols: list[str], order: list[Column] | None = None) -> DataFrame:
     """Enrich each row from a lookup table without ever multiplying rows.
 
     The lookup is first reduced to one row per key (the first by ``order``
     when a key repeats; by the values themselves otherwise), then left-joined.
-    The reduced lookup is broadcast only after counting it: up to
-    ``max_broadcast_rows`` keys it is copied to every task (no shuffle of the
-    large side); beyond that the join is left to a shuffled plan.
+    Spark broadcasts the reduced lookup if its size allows.
     """
     order = order or [F.col(c) for c in value_cols]
     ranked = (lookup.select(F.col(right_key).alias("_lk"), *value_cols,
@@ -65,8 +61,7 @@ def lookup_join(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
               .groupBy("_lk")
               .agg(F.min_by(F.struct(*value_cols), F.col("_ord")).alias("_v"))
               .select("_lk", *[F.col("_v").getField(c).alias(c) for c in value_cols]))
-    side = F.broadcast(ranked) if ranked.count() <= max_broadcast_rows else ranked
-    return df.join(side, F.col(left_key) == F.col("_lk"), "left").drop("_lk")
+    return df.join(ranked, F.col(left_key) == F.col("_lk"), "left").drop("_lk")
 
 
 def anti_join(df: DataFrame, other: DataFrame, left_key: str, right_key: str) -> DataFrame:
@@ -84,31 +79,6 @@ def struct_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     return l.join(r, "_jk", "inner").select("_1", "_2")
 
 
-def cogroup_lists(left: DataFrame, left_key: str, left_value: str,
-                  right: DataFrame, right_key: str, right_value: str,
-                  key_name: str, left_name: str, right_name: str) -> DataFrame:
-    """For every key on either side, the sorted lists of both sides' values.
-
-    Both sides are tagged and unioned, then grouped once; a null key is one
-    group.  Values are wrapped in a struct before ``collect_list`` so nulls
-    survive, and each side's values are pre-counted per (key, value) so the
-    shuffle carries each distinct value once with its multiplicity.
-    """
-    l = (left.groupBy(F.col(left_key).alias("_k"), F.col(left_value).alias("_v"))
-         .agg(F.count(F.lit(1)).alias("_n")).withColumn("_side", F.lit(0)))
-    r = (right.groupBy(F.col(right_key).alias("_k"), F.col(right_value).alias("_v"))
-         .agg(F.count(F.lit(1)).alias("_n")).withColumn("_side", F.lit(1)))
-    both = l.unionByName(r)
-
-    def side_list(side: int) -> Column:
-        items = F.sort_array(F.collect_list(
-            F.when(F.col("_side") == side, F.struct(F.col("_v").alias("v"), F.col("_n").alias("n")))))
-        return F.flatten(F.transform(items, lambda x: F.array_repeat(x.getField("v"), x.getField("n").cast("int"))))
-
-    return both.groupBy(F.col("_k").alias(key_name)).agg(
-        side_list(0).alias(left_name), side_list(1).alias(right_name))
-
-
 # --------------------------------------------------------------------------
 # de-duplication and sampling
 
@@ -139,54 +109,39 @@ def sample_with_replacement(df: DataFrame, fraction: float, seed: int,
     """
     if id_col is None:
         return df.sample(withReplacement=True, fraction=fraction, seed=seed)
-    # Inverse-CDF Poisson draw: a uniform number from the id hash is compared
-    # with the cumulative Poisson(fraction) probabilities of 0, 1, 2, ... copies.
-    u = (F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 53)).cast("double")
-         / F.lit(float(1 << 53)))
-    p = math.exp(-float(fraction))
+    # Sums of Poisson draws are Poisson: a large fraction is the sum of several
+    # draws of at most 10, each by its own hash and by the inverse distribution.
+    draws = max(1, math.ceil(fraction / 10))
+    p = math.exp(-fraction / draws)
     cdf = [p]
-    for k in range(1, 60):
-        p = p * float(fraction) / k
+    while cdf[-1] < 1 - 1e-15 and p > 0:
+        p = p * fraction / draws / len(cdf)
         cdf.append(cdf[-1] + p)
-        if cdf[-1] >= 1 - 1e-15:
-            break
-    copies = F.lit(len(cdf))
-    for k in range(len(cdf) - 1, -1, -1):
-        copies = F.when(u < F.lit(cdf[k]), F.lit(k)).otherwise(copies)
-    with_n = df.withColumn("_copies", copies)
-    return (with_n.filter(F.col("_copies") > 0)
+    chances = F.array(*[F.lit(c) for c in cdf])
+    drawn = F.transform(F.sequence(F.lit(0), F.lit(draws - 1)), lambda i: F.size(F.filter(
+        chances, lambda c: c <= F.pmod(F.xxhash64(F.col(id_col), F.lit(seed), i), F.lit(1 << 53)) / F.lit(float(1 << 53)))))
+    copies = F.aggregate(drawn, F.lit(0), lambda total, n: total + n)
+    return (df.withColumn("_copies", copies).where("_copies > 0")
             .withColumn("_c", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .drop("_copies", "_c"))
 
 
 def sample_exact(df: DataFrame, n_draws: int, seed: int, id_col: str,
-                 with_replacement: bool = True, explode_limit: int = 1000) -> DataFrame:
+                 with_replacement: bool = True) -> DataFrame:
     """Exactly ``n_draws`` rows (fewer only when the input has fewer rows and
     draws are without replacement), as ``draw`` 1..n.
 
-    With replacement and up to ``explode_limit`` draws, each draw takes the row
-    with the least hash of (id, draw, seed): a uniform pick that is a mergeable
-    ``min_by`` per draw, so each task keeps only its best candidate per draw.
-    For more draws, rows are numbered once by id (a distributed sort) and each
-    draw joins the row at a hashed position, so the work is rows plus draws.
-    Without replacement, the ``n_draws`` rows with the least hash of (id, seed).
+    Rows are numbered once with a distributed sort.  With replacement, each
+    draw takes the row at a hashed position; without, the rows are numbered by
+    a hash of (id, seed) and the first ``n_draws`` are taken.  A larger number
+    of draws starts with the same ones.
     """
     cols = list(df.columns)
-    if with_replacement and n_draws <= explode_limit:
-        draws = df.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(n_draws))))
-        h = F.xxhash64(F.col(id_col), F.col("draw"), F.lit(seed))
-        picked = (draws.groupBy("draw")
-                  .agg(F.min_by(F.struct(*cols), F.struct(h, F.col(id_col))).alias("_row")))
-        return picked.select(F.col("draw").cast("int"), *[F.col("_row").getField(c).alias(c) for c in cols])
-    if with_replacement:
-        numbered = total_order_positions(df, [F.col(id_col)], "_pos")
-        total = numbered.agg(F.count(F.lit(1))).first()[0]
-        if total == 0:
-            return df.sparkSession.createDataFrame([], df.select(F.lit(0).alias("draw"), *cols).schema)
-        draws = (df.sparkSession.range(1, n_draws + 1).select(F.col("id").cast("int").alias("draw"))
-                 .withColumn("_pos", F.pmod(F.xxhash64(F.col("draw"), F.lit(seed)), F.lit(total)) + 1))
-        return draws.join(numbered, "_pos").select("draw", *cols)
-    h = F.xxhash64(F.col(id_col), F.lit(seed))
-    best = df.withColumn("_h", h).orderBy("_h", id_col).limit(n_draws)
-    return (best.withColumn("draw", F.row_number().over(Window.orderBy("_h", id_col)))
-            .drop("_h").select("draw", *df.columns))
+    if not with_replacement:
+        numbered = total_order_positions(df, [F.xxhash64(F.col(id_col), F.lit(seed)), F.col(id_col)], "_pos")
+        return numbered.where(F.col("_pos") <= n_draws).select(F.col("_pos").cast("int").alias("draw"), *cols)
+    numbered = total_order_positions(df, [F.col(id_col)], "_pos")
+    total = numbered.count()
+    draws = (df.sparkSession.range(1, n_draws + 1).select(F.col("id").cast("int").alias("draw"))
+             .withColumn("_pos", F.pmod(F.xxhash64(F.col("draw"), F.lit(seed)), F.lit(max(total, 1))) + 1))
+    return draws.join(numbered, "_pos").select("draw", *cols)

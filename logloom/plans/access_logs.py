@@ -105,20 +105,9 @@ def size_avg_by_method_status(requests: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"))
 
 
-def endpoints_by_ip(requests: DataFrame) -> DataFrame:
-    """Every endpoint each address requested, repeats kept, sorted.
-
-    Requests are first counted per (ip, endpoint), so the shuffle carries
-    each distinct pair once with its multiplicity; the list is expanded from
-    the sorted (endpoint, count) pairs only at the end.
-    """
-    pairs = requests.groupBy("ip", "endpoint").agg(F.count(F.lit(1)).alias("n"))
-    grouped = pairs.groupBy("ip").agg(
-        F.sort_array(F.collect_list(F.struct("endpoint", "n"))).alias("_pairs"))
-    return grouped.select(
-        "ip",
-        F.flatten(F.transform("_pairs", lambda p: F.array_repeat(p["endpoint"], p["n"].cast("int"))))
-        .alias("endpoints"))
+def endpoint_counts_by_ip(requests: DataFrame) -> DataFrame:
+    """How often each address requested each endpoint."""
+    return requests.groupBy("ip", "endpoint").count()
 
 
 def ip_request_counts_salted(requests: DataFrame, salts: int = 16) -> DataFrame:
@@ -128,20 +117,15 @@ def ip_request_counts_salted(requests: DataFrame, salts: int = 16) -> DataFrame:
     return skew.salted_count(requests, ["ip"], ["line_id"], salts=salts, out="requests")
 
 
-def request_city_join(requests: DataFrame, visits: DataFrame,
-                      rows_per_task: int = 2_000_000, max_share: float = 0.001,
-                      hot: DataFrame | None = None) -> DataFrame:
+def request_city_join(requests: DataFrame, visits: DataFrame, salts: int = 8) -> DataFrame:
     """Each request with every distinct city its address visited from.
 
-    Addresses that hold a large share of requests are detected (a bounded
-    list, broadcast) and their requests are salted, with the matching cities
-    copied once per salt; see ``logloom.operators.skew.skew_join``.  ``hot``
-    may be detected on cheaper data (rows still holding copies): it only sets
-    how many salts a key gets, never which rows join.
+    Requests are salted and the few cities of an address copied once per salt,
+    so a crawler's requests spread over several tasks without a pass that
+    looks for such addresses first.
     """
     cities = visits.select("ip", "city").distinct()
-    joined = skew.skew_join(requests.select("line_id", "ip"), cities, ["ip"], ["line_id"],
-                            rows_per_task=rows_per_task, max_share=max_share, hot=hot)
+    joined = skew.replicated_join(requests.select("line_id", "ip"), cities, ["ip"], ["line_id"], salts=salts)
     return joined.select("line_id", "ip", "city")
 
 
@@ -272,8 +256,8 @@ def size_avg_by_method_status_job(spark: SparkSession, folder: str) -> DataFrame
     return size_avg_by_method_status(_requests(spark, folder, ["method", "response_code", "content_size"]))
 
 
-def endpoints_by_ip_job(spark: SparkSession, folder: str) -> DataFrame:
-    return endpoints_by_ip(_requests(spark, folder, ["ip", "endpoint"]))
+def endpoint_counts_by_ip_job(spark: SparkSession, folder: str) -> DataFrame:
+    return endpoint_counts_by_ip(_requests(spark, folder, ["ip", "endpoint"]))
 
 
 def ip_request_counts_salted_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,9 +283,7 @@ def malformed_lines_by_reason_job(spark: SparkSession, folder: str) -> DataFrame
 def request_city_join_salted_job(spark: SparkSession, folder: str) -> DataFrame:
     # Only distinct (ip, city) pairs are needed, which copies cannot change.
     visits = visits_with_copies(read_table(spark, folder, "visit_log"))
-    parsed = parsed_requests(spark, folder)
-    hot = skew.hot_keys(parsed.with_copies.select("ip"), ["ip"])
-    return request_city_join(unique_rows(parsed, ["ip"]), visits, hot=hot)
+    return request_city_join(unique_rows(parsed_requests(spark, folder), ["ip"]), visits)
 
 
 # --------------------------------------------------------------------------
@@ -369,8 +351,8 @@ FROM requests GROUP BY method, response_code""")
 IP_REQUEST_COUNTS_SQL = _over_requests("""
 SELECT ip, count(*)::BIGINT AS requests FROM requests GROUP BY ip""")
 
-ENDPOINTS_BY_IP_SQL = _over_requests("""
-SELECT ip, list_sort(list(endpoint)) AS endpoints FROM requests GROUP BY ip""")
+ENDPOINT_COUNTS_BY_IP_SQL = _over_requests("""
+SELECT ip, endpoint, count(*)::BIGINT AS count FROM requests GROUP BY ip, endpoint""")
 
 ACCESS_LOG_REPORT_SQL = _over_requests("""
 , stats AS (

@@ -121,26 +121,9 @@ def student_class_pairs(rows: DataFrame, class_table: DataFrame) -> DataFrame:
                                   ["id", "classname"])
 
 
-def students_cross_classes(rows: DataFrame, class_table: DataFrame, max_classes: int = 10_000) -> DataFrame:
-    """Every (main-roster student, class) pairing.
-
-    The class list is a small dimension whose size is checked first; it is
-    then attached to every student row as one array (a scalar subquery) and
-    exploded, so the output grows linearly with the students and no two large
-    tables are ever paired.
-    """
-    n = class_table.count()
-    if n > max_classes:
-        raise ValueError(f"class list has {n} rows, more than the {max_classes} this pairing allows")
-    all_classes = class_table.agg(F.collect_list(F.struct("id", "classname"))).scalar()
-    main = roster(rows, MAIN_ROSTER).select("line_id", "name")
-    return (main.select("line_id", "name", F.explode(all_classes).alias("_c"))
-            .select("line_id", "name", "_c.id", "_c.classname"))
-
-
-def class_student_cogroup(rows: DataFrame, class_table: DataFrame) -> DataFrame:
-    return relational.cogroup_lists(class_table, "id", "classname", rows, "classID", "name",
-                                    "class_id", "classnames", "student_names")
+def student_names_by_class(rows: DataFrame) -> DataFrame:
+    """How often each name occurs in each class, for classes of any size."""
+    return rows.groupBy(F.col("classID").alias("class_id"), "name").count()
 
 
 def class_variants(class_table: DataFrame) -> DataFrame:
@@ -286,12 +269,8 @@ def student_class_pairs_job(spark, folder):
     return student_class_pairs(students(spark, folder, RECORD), classes(spark, folder))
 
 
-def students_cross_classes_job(spark, folder):
-    return students_cross_classes(students(spark, folder, ["file", "name"]), classes(spark, folder))
-
-
-def class_student_cogroup_job(spark, folder):
-    return class_student_cogroup(students(spark, folder, ["classID", "name"]), classes(spark, folder))
+def student_names_by_class_job(spark, folder):
+    return student_names_by_class(students(spark, folder, ["classID", "name"]))
 
 
 def class_variants_job(spark, folder):
@@ -410,16 +389,8 @@ SELECT {'line_id': s.line_id, 'name': s.name, 'age': s.age, 'classID': s.classID
        {'id': c.id, 'classname': c.classname} AS _2
 FROM students s JOIN classes c ON s.classID = c.id""")
 
-STUDENTS_CROSS_CLASSES_SQL = _over_students("""
-SELECT s.line_id, s.name, c.id, c.classname
-FROM students s, classes c WHERE s.file = 'roster_main.json'""")
-
-CLASS_STUDENT_COGROUP_SQL = _over_students("""
-, keys AS (SELECT id AS k FROM classes UNION SELECT classID FROM students)
-SELECT k AS class_id,
-       coalesce((SELECT list_sort(list(classname), 'ASC', 'NULLS FIRST') FROM classes WHERE id IS NOT DISTINCT FROM k), []) AS classnames,
-       coalesce((SELECT list_sort(list(name), 'ASC', 'NULLS FIRST') FROM students WHERE classID IS NOT DISTINCT FROM k), []) AS student_names
-FROM keys""").replace("\n, keys AS", ", keys AS")
+STUDENT_NAMES_BY_CLASS_SQL = _over_students("""
+SELECT classID AS class_id, name, count(*)::BIGINT AS count FROM students GROUP BY classID, name""")
 
 CLASS_VARIANTS_SQL = """
 SELECT id + 1 AS id, classname || '+a' AS classname FROM classes

@@ -68,11 +68,24 @@ def pair_line(word: Column, count: Column) -> Column:
     return F.concat(F.lit("("), word, F.lit(","), count.cast("string"), F.lit(")"))
 
 
+def in_files(values: DataFrame, n_files: int) -> DataFrame:
+    """Deal rows to ``n_files`` partitions in turn, so that none is empty."""
+    spark, columns = values.sparkSession, values.columns
+    numbered = ranking.total_order_positions(values, [F.col(c) for c in columns], "_pos")
+    if numbered.count() < n_files:
+        raise ValueError(f"fewer lines than the {n_files} files asked for")
+    # For every partition one number that Spark's partitioner sends there.
+    sent_to = F.pmod(F.hash("id"), F.lit(n_files))
+    keys = [r["id"] for r in spark.range(40 * n_files + 100).groupBy(sent_to.alias("p")).agg(F.min("id").alias("id")).orderBy("p").collect()]
+    key = F.element_at(F.array(*[F.lit(k).cast("bigint") for k in keys]), (F.pmod("_pos", F.lit(n_files)) + 1).cast("int"))
+    return numbered.withColumn("_key", key).repartition(n_files, "_key").select(*columns)
+
+
 def write_lines(spark: SparkSession, values: DataFrame, path: str, n_files: int | None = None) -> DataFrame:
     """Write one column of text to a new folder (failing if it exists) and
-    return the lines read back.  ``n_files`` fixes the number of files with a
-    shuffle, leaving the stages before it fully parallel."""
-    out = values.repartition(n_files) if n_files else values
+    return the lines read back.  ``n_files`` fixes the number of files; there
+    must be at least as many lines."""
+    out = in_files(values, n_files) if n_files else values
     out.write.mode("errorifexists").option("lineSep", LINE_SEP).text(path)
     return spark.read.option("lineSep", LINE_SEP).text(path)
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logloom.operators import layout
-from logloom.operators.aggregates import mergeable_mean, register_mean
+from logloom.operators.aggregates import register_aggregate
 from logloom.sources.tables import read_table
 
 
@@ -25,20 +26,22 @@ def tag_partition_job(spark: SparkSession, folder: str) -> DataFrame:
     return layout.tag_partition(workers(spark, folder))
 
 
-def cluster_and_sort_job(spark: SparkSession, folder: str, n: int = 4) -> DataFrame:
-    return layout.cluster_and_sort(workers(spark, folder), "dept", n, ["dept", "worker_id"])
+def workers_by_department(staff: DataFrame, n: int = 4) -> DataFrame:
+    """Workers in ``n`` partitions by ranges of (department, id), each sorted,
+    with the partition in ``pid``.  A large department spans several partitions."""
+    return layout.tag_partition(staff.repartitionByRange(n, "dept", "worker_id").sortWithinPartitions("dept", "worker_id"))
+
+
+def workers_by_department_job(spark: SparkSession, folder: str, n: int = 4) -> DataFrame:
+    return workers_by_department(workers(spark, folder), n)
 
 
 def salary_mean(spark: SparkSession, staff: DataFrame, keys: list[str] | None = None,
                 name: str = "salary_avg") -> DataFrame:
-    """Mean salary (nulls skipped, zeros counted, null when no salary).
-
-    ``name`` is registered as a SQL aggregate for ad-hoc queries; the job
-    itself runs the mergeable form: a (sum, count) buffer per partition and
-    key, merged by a distributed aggregate, then divided.
-    """
-    register_mean(spark, name)
-    return mergeable_mean(staff, "salary", keys or [], out=name)
+    """Mean salary (nulls skipped, zeros counted, null when no salary), by the
+    aggregate registered for SQL as ``name``."""
+    register_aggregate(spark, name, "avg")
+    return staff.groupBy(*(keys or [])).agg(F.expr(f"{name}(salary)").alias(name))
 
 
 def worker_salary_mean_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,7 +54,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job scratch data.
 
     Uses the folder the session already names; if there is none (local runs),
-    creates a temporary one and registers it as the checkpoint folder.
+    creates a temporary one and registers it as the checkpoint folder.  On a
+    cluster every executor would write to its own disk there, so a shared
+    folder has to be named.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -64,6 +66,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="logloom-ckpt-")
     sc.setCheckpointDir(local)
     return local
@@ -75,6 +79,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{safe}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any storage that Spark can reach."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet rows under ``path``, or none if nothing was written there."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and
     return it read back: lineage is cut, later readers see exactly the same

@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 from logloom.functions import text as T
 
 # Storage options of delimited tables: keep spaces as written and quote only
-# where needed, so every value reads back exactly as it was inserted.
+# where needed, end records at newlines only and write null as \N, so every
+# value, empty text included, reads back exactly as it was inserted.
 DELIMITED_OPTIONS = {
     "sep": ",",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+    "lineSep": "\n",
 }
 
 
 def _options_sql(options: dict[str, str]) -> str:
-    return ", ".join(f"'{k}' '{v}'" for k, v in options.items())
+    quoted = {k: v.replace("\\", "\\\\").replace("\n", "\\n").replace("'", "\\'") for k, v in options.items()}
+    return ", ".join(f"'{k}' '{v}'" for k, v in quoted.items())
 
 
 def delimited_rows(spark: SparkSession, path: str, columns: list[tuple[str, str]],

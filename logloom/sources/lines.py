@@ -204,8 +204,9 @@ def parse_product_events(raw: DataFrame, line_col: str = "line") -> DataFrame:
 # --------------------------------------------------------------------------
 # student rosters held as JSON text
 
-STUDENT_JSON_SCHEMA = ("name string, age string, classID string, gender string, isnew string, "
-                       "address struct<city:string,state:string>")
+JSON_FIELDS = ", ".join(f"{name}: {kind}" for name, kind in (
+    ("name", "string"), ("age", "string"), ("classID", "string"), ("gender", "string"), ("isnew", "string"),
+    ("address", "struct<city: string, state: string>")))
 STUDENT_COLUMNS = ["line_id", "file", "name", "age", "classID", "gender", "isnew", "address"]
 
 
@@ -224,14 +225,16 @@ def parse_student_json(raw: DataFrame, line_col: str = "line") -> Parsed:
     object go to the quarantine with ``line_id``, ``file`` and ``line``.
     """
     line = F.col(line_col)
-    valid = (F.json_object_keys(line).isNotNull()
-             & F.rtrim(line, F.lit(T.ASCII_WHITESPACE)).endswith("}"))
+    # Inside brackets, text after the object is an error or a second element
+    # instead of being ignored; the second parse accepts no lone scalar or array.
+    listed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<struct<{JSON_FIELDS}>>", {"allowSingleQuotes": "false"})
+    an_object = F.json_object_keys(F.concat(F.lit('{"r":'), line, F.lit("}"))).isNotNull()
     # The object is parsed once into a column; fields are read from it in a
     # second projection (reading them off the parse directly would let the
     # optimizer split it into one parse per field).
     objects = raw.select("line_id", "file", line.alias("line"),
-                         F.from_json(line, STUDENT_JSON_SCHEMA).alias("_j"), valid.alias("_valid"))
-    obj = F.col("_j")
+                         listed.alias("_j"), an_object.alias("_object"))
+    obj = F.get("_j", 0)
     parsed = objects.select(
         "line_id", "file", "line",
         obj.getField("name").alias("name"),
@@ -240,6 +243,6 @@ def parse_student_json(raw: DataFrame, line_col: str = "line") -> Parsed:
         obj.getField("gender").alias("gender"),
         obj.getField("isnew").alias("isnew"),
         obj.getField("address").alias("address"),
-        "_valid",
+        (F.col("_object") & (F.size("_j") == 1) & obj.isNotNull()).alias("_valid"),
     )
-    return _split_result(parsed, F.col("_valid"), STUDENT_COLUMNS, ["line_id", "file", "line"])
+    return _split_result(parsed, F.coalesce(F.col("_valid"), F.lit(False)), STUDENT_COLUMNS, ["line_id", "file", "line"])

@@ -23,16 +23,12 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 # sources
 
 
-def files_per_trigger(spark: SparkSession) -> int:
-    """Files per micro-batch: four per core keeps every core busy while a
-    large backlog is still cut into batches of bounded size."""
-    return max(1, 4 * spark.sparkContext.defaultParallelism)
-
-
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream table ``name`` of ``folder``, with the schema taken from the
-    existing data so no inference is needed.
+    existing data so no inference is needed.  All files present are taken in
+    one trigger unless ``max_files_per_trigger`` is set, so results that depend
+    on arrival order do not depend on how the table is cut into files.
 
     A table stored as a folder of files (``name.parquet/part-*``) is watched
     as that folder; a table stored as one file is read from its parent folder
@@ -42,8 +38,9 @@ def table_stream(spark: SparkSession, folder: str, name: str,
     existing = spark.read.parquet(path)
     files = existing.inputFiles()
     single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
-    reader = (spark.readStream.schema(existing.schema)
-              .option("maxFilesPerTrigger", str(max_files_per_trigger or files_per_trigger(spark))))
+    reader = spark.readStream.schema(existing.schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if single_file:
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)
@@ -106,6 +103,12 @@ def latest_table_sink(out: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def read_batches(spark: SparkSession, out: str, schema=None) -> DataFrame:
     """All rows written by ``batch_folder_sink``, with their ``batch_id``."""
     reader = spark.read
@@ -126,24 +129,20 @@ def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
 # running
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """Partitions for a new stateful query: the session's shuffle partitions,
-    but never more than twice the cores, since each one holds a state store
-    instance that is opened on every micro-batch."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
-
-
 def start(writer, spark: SparkSession, partitions: int | None = None) -> StreamingQuery:
-    """Start a query with ``partitions`` state partitions.
+    """Start a query with ``partitions`` state partitions (the session's
+    shuffle partitions by default; size them for the cluster at full size, as
+    the checkpoint fixes their number).
 
     A query copies the session's settings when it starts and records its
     state partitioning in the checkpoint on its first batch, so the setting is
     changed only around ``start`` and the session is left as it was.
     """
+    if not partitions:
+        return writer.start()
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key, None)
-    spark.conf.set(key, str(partitions or state_partitions(spark)))
+    spark.conf.set(key, str(partitions))
     try:
         return writer.start()
     finally:

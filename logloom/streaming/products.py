@@ -1,8 +1,9 @@
 """Event-time windows over the product-view stream.
 
 Events carry their own time in the line; windows are epoch-aligned and
-half-open.  A watermark on the event time bounds both the de-duplication
-state (a row re-sent with the same id) and the window state.  Ranking cannot
+half-open.  An optional watermark on the event time bounds both the
+de-duplication state (a row re-sent with the same id) and the window state, at
+the price of dropping events that come later still.  Ranking cannot
 run inside a streaming plan, so the top-N is taken from window counts once
 they are final.
 """
@@ -11,24 +12,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from logloom.operators import ranking
-from logloom.session import scratch_path
+from logloom.session import read_if_written, scratch_path
 from logloom.sources.lines import parse_product_events
 from logloom.streaming import io
 from logloom.streaming.words import run_update_mode
 
 
-def distinct_events(lines: DataFrame, delay: str) -> DataFrame:
-    """Parsed events, each id once, behind a watermark of ``delay``."""
+def distinct_events(lines: DataFrame, delay: str | None = None) -> DataFrame:
+    """Parsed events, each id once, behind a watermark of ``delay`` if given."""
     events = parse_product_events(lines)
-    return (events.withWatermark("event_time", delay)
+    return ((events.withWatermark("event_time", delay) if delay else events)
             .dropDuplicates(["event_id", "event_time"]))
 
 
-def product_window_counts(events: DataFrame, size: str = "60 seconds", slide: str = "10 seconds") -> DataFrame:
-    return (events.groupBy(F.window("event_time", size, slide), "category", "product").count()
+def product_slice_counts(events: DataFrame, slide: str = "10 seconds") -> DataFrame:
+    """Views per product in slices as long as the step between windows, so a
+    stream counts each event once however many windows it falls in."""
+    return (events.groupBy(F.window("event_time", slide), "category", "product").count()
+            .select(F.col("window.start").alias("slice_start"), "category", "product", "count"))
+
+
+def product_window_counts(slices: DataFrame, size: str = "60 seconds", slide: str = "10 seconds") -> DataFrame:
+    """Views per window from the slices it is made of; ``size`` has to be a
+    multiple of ``slide``."""
+    return (slices.groupBy(F.window("slice_start", size, slide), "category", "product")
+            .agg(F.sum("count").alias("count"))
             .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                     "category", "product", "count"))
 
@@ -42,15 +52,15 @@ def top_products(window_counts: DataFrame, n: int = 3) -> DataFrame:
 
 
 def window_top_n(spark: SparkSession, lines: DataFrame, size: str = "60 seconds", slide: str = "10 seconds",
-                 late_delay: str = "1 day", n: int = 3) -> DataFrame:
-    """Counts per window, category and product kept up to date in ``update``
-    mode (late events within ``late_delay`` included), then ranked once the
-    stream has delivered everything."""
+                 late_delay: str | None = None, n: int = 3) -> DataFrame:
+    """Counts per slice, category and product kept up to date in ``update``
+    mode, then added up per window and ranked once the stream has delivered
+    everything.  Late events are included, or with ``late_delay`` only those no
+    later than that."""
     io.use_rocksdb_state(spark)
-    counts = product_window_counts(distinct_events(lines, late_delay), size, slide)
-    final = run_update_mode(spark, counts, ["window_start", "window_end", "category", "product"],
-                            "product_window_counts")
-    return top_products(final, n)
+    counts = product_slice_counts(distinct_events(lines, late_delay), slide)
+    slices = run_update_mode(spark, counts, ["slice_start", "category", "product"], "product_slice_counts")
+    return top_products(product_window_counts(slices, size, slide), n)
 
 
 def closed_window_counts(spark: SparkSession, lines: DataFrame, size: str = "10 minutes",
@@ -70,10 +80,7 @@ def closed_window_counts(spark: SparkSession, lines: DataFrame, size: str = "10
          .option("path", out).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True), spark)
     io.run_available(q)
-    try:
-        return spark.read.parquet(out)
-    except AnalysisException:
-        return spark.createDataFrame([], counts.schema)
+    return read_if_written(spark, out, counts.schema)
 
 
 def stream_window_top_n_job(spark: SparkSession, folder: str) -> DataFrame:

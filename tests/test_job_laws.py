@@ -118,9 +118,7 @@ def test_worker_layout_jobs(spark, folder):
     assert merged.rdd.getNumPartitions() <= 3 and sorted(tuple(r)[:4] for r in merged.collect()) == base
     tagged = workers.tag_partition_job(spark, folder).collect()
     assert sorted(tuple(r)[:4] for r in tagged) == base
-    clustered = workers.cluster_and_sort_job(spark, folder).collect()
-    assert sorted(tuple(r)[:4] for r in clustered) == base
-    by_dept = {}
-    for r in clustered:
-        by_dept.setdefault(r["dept"], set()).add(r["pid"])
-    assert all(len(p) == 1 and next(iter(p)) in range(4) for p in by_dept.values())
+    ranged = workers.workers_by_department_job(spark, folder).collect()
+    assert sorted(tuple(r)[:4] for r in ranged) == base and {r["pid"] for r in ranged} <= set(range(4))
+    order = [(r["pid"], r["dept"], r["worker_id"]) for r in sorted(ranged, key=lambda r: (r["dept"], r["worker_id"]))]
+    assert order == sorted(order)

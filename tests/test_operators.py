@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logloom.operators import layout, ranking, relational, skew
-from logloom.operators.aggregates import mergeable_mean, register_mean
+from logloom.operators.aggregates import register_aggregate
 
 
 def hot_table(spark, n=2000):
@@ -74,15 +74,6 @@ def test_lookup_join_never_multiplies_rows(spark):
     assert sorted((r["line_id"], r["name"]) for r in out.collect()) == [(1, "a"), (2, None), (3, None)]
 
 
-def test_cogroup_keeps_nulls_and_duplicates(spark):
-    left = spark.createDataFrame([(1, "x"), (2, "y")], "id bigint, classname string")
-    right = spark.createDataFrame([(1, "b"), (1, "a"), (1, "a"), (1, None), (None, "n"), (3, "c")],
-                                  "classID bigint, name string")
-    out = relational.cogroup_lists(left, "id", "classname", right, "classID", "name", "k", "ls", "rs")
-    got = {r["k"]: (r["ls"], r["rs"]) for r in out.collect()}
-    assert got == {1: (["x"], [None, "a", "a", "b"]), 2: (["y"], []), 3: ([], ["c"]), None: ([], ["n"])}
-
-
 def test_first_per_key_takes_whole_first_row(spark):
     df = spark.createDataFrame([(3, "a", 1), (1, "a", None), (2, None, 5), (4, None, 6)],
                                "line_id bigint, name string, v bigint")
@@ -135,19 +126,6 @@ def test_layout_laws(spark):
         assert [p[1:] for p in part] == sorted(p[1:] for p in part)
 
 
-def test_mergeable_mean_matches_avg_and_registers_for_sql(spark):
-    rows = [("a", 1.0), ("a", None), ("a", 0.0), ("b", None), ("c", 5.0)]
-    df = spark.createDataFrame(rows, "dept string, salary double").repartition(3)
-    got = {r["dept"]: r["m"] for r in mergeable_mean(df, "salary", ["dept"], "m").collect()}
-    assert got == {"a": 0.5, "b": None, "c": 5.0}
-    assert mergeable_mean(df, "salary", [], "m").first()["m"] == pytest.approx(2.0)
-    assert mergeable_mean(df.limit(0), "salary", [], "m").first()["m"] is None
-    register_mean(spark, "salary_avg_t")
-    df.createOrReplaceTempView("staff_t")
-    sql = {r[0]: r[1] for r in spark.sql("SELECT dept, salary_avg_t(salary) FROM staff_t GROUP BY dept").collect()}
-    assert sql == {"a": 0.5, "b": None, "c": 5.0}
-
-
 def test_unordered_limit_returns_distinct_rows(spark, small):
     from logloom.plans import students
     rows = students.students(spark, small)
@@ -172,10 +150,40 @@ def test_positions_within_groups_split_a_hot_group(spark):
 
 def test_sample_exact_with_many_draws(spark):
     df = spark.range(40).withColumnRenamed("id", "line_id").withColumn("v", F.col("line_id") * 2)
-    draws = relational.sample_exact(df, 500, 11, "line_id", explode_limit=10).collect()
+    draws = relational.sample_exact(df, 500, 11, "line_id").collect()
     assert sorted(r["draw"] for r in draws) == list(range(1, 501))
     assert all(r["v"] == 2 * r["line_id"] for r in draws)
     assert len({r["line_id"] for r in draws}) > 30  # draws spread over the rows
-    again = relational.sample_exact(df.repartition(3), 500, 11, "line_id", explode_limit=10).collect()
+    again = relational.sample_exact(df.repartition(3), 500, 11, "line_id").collect()
     assert sorted(map(tuple, draws)) == sorted(map(tuple, again))
-    assert relational.sample_exact(df.limit(0), 500, 11, "line_id", explode_limit=10).count() == 0
+    assert relational.sample_exact(df.limit(0), 500, 11, "line_id").count() == 0
+
+
+def test_registered_aggregate_has_a_partial_step(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", None), ("b", 0.0), ("b", 4.0), ("c", None)], "dept string, salary double")
+    register_aggregate(spark, "salary_avg_t", "avg")
+    df.createOrReplaceTempView("aggregate_rows")
+    by_dept = spark.sql("SELECT dept, salary_avg_t(salary) AS m FROM aggregate_rows GROUP BY dept")
+    assert {r["dept"]: r["m"] for r in by_dept.collect()} == {"a": 1.0, "b": 2.0, "c": None}
+    assert "partial_avg" in by_dept._jdf.queryExecution().toString()
+
+
+def test_long_allow_list_keeps_the_columns_in_order(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (5000, "c")], "n bigint, city string")
+    short, long = [{"city": ["b", "c"]}, {"city": ["b", "c", *map(str, range(1001))]}]
+    for allowed in (short, long):
+        kept = relational.allow_list_filter(df, allowed, spark)
+        assert kept.columns == ["n", "city"] and sorted(r["n"] for r in kept.collect()) == [2, 5000]
+
+
+def test_large_fraction_is_not_capped(spark):
+    df = spark.range(1000).withColumnRenamed("id", "line_id")
+    n = relational.sample_with_replacement(df, 100.0, 3, "line_id").count()
+    assert abs(n - 100_000) < 5 * 100_000 ** 0.5
+
+
+def test_more_exact_draws_start_with_the_same_ones(spark):
+    df = spark.range(300).withColumnRenamed("id", "line_id")
+    for replace in (True, False):
+        few, more = [{r["draw"]: r["line_id"] for r in relational.sample_exact(df, n, 7, "line_id", replace).collect()} for n in (100, 101)]
+        assert len(few) == 100 and len(more) == 101 and few.items() <= more.items()

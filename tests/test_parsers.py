@@ -94,3 +94,13 @@ def test_product_count_lines(spark):
             (5, "ip,c,p,3,x")]
     out = L.product_count_lines(spark.createDataFrame(rows, "line_id bigint, line string"))
     assert sorted((r["line_id"], r["count"]) for r in out.collect()) == [(1, 7), (5, 3)]
+
+
+def test_only_single_json_objects_are_accepted(spark):
+    from logloom.sources.lines import parse_student_json
+    bad = ['{"name":"a"} {"name":"b"}', '{"name":"a"}}', "{'name':'a'}", '{"name":"a\tb"}', "[]", "3", "", "null", '{"name":"a"}, {"name":"b"}']
+    good = ['{"name":"a"}', ' {"name": "b",\n "age": 3} ', "{}"]
+    rows = spark.createDataFrame([(i, "f", t) for i, t in enumerate(good + bad)], "line_id bigint, file string, line string")
+    parsed = parse_student_json(rows)
+    assert sorted(r["line_id"] for r in parsed.rows.collect()) == [0, 1, 2]
+    assert parsed.quarantine.count() == len(bad)

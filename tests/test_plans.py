@@ -50,10 +50,10 @@ def test_scan_reads_only_needed_columns(spark, small):
     assert "ReadSchema: struct<line:string>" in text
 
 
-def test_lookup_is_broadcast(spark):
+def test_lookup_is_broadcast(spark, small):
     facts = spark.range(100).withColumn("key", F.col("id") % 5)
-    lookup = spark.createDataFrame([(i, f"n{i}") for i in range(5)], "id bigint, name string")
-    assert "BroadcastHashJoin" in plan(relational.lookup_join(facts, lookup, "key", "id", ["name"]))
+    joined = relational.lookup_join(facts, read_table(spark, small, "classes"), "key", "id", ["classname"])
+    assert "BroadcastHashJoin" in plan(joined)
 
 
 def test_hot_key_list_is_broadcast(spark):
@@ -70,19 +70,24 @@ def test_parsers_split_each_line_once(spark, small):
     assert not any("split(" in line for line in filters)
 
 
-def test_lookup_beyond_the_bound_is_not_broadcast(spark):
+def test_lookup_is_broadcast_only_if_small(spark):
     facts = spark.range(100).withColumn("key", F.col("id") % 5)
     lookup = spark.createDataFrame([(i, f"n{i}") for i in range(5)], "id bigint, name string")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        joined = relational.lookup_join(facts, lookup, "key", "id", ["name"], max_broadcast_rows=3)
+        joined = relational.lookup_join(facts, lookup, "key", "id", ["name"])
         assert "BroadcastHashJoin" not in plan(joined)
         assert joined.filter(F.col("name").isNull()).count() == 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_city_join_reads_each_table_once(spark, small):
+    text = access_logs.request_city_join_salted_job(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert text.count("FileScan parquet") == 2
+
+
 def test_json_objects_are_parsed_once(spark, small):
     from logloom.plans import students
     assert plan(students.students(spark, small)).count("from_json(") == 1

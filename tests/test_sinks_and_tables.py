@@ -118,14 +118,6 @@ def test_str_len_and_age_next(spark):
     assert nxt == {1: 4, 2: None, 3: 10}
 
 
-def test_cross_classes_checks_the_class_list_size(spark):
-    st = spark.createDataFrame([(1, "roster_main.json", "a")], "line_id bigint, file string, name string")
-    cl = spark.createDataFrame([(i, f"c{i}") for i in range(5)], "id bigint, classname string")
-    assert students.students_cross_classes(st, cl).count() == 5
-    with pytest.raises(ValueError):
-        students.students_cross_classes(st, cl, max_classes=3)
-
-
 def test_jdbc_round_trip_with_several_ranges(spark, tmp_dir):
     # Made-up names with spaces, tabs and non-ASCII text.
     rows = [(i * 1000003, f" n\t{i} é", i % 90) for i in range(60)]
@@ -150,3 +142,39 @@ def test_format_round_trip_keeps_values(spark, tmp_dir):
     for fmt in ("parquet", "json", "orc"):
         rows = sorted(tuple(r)[1:] for r in back.filter(F.col("format") == fmt).collect())
         assert rows == sorted(map(tuple, df.collect()))
+
+
+def test_delimited_tables_keep_empty_text_and_carriage_returns(spark, tmp_dir):
+    from logloom.session import scratch_database
+    from logloom.sources.catalog import reload_delimited_table
+    lines = [",4", "a\rb,5", '"q",6', "\\N2,7", " s ,8", "x"]
+    with open(f"{tmp_dir}/people.txt", "w", newline="") as f:
+        f.write("\n".join(lines) + "\n")
+    back = reload_delimited_table(spark, scratch_database(spark, "delimited"), "people", f"{tmp_dir}/people.txt",
+                                  [("name", "string"), ("age", "int")])
+    assert {tuple(r) for r in back.collect()} == {("", 4), ("a\rb", 5), ('"q"', 6), ("\\N2", 7), (" s ", 8), ("x", None)}
+
+
+def test_compacted_sink_writes_exactly_the_files_asked_for(spark, tmp_dir):
+    import glob
+    from logloom.plans import words
+    counts = spark.createDataFrame([(f"w{i}", i) for i in range(9)], "word string, count bigint")
+    assert words.sink_text_compacted(spark, counts, f"{tmp_dir}/out", n_files=8).count() == 9
+    assert len(glob.glob(f"{tmp_dir}/out/*/part-*")) == 8
+    with pytest.raises(ValueError, match="fewer lines"):
+        words.sink_text_compacted(spark, counts.limit(2), f"{tmp_dir}/few", n_files=8)
+
+
+def test_appending_to_an_orc_folder_keeps_earlier_rows(spark, tmp_dir):
+    spark.range(3).write.orc(f"{tmp_dir}/orc")
+    spark.range(3, 5).write.mode("append").orc(f"{tmp_dir}/orc")
+    assert sorted(r["id"] for r in spark.read.orc(f"{tmp_dir}/orc").collect()) == [0, 1, 2, 3, 4]
+
+
+def test_missing_output_is_empty_but_broken_output_is_an_error(spark, tmp_dir):
+    from logloom.session import read_if_written
+    assert read_if_written(spark, f"{tmp_dir}/nothing", "id bigint").count() == 0
+    with open(f"{tmp_dir}/broken.parquet", "w") as f:
+        f.write("not parquet")
+    with pytest.raises(Exception):
+        read_if_written(spark, f"{tmp_dir}/broken.parquet", "id bigint").count()

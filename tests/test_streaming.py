@@ -6,11 +6,13 @@ import os
 import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from logloom.functions import text as T
 from logloom.plans.words import word_count
 from logloom.streaming import io, products, words
+from tests.conftest import assert_same_as_sql
 
 UTC = dt.timezone.utc
 BASE = dt.datetime(2026, 3, 1, 0, 0, 0, tzinfo=UTC)
@@ -186,7 +188,7 @@ def test_window_top_n_over_batches_equals_static_ranking(spark, tmp_dir):
     stream = io.parquet_folder_stream(spark, src, static.schema, max_files_per_trigger=1)
     got = products.window_top_n(spark, stream)
     want = products.top_products(products.product_window_counts(
-        products.parse_product_events(static)))
+        products.product_slice_counts(products.parse_product_events(static))))
     assert sorted(got.collect()) == sorted(want.collect())
 
 
@@ -266,7 +268,6 @@ def test_state_partitions_are_chosen_at_start_only(spark, tmp_dir):
     q = words.start_running_counts(stream, f"{tmp_dir}/o", f"{tmp_dir}/c")
     io.run_available(q)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
-    assert io.state_partitions(spark) <= 2 * spark.sparkContext.defaultParallelism
 
 
 def test_table_stream_reads_single_files_and_folders(spark, tmp_dir):
@@ -310,3 +311,34 @@ def test_topic_words_count_late_and_redelivered_records_exactly(spark, tmp_dir):
     stream = io.parquet_folder_stream(spark, src, spark.read.parquet(src).schema, max_files_per_trigger=1)
     got = {r["word"]: r["count"] for r in words.run_topic_counts(spark, stream, ["app"]).collect()}
     assert got == {"new": 1, "old": 1}
+
+
+@pytest.mark.parametrize("job,sql", [
+    (words.stream_record_counts_job, words.OCCURRENCE_COUNTS_SQL),
+    (words.stream_seeded_counts_job, words.SEEDED_OCCURRENCE_COUNTS_SQL),
+    (words.stream_blocklist_job, words.BLOCKED_OCCURRENCE_COUNTS_SQL),
+    (words.stream_sliding_counts_job, words.SLIDING_COUNTS_SQL),
+    (products.stream_window_top_n_job, products.WINDOW_TOP_N_SQL),
+])
+def test_results_do_not_depend_on_how_a_table_is_cut_into_files(spark, small, tmp_dir, job, sql):
+    for name in ("text_lines", "product_events"):
+        # twelve files, each holding rows from the whole period
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(12).write.parquet(f"{tmp_dir}/{name}.parquet")
+    assert_same_as_sql(job(spark, tmp_dir), small, sql)
+
+
+def test_closed_windows_do_not_depend_on_files(spark, small, tmp_dir):
+    spark.read.parquet(f"{small}/product_events.parquet").repartition(12).write.parquet(f"{tmp_dir}/product_events.parquet")
+    one, many = [sorted(map(tuple, products.stream_watermark_counts_job(spark, folder).collect())) for folder in (small, tmp_dir)]
+    assert one == many and one
+
+
+def test_only_two_versions_of_the_word_state_stay(spark, tmp_dir):
+    import os
+    src, ckpt = f"{tmp_dir}/src", f"{tmp_dir}/ckpt"
+    for i in range(4):
+        spark.createDataFrame([(i, BASE + dt.timedelta(seconds=i), "a\tb")], LINE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    lines = io.parquet_folder_stream(spark, src, spark.read.parquet(src).schema, max_files_per_trigger=1)
+    counts = words.run_occurrence_counts(spark, words.line_tokens(lines), checkpoint=ckpt)
+    assert sorted(r["count"] for r in counts.where("word = 'a'").collect()) == [1, 2, 3, 4]
+    assert sorted(os.listdir(f"{ckpt}/word_state")) == ["version=-1", "version=2", "version=3"]
