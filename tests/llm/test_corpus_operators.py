@@ -251,10 +251,11 @@ def test_quality_and_toxicity_on_held_out_documents(spark):
     junk = [lambda: "BUY!! " * rng.randrange(5, 60), lambda: " ".join(f"{w}$$$" for w in prose(rng, 40).split())]
     good = lambda: "\n".join(prose(rng, rng.randrange(8, 30)).capitalize() + "." for _ in range(rng.randrange(1, 6)))
     rude = ["blorgh", "snarkle", "fumpet"]  # made-up insults
+    letters = str.maketrans("0123456789", "abcdefghij")
     docs, labels = [], []
     for i in range(600):
         bad, toxic = rng.random() < 0.3, rng.random() < 0.3
-        words = (rng.choice(junk)() if bad else good()).split(" ")
+        words = (rng.choice(junk)() if bad else good()).translate(letters).split(" ")
         for _ in range(3 if toxic else 0):
             words.insert(rng.randrange(len(words)), rng.choice(rude))
         docs.append((i, " ".join(words)))
