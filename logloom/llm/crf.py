@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 
 CHAIN = 128  # items of one chain; a longer text is cut into several
+PAIRS = 1 << 18  # pairs of neighbours handled at once in training
 _MOST = 30.0
 
 
@@ -83,13 +84,16 @@ def fit(labels: np.ndarray, first: np.ndarray, size: int, score: Callable[[np.nd
     for turn in range(1, steps + 1):
         transition = values[size:].reshape(2, 2)
         odds, before, after, goes_on = _passes(score(values[:size]), first, transition)
-        both = before * after
         i = np.flatnonzero(goes_on)
-        ahead = odds[i + 1] * after[i + 1]
-        pairs = np.exp(transition).reshape(4, 1) * np.stack([np.ones(len(i)), ahead, before[i], before[i] * ahead])
-        expected = (pairs / pairs.sum(0)).sum(1)
+        expected = np.zeros(4)
+        for some in np.array_split(i, len(i) // PAIRS + 1):
+            ahead = odds[some + 1] * after[some + 1]
+            pairs = np.exp(transition).reshape(4, 1) * np.stack([np.ones(len(some)), ahead, before[some], before[some] * ahead])
+            expected += (pairs / pairs.sum(0)).sum(1)
+        after *= before
+        errors = labels - after / (1 + after)
         seen = np.bincount(2 * labels[i] + labels[i + 1], minlength=4)
-        slope = np.concatenate([gather(labels - both / (1 + both)), seen - expected]) / items - ridge * values
+        slope = np.concatenate([gather(errors), seen - expected]) / items - ridge * values
         speed = 0.9 * speed + 0.1 * slope
         scale = 0.99 * scale + 0.01 * slope ** 2
         values = values + rate * (speed / (1 - 0.9 ** turn)) / (np.sqrt(scale / (1 - 0.99 ** turn)) + 1e-8)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm import crf
-from logloom.llm.training_rows import labelled_sample
+from logloom.llm.training_rows import fitted, labelled_sample
 from logloom.llm.wordspans import find_words, text_pieces, word_hashes
 
 SAMPLE_PER_CLASS = 2_500
@@ -88,7 +88,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, usable: Column, sample_pe
     A null text counts as empty, and an empty text is one empty line.  Without
     labels every score is 0.5.  Other columns are ignored.
     """
-    model = fit_lines(labelled_sample(docs, labels, "quality", sample_per_class, usable))
+    model = fitted(labelled_sample(docs, labels, "quality", sample_per_class, usable), fit_lines)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

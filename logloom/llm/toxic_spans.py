@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm import crf
-from logloom.llm.training_rows import labelled_sample
+from logloom.llm.training_rows import fitted, labelled_sample
 from logloom.llm.wordspans import Words, character_offsets, find_words, letters_only, mix, text_pieces, \
     window_hashes, window_starts, word_hashes
 
@@ -41,7 +41,14 @@ def _features(words: Words) -> np.ndarray:
         begun = begun * np.uint64(257) + np.where(ended, 0, byte).astype(np.uint64)
         if i + 1 in BEGINNINGS:
             hashes.append(np.where(ended, np.uint64(i), mix(begun + np.uint64(i))))  # shorter words share one slot
-    return np.stack([(h >> np.uint64(64 - SLOT_BITS)).astype(np.int64) + (k << SLOT_BITS) for k, h in enumerate(hashes)])
+    return np.stack([(h >> np.uint64(64 - SLOT_BITS)).astype(np.int32) + np.int32(k << SLOT_BITS) for k, h in enumerate(hashes)])
+
+
+def _sum_weights(weights: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    total = weights[slots[0]]
+    for own in slots[1:]:  # one kind of feature at a time keeps temporary arrays small
+        total += weights[own]
+    return total
 
 
 def _find(data: np.ndarray, texts: np.ndarray) -> Words:
@@ -73,7 +80,7 @@ class ToxicModel:
 
     def tag(self, words: Words) -> np.ndarray:
         """Probability of each word being toxic."""
-        return crf.marginals(self.chain.weights[_features(words)].sum(0), words.first, self.chain.transition)
+        return crf.marginals(_sum_weights(self.chain.weights, _features(words)), words.first, self.chain.transition)
 
     def score(self, chances: np.ndarray, words: Words) -> np.ndarray:
         """Probability of each text being toxic."""
@@ -82,7 +89,7 @@ class ToxicModel:
 
 def fit_words(sample: pa.Table) -> ToxicModel:
     size = (1 + len(BEGINNINGS)) << SLOT_BITS
-    features, counts, toxic = [np.empty((1 + len(BEGINNINGS), 0), np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    features, counts, toxic = [np.empty((1 + len(BEGINNINGS), 0), np.int32)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     copies = [np.empty(0, np.uint64)]
     for batch in sample.combine_chunks().to_batches():
         for rows, data, texts in text_pieces(batch):
@@ -97,17 +104,20 @@ def fit_words(sample: pa.Table) -> ToxicModel:
     owners = np.repeat(np.arange(len(counts)), counts)
     _, group = np.unique(np.concatenate(copies), return_inverse=True)
     toxic_group = np.bincount(group, toxic) > 0
-    held = np.unique((slots + group[owners] * size).ravel())  # once for each group of copies
-    by_class = [np.bincount(held[toxic_group[held // size] == t] % size, minlength=size) for t in (0, 1)]
+    by_class = np.zeros((2, size), dtype=np.int64)
+    for own in slots:
+        held = np.unique(own + group[owners] * size)  # once for each group of copies
+        for t in (0, 1):
+            by_class[t] += np.bincount(held[toxic_group[held // size] == t] % size, minlength=size)
     rates = [(docs + 0.5) / ((toxic_group == t).sum() + 1) for t, docs in enumerate(by_class)]
     telling = (rates[1] >= MIN_LIFT * rates[0]) & (-by_class[1] * np.log(toxic_group.mean()) >= MIN_SURPRISE)
-    labels = (telling[slots].any(0) & (toxic[owners] == 1)).astype(np.int64)
+    labels = ((_sum_weights(telling.astype(np.int8), slots) > 0) & (toxic[owners] == 1)).astype(np.int8)
 
     first = np.concatenate([[0], np.cumsum(counts)])
-    gather = lambda e: np.bincount(slots.ravel(), np.broadcast_to(e, slots.shape).ravel(), minlength=size)
-    chain = crf.fit(labels, first, size, lambda w: w[slots].sum(0), gather, steps=40, rate=0.3)
+    gather = lambda e: sum(np.bincount(own, e, minlength=size) for own in slots)
+    chain = crf.fit(labels, first, size, lambda w: _sum_weights(w, slots), gather, steps=40, rate=0.3)
 
-    chances = crf.marginals(chain.weights[slots].sum(0), first, chain.transition)
+    chances = crf.marginals(_sum_weights(chain.weights, slots), first, chain.transition)
     both = np.column_stack([toxic_amount(chances, first), np.ones(len(counts))])
     scored = crf.fit(toxic, np.arange(len(toxic) + 1), 2, lambda w: both @ w, lambda e: e @ both, steps=400, ridge=1e-3)
     return ToxicModel(chain, *scored.weights)
@@ -144,7 +154,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, usable: Column, sample_per_clas
     A null or wordless text holds nothing toxic.  Without labels of both values
     every score is the same.  Other columns are ignored.
     """
-    model = fit_words(labelled_sample(docs, labels, "toxic", sample_per_class, usable))
+    model = fitted(labelled_sample(docs, labels, "toxic", sample_per_class, usable), fit_words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +17,7 @@ def fold(id_col: Column | str, folds: int) -> Column:
     return F.coalesce(F.crc32(column.cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, rows_per_class: int, usable: Column) -> pa.Table:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, rows_per_class: int, usable: Column) -> DataFrame:
     """Up to ``rows_per_class`` texts of label 0 and as many of label 1, as
     (text, label), chosen by a hash of doc_id among the ``usable`` ones.
 
@@ -28,4 +32,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, rows_per
         chosen = part if chosen is None else chosen.union(part)
     # at most 2 * rows_per_class short rows are broadcast
     return (docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
-            .dropDuplicates(["doc_id"]).select("text", "label").toArrow())
+            .dropDuplicates(["doc_id"]).select("text", "label"))
+
+
+def fitted(sample: DataFrame, fit: Callable[[pa.Table], Any]) -> Any:
+    """The model that ``fit`` makes of a bounded sample, fitted in one task."""
+    schema = pa.schema([("text", pa.string()), ("label", pa.int32())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = fit(pa.Table.from_batches([b.cast(schema) for b in batches], schema))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
+    row = sample.repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(row["model"]) if row else fit(schema.empty_table())
