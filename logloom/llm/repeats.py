@@ -11,6 +11,7 @@ suffixes with prefixes of two lengths:
    neighbouring windows mostly share their choice.  Prefixes met in one
    document only are leaves; a bit map of the others goes to every task.
 2. Full prefixes.  The windows that are left are grouped by all their words.
+   They are sent by their short prefix, so a branch of the tree is one row.
    The lowest doc_id of a node keeps the passage, every other one loses it.
    Repeats within a batch of documents are settled there, so however common a
    passage is, each batch sends on one window of its kind.
@@ -33,6 +34,8 @@ from logloom.llm.bit_filter import filter_bits, maybe_in
 from logloom.llm.wordspans import find_words, text_pieces, window_hashes, window_starts, word_hashes
 from logloom.session import materialize
 
+SETTLED_AT_ONCE = 1 << 19  # windows compared within a task, to bound its memory
+
 
 def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
     """The lowest of each ``size`` consecutive values."""
@@ -75,43 +78,56 @@ def _short_prefixes(size: int):
     return run
 
 
-def _runs(places: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Begin and end, as indexes, of runs of consecutive places of one owner."""
-    breaks = np.flatnonzero((np.diff(places) != 1) | (np.diff(owners) != 0)) + 1
-    return np.concatenate([[0], breaks]), np.concatenate([breaks, [len(places)]]) - 1
+def _runs(places: np.ndarray, *alike: np.ndarray) -> np.ndarray:
+    """Where runs of consecutive places begin within which every array of
+    ``alike`` has one value; and the number of places at the end."""
+    if not len(places):
+        return np.zeros(1, dtype=np.int64)
+    breaks = np.flatnonzero(np.any([np.diff(places) != 1, *(np.diff(x) != 0 for x in alike)], axis=0)) + 1
+    return np.concatenate([[0], breaks, [len(places)]])
+
+
+def _settled(windows: np.ndarray, prefixes: np.ndarray, owners: np.ndarray, places: np.ndarray,
+             ids: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    """Settle the repeats among some windows.  Rows with ``settled`` words are
+    runs to remove; the others hold the windows that other tasks may know."""
+    order = np.lexsort((ids[owners], windows))
+    heads = np.flatnonzero(np.diff(windows[order], prepend=~windows[order[:1]]))
+    lowest = np.empty(len(order), dtype=np.int64)
+    lowest[order] = np.repeat(ids[owners[order[heads]]], np.diff(heads, append=len(order)))
+    settled = ids[owners] > lowest
+    # rows of one doc_id never cut each other, but each may be cut by another document
+    left, again = np.flatnonzero(~settled), np.flatnonzero(settled)
+    branches = _runs(places[left], owners[left], prefixes[left])
+    runs = _runs(places[again], owners[again])
+    at = np.concatenate([left[branches[:-1]], again[runs[:-1]]])
+    spread = windows[again[runs[:-1]]] + owners[again[runs[:-1]]].astype(np.uint64)
+    lists = np.concatenate([branches, np.full(len(runs) - 1, branches[-1])]).astype(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate([prefixes[left[branches[:-1]]], spread]).view(np.int64)),
+         pa.array(ids[owners[at]]), pa.array(keys[owners[at]]), pa.array(places[at]),
+         pa.array(np.concatenate([np.zeros(len(branches) - 1), np.diff(runs)]).astype(np.int32)),
+         pa.ListArray.from_arrays(lists, pa.array(windows[left].view(np.int64)))],
+        names=["prefix", "doc_id", "text_key", "place", "settled", "windows"])
 
 
 def _full_prefixes(size: int, shared: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, row = [], 0
+            ids, keys = batch.column("doc_id").to_numpy(), batch.column("text_key").to_numpy()
+            found, row, held = [], 0, 0
             for rows, data, texts in text_pieces(batch):
                 words, starts, windows, prefixes = _windows(data, texts, size)
-                kept = maybe_in(shared, prefixes)
+                kept = np.flatnonzero(maybe_in(shared, prefixes))
                 owners = np.searchsorted(words.first, starts[kept], side="right") - 1
-                found.append((windows[kept], owners + row, starts[kept] - words.first[owners]))
-                row += len(rows)
-            windows, owners, places = (np.concatenate(x) for x in zip(*found)) if found else [np.empty(0, np.int64)] * 3
-            if not len(windows):
-                continue
-            ids, keys = batch.column("doc_id").to_numpy(), batch.column("text_key").to_numpy()
-            order = np.lexsort((ids[owners], windows))
-            heads = np.flatnonzero(np.diff(windows[order], prepend=~windows[order[:1]]))
-            lowest = np.empty(len(order), dtype=np.int64)
-            lowest[order] = np.repeat(ids[owners[order[heads]]], np.diff(heads, append=len(order)))
-            settled = ids[owners] > lowest
-            first_of_kind = np.zeros(len(order), dtype=bool)
-            first_of_kind[order[heads]] = True
-            # rows of one doc_id never cut each other, but each may be cut by another document
-            left = np.flatnonzero(~settled & (first_of_kind | (ids[owners] == lowest)))
-            again = np.flatnonzero(settled)
-            begins, ends = _runs(places[again], owners[again]) if len(again) else (again, again)
-            at = np.concatenate([left, again[begins]])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([windows[left], windows[again[begins]] + owners[again[begins]].astype(np.uint64)]).view(np.int64)),
-                 pa.array(ids[owners[at]]), pa.array(keys[owners[at]]), pa.array(places[at].astype(np.int32)),
-                 pa.array(np.concatenate([np.zeros(len(left), np.int32), places[again[ends]] - places[again[begins]] + 1]).astype(np.int32))],
-                names=["window", "doc_id", "text_key", "place", "settled"])
+                found.append((windows[kept], prefixes[kept], (owners + row).astype(np.int32),
+                              (starts[kept] - words.first[owners]).astype(np.int32)))
+                row, held = row + len(rows), held + len(kept)
+                del words, starts, windows, prefixes, kept, owners
+                if held >= SETTLED_AT_ONCE or held and row == len(batch):
+                    together = [np.concatenate(x) for x in zip(*found)]
+                    found, held = [], 0
+                    yield _settled(*together, ids, keys)
     return run
 
 
@@ -169,10 +185,15 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     short = compared.mapInArrow(_short_prefixes(window_words), "doc_id bigint, prefixes array<bigint>")
     shared = filter_bits(in_several(short.select("doc_id", F.explode("prefixes").alias("prefix")), "prefix"), "prefix")
     windows = compared.withColumn("text_key", F.xxhash64("text")).mapInArrow(
-        _full_prefixes(window_words, shared), "window bigint, doc_id bigint, text_key bigint, place int, settled int")
-    of_node = Window.partitionBy("window")
+        _full_prefixes(window_words, shared),
+        "prefix bigint, doc_id bigint, text_key bigint, place int, settled int, windows array<bigint>")
+    # Neighbouring windows travel as one row; they part only where their short prefix has brought them.
+    of_node = Window.partitionBy("prefix", "window")
     repeats = materialize(
-        windows.withColumn("first_id", F.min(F.when(F.col("settled") == 0, F.col("doc_id"))).over(of_node))
+        windows.repartition("prefix")
+        .select("prefix", "doc_id", "text_key", "place", "settled", F.posexplode_outer("windows").alias("step", "window"))
+        .withColumn("place", F.col("place") + F.coalesce("step", F.lit(0)))
+        .withColumn("first_id", F.min("doc_id").over(of_node))
         .where("settled > 0 OR doc_id > first_id").groupBy("doc_id", "text_key")
         .agg(F.collect_list(F.struct("place", F.greatest("settled", F.lit(1)).alias("length"))).alias("repeats")), "repeats")
 
