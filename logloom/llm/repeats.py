@@ -13,8 +13,9 @@ suffixes with prefixes of two lengths:
 2. Full prefixes.  The windows that are left are grouped by all their words.
    They are sent by their short prefix, so a branch of the tree is one row.
    The lowest doc_id of a node keeps the passage, every other one loses it.
-   Repeats within a batch of documents are settled there, so however common a
-   passage is, each batch sends on one window of its kind.
+   Repeats among the windows that a task compares at once are settled there, so
+   however common a passage is, each such lot sends on one window of its kind
+   (or one per row of the lowest doc_id).
 
 Runs of removed windows are the maximal repeats.
 """
