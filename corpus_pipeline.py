@@ -16,6 +16,7 @@ from logloom.session import materialize
 from logloom.sources.tables import read_table
 
 MIN_LANGUAGE_SHARE = 0.5
+COPY_SHINGLE_WORDS, COPY_PERCENT = 5, 85  # near copies have this share of their word shingles in common
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,7 +29,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies,
     and one of the rows that repeat a document.  Rows without a doc_id stay."""
-    groups = materialize(similar_sets.similar_documents(docs), "copy_groups")
+    groups = materialize(similar_sets.similar_documents(docs, shingle_words=COPY_SHINGLE_WORDS, percent=COPY_PERCENT), "copy_groups")
     surplus = materialize(groups.where("doc_id != component_id").select("doc_id").distinct(), "surplus_copies")
     repeated = materialize(groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
     kept = docs.join(surplus, "doc_id", "left_anti")
@@ -52,7 +53,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the training mix takes, with the number of words it
     takes of each, repeats counted."""
-    mix = mixing.mix_sources(docs, SOURCE_WEIGHTS).where("taken > 0").select(F.col("doc_id").alias("mixed_id"), "size", "taken").distinct()
+    mix = (mixing.mix_sources(docs, SOURCE_WEIGHTS).where("taken > 0")
+           .groupBy(F.col("doc_id").alias("mixed_id"), "size").agg(F.max("taken").alias("taken")))
     return docs.join(mix, F.col("doc_id").eqNullSafe(F.col("mixed_id")) & (mixing.word_count("text") == F.col("size"))).drop("mixed_id")
 
 

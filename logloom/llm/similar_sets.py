@@ -32,8 +32,10 @@ from logloom.llm.components import connected_components
 from logloom.llm.wordspans import find_words, mix, text_pieces, window_hashes, word_hashes
 from logloom.session import materialize
 
-CLASS_RATIO = 1.5  # sizes of the largest and smallest sets that share index lists
-SPARE_PARTS = 2
+CLASS_RATIO = 1.25  # sizes of the largest and smallest sets that share index lists
+# Parts beyond the fewest that linked sets must agree on, at least and per shingle of the
+# largest set.  With more spare parts than empty ones, no list of empty parts is needed.
+SPARE_PARTS, SPARE_SHARE = 2, 0.02
 BLOCK_SHINGLES = 2_000_000  # shingles of one block of a family
 BLOCK_SETS = 2_000
 
@@ -79,12 +81,13 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         most_differing = limits[level] * (100 - percent) // percent
         if not most_differing:
             continue  # only equal sets link, and those are one class already
-        parts = most_differing + 1 + SPARE_PARTS
+        spare = max(SPARE_PARTS, int(limits[level] * SPARE_SHARE))
+        parts = most_differing + 1 + spare
         part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         begins = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
         place = part[begins] + np.uint64(level << 40)
         keys.append(mix(np.add.reduceat(mix(shingles ^ _STAMP), begins) ^ mix(place)))
-        if parts - len(begins) > SPARE_PARTS:  # so few shingles that agreeing parts may all be empty
+        if parts - len(begins) > spare:  # so few shingles that agreeing parts may all be empty
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[begins])
             keys.append(mix(mix(empty + np.uint64(level << 40)) ^ _STAMP))
     return np.unique(np.concatenate(keys)) if keys else np.empty(0, np.uint64)
@@ -198,6 +201,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     repeat a doc_id stay separate rows.  A null doc_id is never a component_id
     unless the whole group has none.  An empty table gives an empty table;
     other columns are ignored.
+
+    The result is exact for every ``percent``, but below about 85 passages that
+    many documents share fill index lists, and the search slows down.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"),
                         F.xxhash64(text_col).alias("text_key"))

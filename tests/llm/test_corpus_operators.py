@@ -60,32 +60,34 @@ def test_word_spans_equal_a_pattern():
     assert len(set(long.tolist())) == 3 and long[0] == long[3]
 
 
-def test_near_copy_groups_equal_brute_force(spark, corpus):
+@pytest.mark.parametrize("words, percent", [(3, 90), (5, 85)])
+def test_near_copy_groups_equal_brute_force(spark, corpus, words, percent):
     def shingles(text):
         w = WORD.findall("".join(c.lower() if c.isascii() else c for c in text or ""))
-        return {tuple(w[i:i + 3]) for i in range(len(w) - 2)} or ({tuple(w)} if w else set())
+        return {tuple(w[i:i + words]) for i in range(len(w) - words + 1)} or ({tuple(w)} if w else set())
 
     sets = [shingles(t) for _, t in corpus]
     group = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and sets[j] and 100 * len(a & sets[j]) >= 90 * len(a | sets[j]):
+            if a and sets[j] and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
                 group = [group[i] if g == group[j] else g for g in group]
     first = {g: min((corpus[i][0] for i in range(len(sets)) if group[i] == g and corpus[i][0] is not None), default=None) for g in group}
     want = sorted(((d, len(s), first[g]) for (d, _), s, g in zip(corpus, sets, group)), key=repr)
-    got = similar_sets.similar_documents(documents(spark, corpus)).collect()
+    got = similar_sets.similar_documents(documents(spark, corpus), shingle_words=words, percent=percent).collect()
     assert sorted(map(tuple, got), key=repr) == want
     assert similar_sets.similar_documents(documents(spark, [])).count() == 0
 
 
-def test_linked_sets_share_an_index_list():
+@pytest.mark.parametrize("percent", [80, 85, 90])
+def test_linked_sets_share_an_index_list(percent):
     rng = np.random.default_rng(1)
     for size in (9, 10, 19, 27, 60, 333, 1000):
         for _ in range(30):
             shared = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
-            fewest = -(-len(shared) * 9 // 10)
+            fewest = -(-len(shared) * percent // 100)
             part = np.sort(rng.permutation(shared)[:fewest])
-            assert np.intersect1d(similar_sets.part_signatures(shared, 90), similar_sets.part_signatures(part, 90)).size
+            assert np.intersect1d(similar_sets.part_signatures(shared, percent), similar_sets.part_signatures(part, percent)).size
 
 
 def test_a_derived_overlap_finds_every_group():
