@@ -4,8 +4,8 @@ Vectors close in space are mostly close along a space-filling curve, but any
 one curve tears some neighbours apart.  Each curve here runs through another
 random projection, shifted at random.  Vectors are sorted along every curve
 and cut into blocks of equal length; a query is compared with its own block and
-the two beside it on every curve, and the best of all curves are ranked by
-their true distance.
+the two beside it on every curve, and the best of all curves are ranked by their
+true distance.
 """
 
 from __future__ import annotations
@@ -54,6 +54,7 @@ def _matrix(column: pa.Array, kind=np.float64) -> np.ndarray:
 
 
 def _curve_keys(sample: np.ndarray, curves: int, seed: int):
+    """A function that gives the positions of vectors along each curve."""
     rng = np.random.default_rng(seed)
     width = sample.shape[1]
     used = min(DIMENSIONS, width)
@@ -65,32 +66,52 @@ def _curve_keys(sample: np.ndarray, curves: int, seed: int):
         ways.append((axes, low - rng.random(used) * extent, 2 * extent))
     top = (1 << BITS) - 1
 
+    def keys(vectors: np.ndarray, first: int = curves) -> list[np.ndarray]:
+        return [hilbert_keys(np.clip((vectors @ axes - low) / extent * top, 0, top), BITS) for axes, low, extent in ways[:first]]
+    return keys
+
+
+def _keyed_rows(keys, curves: int):
     def run(batches):
         for batch in batches:
-            vectors = _matrix(batch.column("vector"))
-            for curve, (axes, low, extent) in enumerate(ways):
-                cells = np.clip((vectors @ axes - low) / extent * top, 0, top)
+            for curve, key in enumerate(keys(_matrix(batch.column("vector")), curves)):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(vectors), curve, np.int32)), pa.array(hilbert_keys(cells, BITS)),
-                     batch.column("vec_id"), batch.column("copies"), batch.column("vector")],
-                    names=["curve", "key", "vec_id", "copies", "vector"])
+                    [pa.array(np.full(len(key), curve, np.int32)), pa.array(key), *batch.columns],
+                    names=["curve", "key", *batch.schema.names])
     return run
 
 
+def _nearest(ids: np.ndarray, points: np.ndarray, asked: np.ndarray, k: int):
+    """For each asked vector the places of its ``k`` nearest points, nearest
+    first and ties by smaller id, and their distances."""
+    k = min(k, len(points))
+    if not k:
+        return
+    middle = points.mean(0)
+    near_points, norms = points - middle, ((points - middle) ** 2).sum(1)
+    fold = max(1, len(points) // (8 * k))
+    whole = len(points) // fold * fold
+    for begin in range(0, len(asked), step := max(1, (1 << 22) // len(points))):
+        some = asked[begin:begin + step] - middle
+        rough = norms - 2 * (some @ near_points.T)  # squared distance, less what is the same for all points
+        # The k-th smallest of minima of groups of points is no less than the k-th smallest of all.
+        limit = np.partition(rough[:, :whole].reshape(len(some), fold, -1).min(1), k - 1, axis=1)[:, k - 1]
+        limit += 8 * points.shape[1] * np.finfo(float).eps * (norms.max() + (some ** 2).sum(1))
+        for vector, row, most in zip(asked[begin:begin + step], rough, limit):
+            near = np.flatnonzero(~(row > most))
+            distance = np.sqrt(((points[near] - vector) ** 2).sum(1))
+            best = np.lexsort((ids[near], distance))[:k]
+            yield near[best], distance[best]
+
+
 def _nearest_in_block(k: int):
     def run(block: pa.Table) -> pa.Table:
         asks = block.column("is_query").to_numpy()
         ids, vectors = block.column("vec_id").to_numpy(), _matrix(block.column("vector"))
-        held, points = ids[~asks], vectors[~asks]
+        held = ids[~asks]
         out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for query, vector in zip(ids[asks], vectors[asks]):
-            distance = np.sqrt(((points - vector) ** 2).sum(1))
-            distance[held == query] = np.inf
-            near = np.flatnonzero(distance <= np.partition(distance, min(k, len(distance)) - 1)[min(k, len(distance)) - 1]) \
-                if len(distance) else np.empty(0, np.int64)
-            near = near[np.lexsort((held[near], distance[near]))][:k]
-            near = near[np.isfinite(distance[near])]
-            out.append((np.full(len(near), query), held[near], distance[near]))
+        for query, (near, distance) in zip(ids[asks], _nearest(held, vectors[~asks], vectors[asks], k)):
+            out.append((np.full(len(near), query), held[near], distance))
         query_id, vec_id, score = (np.concatenate(x) for x in zip(*out))
         return pa.table({"query_id": query_id, "vec_id": vec_id, "score": score})
     return run
@@ -115,26 +136,40 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 10, id_col: st
              .where("vec_id IS NOT NULL AND exists(vector, x -> x != 0) "
                     "AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"))
     usual = valid.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    nothing = spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     if usual is None:
-        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+        return nothing
     valid = materialize(valid.where(F.size("vector") == usual["n"]).groupBy("vec_id").agg(F.min("vector").alias("vector")),
                         "vectors")
 
-    # Of equal vectors only the k + 1 with the smallest ids can be among the k nearest of any query.
+    # Of equal vectors only the k + 1 with the smallest ids can be among the k nearest of any query,
+    # and the first of them is searched for on behalf of all.
     of_equal = Window.partitionBy("vector").orderBy("vec_id")
-    kept = valid.withColumn("copies", F.row_number().over(of_equal)).where(F.col("copies") <= k + 1)
+    asked = valid.where(queries)
+    points = materialize(
+        valid.withColumn("copies", F.row_number().over(of_equal)).where(F.col("copies") <= k + 1)
+        .join(asked.select("vector").distinct().withColumn("asked", F.lit(True)), "vector", "left")
+        .select("vec_id", (F.col("asked").isNotNull() & (F.col("copies") == 1)).alias("is_query"), "vector"), "distinct_vectors")
+    if points.where("is_query").isEmpty():
+        return nothing
     sample = valid.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SCALE_SAMPLE).select("vector").toArrow()
-    to_keys = _curve_keys(_matrix(sample.column("vector")), curves, seed)
-    keyed = "curve int, key bigint, vec_id bigint, copies int, vector array<double>"
-    asked = valid.where(queries).withColumn("copies", F.lit(0))
-    # Queries are placed by sorting them in with the rest, before their own row.
-    rows = kept.unionByName(asked).mapInArrow(to_keys, keyed)
-    placed = (positions_within_groups(rows, ["curve"], [F.col("key"), F.col("vec_id"), F.col("copies")])
-              .withColumn("block", F.floor((F.col("pos") - 1) / block)).withColumn("is_query", F.col("copies") == 0))
-    beside = placed.where("is_query").withColumn("block", F.explode(F.array(*[F.col("block") + i for i in (-1, 0, 1)])))
-    found = (placed.where("NOT is_query").unionByName(beside).select("curve", "block", "vec_id", "is_query", "vector")
-             .groupBy("curve", "block").applyInArrow(_nearest_in_block(k), "query_id bigint, vec_id bigint, score double"))
+    keys = _curve_keys(_matrix(sample.column("vector")), curves, seed)
+    used, length, beside = curves, block, 1
+
+    rows = points.mapInArrow(_keyed_rows(keys, used), "curve int, key bigint, vec_id bigint, is_query boolean, vector array<double>")
+    placed = (positions_within_groups(rows, ["curve"], [F.col("key"), F.col("vec_id")])
+              .select("curve", F.floor((F.col("pos") - 1) / length).alias("block"), "vec_id", "is_query", "vector"))
+    last = (points.count() - 1) // length
+    around = F.sequence(F.greatest(F.col("block") - beside, F.lit(0)), F.least(F.col("block") + beside, F.lit(last)))
+    asking = placed.where("is_query").withColumn("block", F.explode(around))
+    found = (placed.withColumn("is_query", F.lit(False)).unionByName(asking)
+             .groupBy("curve", "block").applyInArrow(_nearest_in_block(k + 1), "query_id bigint, vec_id bigint, score double"))
     ranked = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-            .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    near = (found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+            .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k + 1)
+            .groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct("score", "vec_id"))).alias("near")))
+    of_vector = materialize(near.join(points.select(F.col("vec_id").alias("query_id"), "vector"), "query_id").select("vector", "near"),
+                            "nearest_of_vectors")
+    return (asked.withColumnRenamed("vec_id", "query_id").join(of_vector, "vector")
+            .select("query_id", F.posexplode(F.slice(F.filter("near", lambda x: x["vec_id"] != F.col("query_id")), 1, k)))
+            .select("query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", "col.score"))

@@ -232,6 +232,19 @@ def test_nearest_vectors_have_high_recall(spark):
     assert few.count() == 2 and nearest_vectors.nearest_vectors(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_every_one_of_many_equal_vectors_has_its_neighbours(spark):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(1000, 8))
+    points[200:800] = points[200]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id bigint, embedding array<double>")
+    found = {}
+    for r in nearest_vectors.nearest_vectors(vectors, F.lit(True), k=3, block=16).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
+    assert len(found) == 1000 and all(len(near) == 3 for near in found.values())
+    for i in range(200, 800):
+        assert found[i] == [(j, 0.0) for j in range(200, 204) if j != i][:3]
+
+
 def test_language_shares_of_mixed_texts(spark):
     rng = random.Random(5)
     sounds = {"aa": ["ba", "da", "ka", "la"], "bb": ["ze", "ve", "ste", "che"], "cc": ["ño", "ro", "co", "lló"]}
