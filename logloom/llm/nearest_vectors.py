@@ -4,8 +4,14 @@ Vectors close in space are mostly close along a space-filling curve, but any
 one curve tears some neighbours apart.  Each curve here runs through another
 random projection, shifted at random.  Vectors are sorted along every curve
 and cut into blocks of equal length; a query is compared with its own block and
-the two beside it on every curve, and the best of all curves are ranked by their
+those beside it on every curve, and the best of all curves are ranked by their
 true distance.
+
+How far the search must look depends on the vectors and grows with the table.
+So some queries are first compared with the whole table, and the distance of
+their true neighbours along the curves decides how many curves and blocks all
+queries use.  Where such windows would hold more rows than the table, every
+query is compared with every vector instead.
 """
 
 from __future__ import annotations
@@ -20,7 +26,12 @@ from logloom.operators.ranking import positions_within_groups
 from logloom.session import materialize
 
 CURVES = 16
-BLOCK = 2_048
+BLOCK = 2_048  # shortest block
+BLOCK_NUMBERS = 1 << 22  # most vector components in a block, unless the shortest has more
+SIDE_BLOCKS = 4  # blocks on each side of a query's own, where the block length is free
+ALL_BLOCKS = 64  # blocks at least when every vector is compared
+TRIED_QUERIES = 200  # queries that the windows are fitted to
+WANTED_RECALL = 0.95  # among those, so that others stay above 0.9
 SCALE_SAMPLE = 5_000  # vectors that the extent of the projections is read from
 DIMENSIONS, BITS = 8, 7
 
@@ -117,6 +128,69 @@ def _nearest_in_block(k: int):
     return run
 
 
+def _nearest_of_tried(tried: np.ndarray, k: int):
+    """The nearest vectors of each tried query among the rows of a batch."""
+    def run(batches):
+        for batch in batches:
+            ids, points = batch.column("vec_id").to_numpy(), _matrix(batch.column("vector"))
+            found = list(_nearest(ids, points, tried, k))
+            if found:
+                places = np.concatenate([near for near, _ in found])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(np.arange(len(found)), [len(near) for near, _ in found])), pa.array(ids[places]),
+                     pa.array(np.concatenate([distance for _, distance in found])), batch.column("vector").take(pa.array(places))],
+                    names=["query", "vec_id", "score", "vector"])
+    return run
+
+
+def _rows_up_to(keys, wanted: list[np.ndarray]):
+    """How many rows lie before each wanted key of each curve, and how many up to it."""
+    def run(batches):
+        before, up_to = np.zeros((2, len(wanted), len(wanted[0])), np.int64)
+        for batch in batches:
+            for curve, key in enumerate(keys(_matrix(batch.column("vector")))):
+                key.sort()
+                before[curve] += np.searchsorted(key, wanted[curve], side="left")
+                up_to[curve] += np.searchsorted(key, wanted[curve], side="right")
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(before.size)), pa.array(before.ravel()), pa.array(up_to.ravel())],
+                                         names=["place", "before", "up_to"])
+    return run
+
+
+def _fit_windows(points: DataFrame, keys, curves: int, block: int, k: int) -> tuple[int, int, int]:
+    """The number of curves, the block length and the number of blocks on each
+    side with which the queries find ``WANTED_RECALL`` of their neighbours at
+    the least number of comparisons."""
+    tried = points.where("is_query").orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIED_QUERIES).select("vec_id", "vector").toArrow()
+    own_ids, own = tried.column("vec_id").to_numpy(), _matrix(tried.column("vector"))
+    nearest = Window.partitionBy("query").orderBy("score", "vec_id")
+    true = (points.select("vec_id", "vector")
+            .mapInArrow(_nearest_of_tried(own, k + 1), "query bigint, vec_id bigint, score double, vector array<double>")
+            .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k + 1).toArrow())
+    query = true.column("query").to_numpy()
+    others = np.flatnonzero(true.column("vec_id").to_numpy() != own_ids[query])
+    total = points.count()
+    longest = max(block, BLOCK_NUMBERS // own.shape[1])
+    everything = min(longest, -(-total // ALL_BLOCKS))
+    best, least = (1, everything, -(-total // everything)), total
+    if not len(others):
+        return best
+
+    wanted = keys(np.concatenate([own, _matrix(true.column("vector"))[others]]))
+    counts = (points.select("vector").mapInArrow(_rows_up_to(keys, wanted), "place bigint, before bigint, up_to bigint")
+              .groupBy("place").agg(F.sum("before").alias("before"), F.sum("up_to").alias("up_to")).orderBy("place").toArrow())
+    before, up_to = (counts.column(c).to_numpy().reshape(curves, -1) for c in ("before", "up_to"))
+    a, b = query[others], np.arange(len(own), len(own) + len(others))
+    apart = np.maximum(up_to[:, a], up_to[:, b]) - np.minimum(before[:, a], before[:, b])
+    for used in range(1, curves + 1):
+        reach = int(np.quantile(apart[:used].min(0), WANTED_RECALL, method="higher"))
+        length = min(longest, max(block, -(-reach // SIDE_BLOCKS)))
+        beside = -(-reach // length)
+        if used * (2 * beside + 1) * length < least:
+            best, least = (used, length, beside), used * (2 * beside + 1) * length
+    return best
+
+
 def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding",
                     curves: int = CURVES, block: int = BLOCK, seed: int = 5) -> DataFrame:
     """The ``k`` nearest other vectors of each row that satisfies ``queries``, a
@@ -124,8 +198,10 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 10, id_col: st
 
     Every row is indexed.  Returns (query_id, rank, vec_id, score), nearest
     first and ties by smaller vec_id, with fewer than ``k`` rows for a query
-    only if there are fewer vectors.  The search is approximate: more ``curves``
-    and longer ``block`` find more of the true neighbours.
+    only if there are fewer vectors.  The search is approximate: it looks as far
+    along up to ``curves`` curves, in blocks of at least ``block`` vectors, as
+    finds nine of ten true neighbours or more.  Vectors without structure need
+    comparisons with most of the table.
 
     Vectors that are null, zero or hold a null or non-finite component take no
     part, nor do those of another length than most and rows without an id.  A
@@ -154,7 +230,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 10, id_col: st
         return nothing
     sample = valid.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SCALE_SAMPLE).select("vector").toArrow()
     keys = _curve_keys(_matrix(sample.column("vector")), curves, seed)
-    used, length, beside = curves, block, 1
+    used, length, beside = _fit_windows(points, keys, curves, block, k)
 
     rows = points.mapInArrow(_keyed_rows(keys, used), "curve int, key bigint, vec_id bigint, is_query boolean, vector array<double>")
     placed = (positions_within_groups(rows, ["curve"], [F.col("key"), F.col("vec_id")])

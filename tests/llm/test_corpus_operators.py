@@ -232,6 +232,21 @@ def test_nearest_vectors_have_high_recall(spark):
     assert few.count() == 2 and nearest_vectors.nearest_vectors(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_recall_holds_where_short_blocks_cover_little_of_the_table(spark):
+    rng = np.random.default_rng(3)
+    loose = rng.normal(size=(6000, 24))
+    grouped = rng.normal(size=(300, 24))[rng.integers(0, 300, 6000)] + 0.1 * rng.normal(size=(6000, 24))
+    for points in (loose, grouped):
+        vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id bigint, embedding array<double>")
+        rows = nearest_vectors.nearest_vectors(vectors, F.col("vec_id") % 20 == 0, block=8).collect()
+        found, hits = {(r["query_id"], r["vec_id"]) for r in rows}, 0
+        for query in range(0, 6000, 20):
+            distance = ((points - points[query]) ** 2).sum(1)
+            distance[query] = np.inf
+            hits += sum((query, int(i)) in found for i in np.argpartition(distance, 10)[:10])
+        assert len(rows) == 3000 and hits >= 0.9 * 3000
+
+
 def test_every_one_of_many_equal_vectors_has_its_neighbours(spark):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(1000, 8))
