@@ -45,7 +45,7 @@ ENTITY = re.compile(
     r"|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))")
 PERSON = re.compile(rf"\b(?P<title>{_TITLES})(?P<dot>\.? )(?P<name>[^\W\d_]+)")
-CUE = re.compile(r"[0-9@]")
+CUE = re.compile(r"[\d@=]|A[KS]IA")  # every entity has or follows one of these
 
 
 def permute(values: list[int], sizes: list[int], key: bytes) -> list[int]:
@@ -64,7 +64,7 @@ def permute(values: list[int], sizes: list[int], key: bytes) -> list[int]:
 
 def _rewrite(text: str, alphabet_of: Callable[[int, str], str], key: bytes) -> str:
     """Permute the characters that have an alphabet; keep case and the rest."""
-    lower = [c.lower() for c in text]
+    lower = [str(int(c)) if c.isdecimal() else c.lower() for c in text]
     places = [(i, a) for i, c in enumerate(lower) if c in (a := alphabet_of(i, c)) and a]
     values = permute([a.index(lower[i]) for i, a in places], [len(a) for _, a in places], key)
     for (i, a), v in zip(places, values):
@@ -122,7 +122,7 @@ def _phone(text: str, key: bytes) -> str:
     national = [i for i, c in enumerate(text) if c.isdigit()]
     national = national[-10:] if len(national) > 10 else national[2:] if text.startswith("+") else national
     starts = {national[0], national[3]} if len(national) == 10 else set()
-    digits = [(text[i], ("23456789" if text[i] > "1" else "01") if i in starts else "0123456789") for i in national]
+    digits = [(str(int(text[i])), ("23456789" if int(text[i]) > 1 else "01") if i in starts else "0123456789") for i in national]
     values = permute([a.index(c) for c, a in digits], [len(a) for _, a in digits], key)
     out = list(text)
     for i, (_, a), v in zip(national, digits, values):

@@ -183,6 +183,14 @@ def test_surrogates_keep_format_distinctness_and_coreference(spark):
         sorted(map(repr, docs.where("doc_id != 7 OR doc_id IS NULL").select("doc_id", "text").collect()))
 
 
+def test_secrets_are_replaced_in_texts_without_digits():
+    # Made-up password and access key, and a made-up phone number in Arabic digits.
+    for text, kind, private in (("login with password=correcthorsebattery", "secret", "correcthorsebattery"),
+                                ("key ASIAABCDEFGHIJKLMNOP", "access_key", "ASIAABCDEFGHIJKLMNOP"), ("call ٢٠٢-٥٥٥-٠١٢٣", "phone", "٢٠٢-٥٥٥-٠١٢٣")):
+        out, spans = surrogates.replace_entities(text, b"k")
+        assert [s[0] for s in spans] == [kind] and private not in out
+
+
 def test_sections_add_up_to_the_whole_encoding(spark, corpus):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = documents(spark, corpus + [(700, "a\n\n\n b\nÉé\n"), (701, "x" * 5000)])
