@@ -44,7 +44,12 @@ ENTITY = re.compile(
     r"|(?P<phone>(?<![\w+.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\w)"
     r"|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))")
-PERSON = re.compile(rf"\b(?P<title>{_TITLES})(?P<dot>\.? )(?P<name>[^\W\d_]+)")
+# Names after a title: capitalised words and initials, with particles such as "van" before them.
+_UPPER = "".join(c for c in map(chr, range(0x10000)) if c.isupper() and c.isalpha())
+_NOT_NAMES = "The|He|She|It|They|We|You|In|On|At|And|But|Der|Die|Das|Er|Sie|Es|Und|Le|Il|Elle|Et|El|Ella|Y"
+_NAME = rf"(?:(?:van|von|der|den|de|del|della|di|da|du|la|le|zu) )*(?!(?:{_TITLES}|{_NOT_NAMES})\b)[{_UPPER}][^\W\d_]*"
+PERSON = re.compile(rf"\b(?:{_TITLES})\.? (?P<names>{_NAME}(?:(?:(?<=\b[{_UPPER}])\. ?| |['’-]){_NAME})*)")
+NAME_WORD = re.compile(rf"[{_UPPER}][^\W\d_]+")
 CUE = re.compile(r"[\d@=]|A[KS]IA")  # every entity has or follows one of these
 
 
@@ -158,9 +163,13 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, int, i
         for m in ENTITY.finditer(text):
             kind = next(k for k in REWRITE if m[k] is not None)
             found.append((kind, m.start(), m.end(), REWRITE[kind](m[0], key + kind.encode())))
-    for m in PERSON.finditer(text):
-        if m["name"][0].isupper():
-            found.append(("person", m.start("name"), m.end("name"), person_name(m["name"], key)))
+    names = {name for m in PERSON.finditer(text) for name in NAME_WORD.findall(m["names"])}
+    if names:  # also where they stand without the title
+        new_names = {n: person_name(n, key) for n in names}
+        new_names |= {n.upper(): new.upper() for n, new in new_names.items() if n.upper() not in names}
+        for m in NAME_WORD.finditer(text):
+            if m[0] in new_names and not (m.start() and (text[m.start() - 1].isalnum() or text[m.start() - 1] == "_")):
+                found.append(("person", m.start(), m.end(), new_names[m[0]]))
     if not found:
         return text, []
     parts, spans, at, size = [], [], 0, 0
@@ -182,7 +191,8 @@ def with_surrogates(docs: DataFrame, key: str, text_col: str = "text", spans_col
 
     Detected are e-mail addresses, phone, payment card and social security
     numbers, IP addresses, access keys, passwords and tokens that are named as
-    such, and names after a title.  ``key`` (any text) decides the surrogates:
+    such, and names after a title, with all further mentions of their words in
+    the same text.  ``key`` (any text) decides the surrogates:
     tables treated with the same key stay joinable, and without it they cannot
     be turned back.  All columns and rows are kept; ``spans_col``, if named, is
     added with each surrogate's kind and character offsets, and replaces a

@@ -183,6 +183,15 @@ def test_surrogates_keep_format_distinctness_and_coreference(spark):
         sorted(map(repr, docs.where("doc_id != 7 OR doc_id IS NULL").select("doc_id", "text").collect()))
 
 
+def test_whole_names_and_their_later_mentions_are_replaced():
+    # Made-up people.
+    text = "Mr John Smith met Frau Anna von Bergen-Keller. Smith said that John knew SMITH's aunt Keller. The Smithsonian stayed."
+    out, spans = surrogates.replace_entities(text, b"k")
+    assert not re.search(r"\b(John|Smith|SMITH|Anna|Bergen|Keller)\b", out) and out.endswith("The Smithsonian stayed.")
+    new = [out[b:e] for _, b, e in spans]
+    assert len(new) == 9 and new[1] == new[5] == new[7].capitalize() and new[0] == new[6] and new[4] == new[8]
+
+
 def test_secrets_are_replaced_in_texts_without_digits():
     # Made-up password and access key, and a made-up phone number in Arabic digits.
     for text, kind, private in (("login with password=correcthorsebattery", "secret", "correcthorsebattery"),
