@@ -51,11 +51,9 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the training mix takes, with the number of words it
-    takes of each, repeats counted."""
-    mix = (mixing.mix_sources(docs, SOURCE_WEIGHTS).where("taken > 0")
-           .groupBy(F.col("doc_id").alias("mixed_id"), "size").agg(F.max("taken").alias("taken")))
-    return docs.join(mix, F.col("doc_id").eqNullSafe(F.col("mixed_id")) & (mixing.word_count("text") == F.col("size"))).drop("mixed_id")
+    """The training mix: every document as often as it is taken, the last copy
+    cut where only a part is."""
+    return mixing.mixed_documents(docs, SOURCE_WEIGHTS)
 
 
 STAGES = [

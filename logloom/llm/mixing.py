@@ -17,6 +17,7 @@ from logloom.operators.ranking import total_order_positions
 from logloom.session import materialize
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 SLICES = 4096  # pieces of the seeded order; only the piece at the cut is ordered row by row
 
 
@@ -43,25 +44,17 @@ def water_fill(sources: DataFrame, total: float, max_epochs: float) -> DataFrame
         level = max(level, (total - (free["used"] or 0.0)) / free["weight"])
 
 
-def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, max_epochs: float = 2.0,
-                seed: int = 17, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """Decide how many words of each document a mix takes.
-
-    ``weights`` repeat over the sources in code point order, a null source
-    last.  The mix holds ``share`` times the words of all documents.  Returns
-    one row per input row: (doc_id, source, size, source_size, target, taken),
-    where ``taken`` counts repeated words.  A document is taken
-    ``floor(target / source_size)`` times or once more; at the cut between the
-    two, one document is repeated in part, so a source's words meet its target
-    to within one word per repeated row.  The same seed gives the same mix.
-
-    Null and empty texts have size 0 and add nothing; a source without words
-    has target 0.  Other columns are ignored.
-    """
-    sized = materialize(docs.select(
-        F.col(id_col).cast("bigint").alias("doc_id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"),
-    ).withColumn("draw", F.xxhash64("doc_id", "size", F.lit(seed))), "mix_sizes")
-
+def _decided(docs: DataFrame, weights: list[float], share: float, max_epochs: float, seed: int,
+             id_col: str, text_col: str, source_col: str, keep: list[Column], ties: list[str]) -> DataFrame:
+    """Add to the ``keep`` columns of each row: doc_id, source, size, source_size,
+    target, ``repeats`` of the whole text and the words ``more`` of one last copy.
+    Rows of equal doc_id and size are ordered by ``ties``, names in ``keep``."""
+    sized = docs.select(
+        F.col(id_col).cast("bigint").alias("doc_id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"), *keep,
+    ).withColumn("draw", F.xxhash64("doc_id", "size", F.lit(seed)))
+    rows, sized = sized, materialize(sized.select("doc_id", "source", "size", "draw"), "mix_sizes")
+    if not keep:
+        rows = sized
     sums = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "mix_sources")
     ordered = total_order_positions(sums, [F.col("source").asc_nulls_last()], "position")
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]),
@@ -81,18 +74,59 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, max_e
               .join(targets.select(F.col("source").alias("own"), "extra"), F.col("source").eqNullSafe(F.col("own")))
               .where("before < extra AND before + words >= extra")
               .select(F.col("source").alias("cut_source"), F.col("piece").alias("cut"), F.col("extra") - F.col("before")))
-    cuts = pieces.toDF("cut_source", "cut", "left")
-    placed = (sized.withColumn("piece", piece)
-              .join(targets.withColumnRenamed("source", "own"), F.col("source").eqNullSafe(F.col("own")))
-              .join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left"))
-    placed = materialize(placed.select("doc_id", "source", "size", "draw", "piece", "source_size", "target", "repeats",
-                                       "extra", "cut", "left"), "mix_pieces")
+    # Small enough to be sent to the rows, whatever they hold.
+    cuts = materialize(pieces.toDF("cut_source", "cut", "left"), "mix_cuts")
+    placed = (rows.withColumn("piece", piece)
+              .join(F.broadcast(targets.withColumnRenamed("source", "own")), F.col("source").eqNullSafe(F.col("own")))
+              .join(F.broadcast(cuts), F.col("source").eqNullSafe(F.col("cut_source")), "left"))
     at_cut = F.col("piece") == F.col("cut")
-    running = Window.partitionBy("source").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    running = Window.partitionBy("source").orderBy("draw", "doc_id", "size", *ties).rowsBetween(Window.unboundedPreceding, -1)
     partly = placed.where(at_cut).withColumn("gap", F.col("left") - F.coalesce(F.sum("size").over(running), F.lit(0))) \
         .withColumn("more", F.greatest(F.lit(0), F.least("size", "gap"))).drop("gap")
     whole = placed.where(~F.coalesce(at_cut, F.lit(False))).withColumn(
         "more", F.when(F.col("piece") < F.coalesce("cut", F.lit(SLICES)), F.least("size", "extra")).otherwise(F.lit(0)))
-    return whole.unionByName(partly).select(
+    return whole.unionByName(partly)
+
+
+def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, max_epochs: float = 2.0,
+                seed: int = 17, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """Decide how many words of each document a mix takes.
+
+    ``weights`` repeat over the sources in code point order, a null source
+    last.  The mix holds ``share`` times the words of all documents.  Returns
+    one row per input row: (doc_id, source, size, source_size, target, taken),
+    where ``taken`` counts repeated words.  A document is taken
+    ``floor(target / source_size)`` times or once more; at the cut between the
+    two, one document is repeated in part, so a source's words meet its target
+    to within one word per repeated row.  The same seed gives the same mix.
+
+    Null and empty texts have size 0 and add nothing; a source without words
+    has target 0.  Other columns are ignored.
+    """
+    return _decided(docs, weights, share, max_epochs, seed, id_col, text_col, source_col, [], []).select(
         "doc_id", "source", "size", "source_size", "target",
         (F.col("repeats") * F.col("size") + F.col("more")).cast("bigint").alias("taken"))
+
+
+def mixed_documents(docs: DataFrame, weights: list[float], share: float = 1.5, max_epochs: float = 2.0,
+                    seed: int = 17, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The mix that ``mix_sources`` decides on, as documents.
+
+    Each document has one row per time it is taken, numbered from 1 in
+    ``copy``; the last copy of a document taken in part ends after the words
+    taken.  All columns are kept.  ``size`` and ``taken``, added with ``copy``
+    in place of columns of those names, count the words of the whole document
+    and those taken of it in all copies.  Documents of which nothing is taken
+    are left out.
+    """
+    names = [c for c in docs.columns if c not in ("size", "taken", "copy")]
+    held = [F.col(f"`{c}`").alias(f"held_{i}") for i, c in enumerate(names)]
+    text_name = f"held_{names.index(text_col)}"
+    text = F.col(text_name)
+    decided = _decided(docs, weights, share, max_epochs, seed, id_col, text_col, source_col, held, [text_name])
+    copies = (decided.withColumn("taken", (F.col("repeats") * F.col("size") + F.col("more")).cast("bigint")).where("taken > 0")
+              .withColumn("copy", F.explode(F.sequence(F.lit(1), (F.col("repeats") + F.when(F.col("more") > 0, 1).otherwise(0)).cast("int")))))
+    cut = (F.col("copy") > F.col("repeats")) & (F.col("more") < F.col("size"))
+    begin = F.array_join(F.slice(F.split(text, WORD_END), F.lit(1), F.col("more").cast("int")), "")
+    return copies.select(*[(F.when(cut, begin).otherwise(text) if c == text_col else F.col(f"held_{i}")).alias(c)
+                           for i, c in enumerate(names)], "size", "taken", "copy")

@@ -140,6 +140,16 @@ def test_mix_meets_its_targets_and_is_repeatable(spark):
     assert all(abs(taken[s] - targets[s]) <= 2 for s in targets)
     assert mixing.mix_sources(docs.limit(0), [1.0]).count() == 0
 
+    made, words, texts = mixing.mixed_documents(docs, [5.0, 2.0, 1.0]), {}, {}
+    assert made.columns == [*docs.columns, "size", "taken", "copy"]
+    for r in rows:
+        texts.setdefault(r[0], r[1])
+    for r in made.collect():
+        n = len(WORD.findall(r["text"]))
+        words[r["source"]] = words.get(r["source"], 0) + n
+        assert r["text"] == texts[r["doc_id"]] or texts[r["doc_id"]].startswith(r["text"] + " ") and n < r["size"]
+    assert words == {s: n for s, n in taken.items() if n}
+
 
 def test_test_items_are_found_and_clean_documents_left_alone(spark):
     rng = random.Random(8)
@@ -333,7 +343,9 @@ def test_pipeline_stages_keep_clean_documents(spark, small):
         counts.append(kept.count())
     assert all(0.85 * docs.count() <= n <= docs.count() for n in counts)
     final = pipeline.run(spark, small)
-    assert {"doc_id", "text", "size", "taken"} <= set(final.columns) and 0 < final.count() <= min(counts)
+    assert {"doc_id", "text", "size", "taken"} <= set(final.columns) and 0 < final.select("doc_id").distinct().count() <= min(counts)
+    held = final.groupBy("doc_id").agg(F.sum(mixing.word_count("text")).alias("words"), F.max("taken").alias("taken"))
+    assert held.where("words != taken").isEmpty() and final.where("copy = 2").count() > 0
     assert final.where("taken > 2 * size").isEmpty()
 
 
