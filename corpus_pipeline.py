@@ -16,7 +16,7 @@ from logloom.session import materialize
 from logloom.sources.tables import read_table
 
 MIN_LANGUAGE_SHARE = 0.5
-COPY_SHINGLE_WORDS, COPY_PERCENT = 5, 85  # near copies have this share of their word shingles in common
+COPY_SHINGLE_WORDS, COPY_PERCENT = 5, 80  # near copies have this share of their word shingles in common
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

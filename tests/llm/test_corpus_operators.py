@@ -349,6 +349,14 @@ def test_pipeline_stages_keep_clean_documents(spark, small):
     assert final.where("taken > 2 * size").isEmpty()
 
 
+def test_copies_with_four_fifths_in_common_are_dropped(spark, small):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    words = [f"w{i}" for i in range(100)]
+    changed = [*words[:30], "x", *words[31:70], "y", *words[71:]]  # 86 of 106 shingles in common
+    docs = documents(spark, [(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(reversed(words)))])
+    assert {r["doc_id"] for r in pipeline.one_of_each_group(spark, docs, small).collect()} == {1, 3}
+
+
 def test_digest_of_kept_text_is_of_its_bytes(spark):
     row = repeats.without_repeats(documents(spark, [(1, "É  x")])).select(F.sha2("kept_text", 256).alias("h")).first()
     assert row["h"] == hashlib.sha256("É x".encode()).hexdigest()
