@@ -8,13 +8,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import decontamination, language_mix, line_quality, mixing, nearest_vectors, repeats, similar_sets, \
-    surrogates, token_counts, toxic_spans
+from logloom.llm import decontamination, language_mix, lexical_search, line_quality, mixing, nearest_vectors, piece_tokens, \
+    repeats, similar_sets, source_divergence, surrogates, token_counts, toxic_spans
 from logloom.llm.training_rows import fold
 from logloom.sources.tables import read_table
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 RANKS_FILE = "byte_bpe_50k.tiktoken"  # in the folder that TOKENIZER_DIR names
+PIECES_FILE = "piece_bpe_32k.model"
 SURROGATE_KEY = "corpus release 1"
 
 
@@ -76,3 +77,23 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     return nearest_vectors.nearest_vectors(read_table(spark, folder, "embeddings"), queries=F.col("vec_id") % 100 == 0)
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for each item of the benchmark."""
+    return lexical_search.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE)
+    encoded = piece_tokens.with_piece_ids(read_table(spark, folder, "documents").select("doc_id", "text"), model)
+    decoded = piece_tokens.with_decoded_text(encoded.select("doc_id", "piece_ids"), model)
+    return decoded.select("doc_id", F.size("piece_ids").cast("bigint").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their terms."""
+    return source_divergence.source_divergence(read_table(spark, folder, "documents"))
