@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -99,6 +101,19 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def temporary_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize`` for a ``with`` block, at whose end the written files are
+    deleted.  Whatever is derived from them has to be written inside it."""
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(written, True)
+
+
 def fresh_name(label: str) -> str:
     """A unique catalog identifier, so repeated runs never collide."""
     safe = re.sub(r"[^A-Za-z0-9_]+", "_", label).lower()
