@@ -32,7 +32,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the training mix takes."""
-    return mixing.mix_sources(read_table(spark, folder, "documents"), SOURCE_WEIGHTS)
+    return mixing.mix_sources(read_table(spark, folder, "documents"), SOURCE_WEIGHTS).select(
+        "doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def leaked_test_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from logloom.session import materialize
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
-SLICES = 4096  # pieces of the seeded order; only the piece at the cut is ordered row by row
+SLICES = 1 << 18  # pieces of the seeded order; only the piece at the cut is ordered row by row
 
 
 def word_count(text: Column | str) -> Column:
@@ -74,11 +74,10 @@ def _decided(docs: DataFrame, weights: list[float], share: float, max_epochs: fl
               .join(targets.select(F.col("source").alias("own"), "extra"), F.col("source").eqNullSafe(F.col("own")))
               .where("before < extra AND before + words >= extra")
               .select(F.col("source").alias("cut_source"), F.col("piece").alias("cut"), F.col("extra") - F.col("before")))
-    # Small enough to be sent to the rows, whatever they hold.
     cuts = materialize(pieces.toDF("cut_source", "cut", "left"), "mix_cuts")
     placed = (rows.withColumn("piece", piece)
-              .join(F.broadcast(targets.withColumnRenamed("source", "own")), F.col("source").eqNullSafe(F.col("own")))
-              .join(F.broadcast(cuts), F.col("source").eqNullSafe(F.col("cut_source")), "left"))
+              .join(targets.withColumnRenamed("source", "own"), F.col("source").eqNullSafe(F.col("own")))
+              .join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left"))
     at_cut = F.col("piece") == F.col("cut")
     running = Window.partitionBy("source").orderBy("draw", "doc_id", "size", *ties).rowsBetween(Window.unboundedPreceding, -1)
     partly = placed.where(at_cut).withColumn("gap", F.col("left") - F.coalesce(F.sum("size").over(running), F.lit(0))) \

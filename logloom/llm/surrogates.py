@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
+from math import gcd
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -139,6 +140,21 @@ def _ssn(text: str, key: bytes) -> str:
     return _rewrite(text, _letters_and_digits, key)
 
 
+def _respelled(name: str, key: bytes) -> str:
+    """Another spelling for each name of a shape.  The first letter moves by a
+    step that the other letters decide, so it never stays what it was."""
+    alphabet = lambda c: next((a for a in ALPHABETS if c.lower() in a), "")
+    at = next((i for i, c in enumerate(name[:-1]) if alphabet(c)), None)
+    if at is None:
+        return name
+    letters, others = alphabet(name[at]), name[:at] + name[at + 1:]
+    steps = [s for s in range(1, len(letters)) if gcd(s, len(letters)) == 1]
+    step = steps[int.from_bytes(hashlib.blake2b(others.encode(), key=key[:64]).digest()[:8], "big") % len(steps)]
+    letter = letters[(letters.index(name[at].lower()) + step) % len(letters)]
+    new = _rewrite(name[:-1], lambda i, c: alphabet(c) if i != at else "", key) + name[-1]
+    return new[:at] + (letter.upper() if name[at].isupper() else letter) + new[at + 1:]
+
+
 def person_name(name: str, key: bytes) -> str:
     """Known given names stand for each other within a gender; other names are
     respelled in their script, with the ending that often marks gender kept."""
@@ -146,10 +162,9 @@ def person_name(name: str, key: bytes) -> str:
         if name in names:
             order = sorted(names, key=lambda n: hashlib.blake2b(n.encode(), key=key[:64]).digest())
             return order[(order.index(name) + 1) % len(order)]
-    respell = lambda n: _rewrite(n[:-1], lambda _, c: next((a for a in ALPHABETS if c in a), ""), key) + n[-1]
-    new = respell(name)
+    new = _respelled(name, key)
     while new in FEMALE_NAMES or new in MALE_NAMES:
-        new = respell(new)
+        new = _respelled(new, key)
     return new
 
 

@@ -10,6 +10,7 @@ given to one side by a stated rule, so a document's sections add up exactly.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -22,6 +23,8 @@ from logloom.llm.wordspans import text_pieces
 
 # How the byte-level vocabularies cut text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_RUN = 100_000
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_RUN)
 
 
 @cache
@@ -34,6 +37,18 @@ def _encoder(ranks: bytes):
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}), lengths
 
 
+def _encode(encoding, text: str) -> np.ndarray:
+    """The tokens of a text.  The library's pattern fails on very long runs of
+    white space, so those are taken out as the pattern would: up to their last
+    character, or whole at the end of the text."""
+    tokens, at = [], 0
+    for run in LONG_SPACE.finditer(text) if len(text) > LONG_RUN else ():
+        end = run.end() - (run.end() < len(text))
+        tokens += [encoding.encode_to_numpy(text[at:run.start()], disallowed_special=()), encoding._encode_single_piece(text[run.start():end])]
+        at = end
+    return np.concatenate([*tokens, encoding.encode_to_numpy(text[at:], disallowed_special=())]).astype(np.int64)
+
+
 def attribute_tokens(token_bytes: np.ndarray, sections: np.ndarray, rule: str = "first") -> np.ndarray:
     """Tokens of each section, given the bytes of each token and the byte at
     which each section begins.  A token belongs to the section that holds its
@@ -78,7 +93,7 @@ def section_tokens(docs: DataFrame, ranks_file: str, fields: list[str] = ["text"
                     begins = np.concatenate([[0], np.cumsum(field_bytes[i])[:-1]])
                     sections = np.union1d(np.flatnonzero(own == 10) + 1, begins)
                     sections = sections[(sections < max(len(own), 1)) | np.isin(sections, begins)]
-                    tokens = encoding.encode_to_numpy(text, disallowed_special=())
+                    tokens = _encode(encoding, text)
                     field = np.searchsorted(begins, sections, side="right") - 1
                     totals.append(len(tokens))
                     counts.append(attribute_tokens(lengths[tokens], sections, rule))
