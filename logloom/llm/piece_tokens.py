@@ -24,6 +24,8 @@ from logloom.llm.wordspans import text_pieces
 SPACE = "▁"  # how pieces write a space
 _PROBE = "ﬁ  Å 　x "  # text that common normalizers change
 _SLOTS = 1 << 22
+PIECE_BYTES = 4 << 20  # text encoded at once in a task; a longer text is encoded alone
+PIECE_IDS = 1 << 20  # ids decoded at once in a task; a longer list is decoded alone
 
 
 def _slots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -55,12 +57,11 @@ class Vocabulary:
         for i in silent:
             written[i] = b""
         written[library.unk_id()] = library.decode([library.unk_id()]).encode()
-        self.written = np.frombuffer(b"".join(written), dtype=np.uint8)
-        self.bounds = np.concatenate([[0], np.cumsum([len(w) for w in written])])
+        spaced = [p.startswith(SPACE) and i not in set(own_bytes) for i, p in enumerate(pieces)]
+        # Every piece twice: as it is, and as the first of a text, which lacks the space before the text.
+        self.written = pa.array(written + [w[1:] if s else w for w, s in zip(written, spaced)], pa.large_binary())
         self.silent = np.zeros(size, dtype=bool)
         self.silent[silent] = True
-        self.spaced = np.array([p.startswith(SPACE) for p in pieces])
-        self.spaced[own_bytes] = False
 
         found = {pieces[i]: i for i in normal}
         self.char_ids = np.full(0x110000, -1, dtype=np.int32)
@@ -79,6 +80,8 @@ class Vocabulary:
         keys = pairs[:, 0] * size + pairs[:, 1]
         order = np.argsort(keys)
         self.size, self.keys, self.made = size, keys[order], pairs[order, 2].astype(np.int32)
+        self.paired = np.zeros(_SLOTS, dtype=bool)
+        self.paired[_slots(pairs[:, 0].astype(np.uint32), pairs[:, 1].astype(np.uint32))] = True
 
         # Ranks at which a merged piece may merge on at once, before the next pair of its own rank.
         self.restless = np.zeros(len(levels) + 1, dtype=bool)
@@ -97,9 +100,12 @@ class Vocabulary:
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that each pair of pieces makes, or ``size`` for none."""
-        key = left.astype(np.int64) * self.size + right
+        out = np.full(len(left), self.size, dtype=np.int32)
+        some = np.flatnonzero(self.paired[_slots(left.astype(np.uint32), right.astype(np.uint32))])
+        key = left[some].astype(np.int64) * self.size + right[some]
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        return np.where(self.keys[at] == key, self.made[at], np.int32(self.size))
+        out[some] = np.where(self.keys[at] == key, self.made[at], np.int32(self.size))
+        return out
 
 
 @cache
@@ -150,8 +156,13 @@ def merge_words(vocab: Vocabulary, symbols: np.ndarray, lengths: np.ndarray) ->
         begins = np.diff(at, prepend=-2) != 1
         chosen = (place - np.maximum.accumulate(np.where(begins, place, 0))) % 2 == 0  # no symbol in two merges
         at = at[chosen]
-        if vocab.restless[rank[at]].any():
-            at = at[_before_better(vocab, symbols, word, made, at)]
+        same = word[at[1:]] == word[at[:-1]]
+        if same.any():
+            several = np.append(same, False) | np.append(False, same)  # of words with more than one such pair
+            several[several] = vocab.restless[rank[at[several]]]
+            ready = np.ones(len(at), dtype=bool)
+            ready[several] = _before_better(vocab, symbols, word, made, at[several])
+            at = at[ready]
         symbols[at] = made[at]
         keep = np.ones(len(symbols), dtype=bool)
         keep[at + 1] = False
@@ -195,7 +206,6 @@ def encode(vocab: Vocabulary, data: np.ndarray, texts: np.ndarray) -> tuple[np.n
     bounds = np.append(starts, len(chars)).astype(np.int64)
     words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds * 4), pa.py_buffer(chars)])
     coded = words.dictionary_encode()
-    code = coded.indices.to_numpy()
     _, offsets, buffer = coded.dictionary.buffers()
     own = np.frombuffer(offsets, dtype=np.int64)[:len(coded.dictionary) + 1] // 4
     distinct = np.frombuffer(buffer, dtype=np.uint32)[:own[-1]] if len(own) > 1 else np.empty(0, np.uint32)
@@ -211,28 +221,24 @@ def encode(vocab: Vocabulary, data: np.ndarray, texts: np.ndarray) -> tuple[np.n
     counts = np.bincount(word, minlength=len(lengths))
     heads = np.cumsum(counts) - counts
 
-    taken = counts[code]
-    ends = np.concatenate([[0], np.cumsum(taken)])
-    out = ids[np.arange(ends[-1]) + np.repeat(heads[code] - ends[:-1], taken)]
-    return out, ends[np.searchsorted(starts, texts)]
+    taken = pa.LargeListArray.from_arrays(pa.array(np.append(heads, len(ids))), pa.array(ids)).take(coded.indices)
+    return taken.values.to_numpy(), taken.offsets.to_numpy()[np.searchsorted(starts, texts)]
 
 
-def decode(vocab: Vocabulary, ids: np.ndarray, texts: np.ndarray) -> list[str]:
+def decode(vocab: Vocabulary, ids: np.ndarray, texts: np.ndarray) -> pa.Array:
     """The texts whose ids lie end to end in ``ids``, from ``texts`` on."""
-    sizes = np.diff(vocab.bounds)[ids]
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    data = vocab.written[np.arange(ends[-1]) + np.repeat(vocab.bounds[:-1][ids] - ends[:-1], sizes)].tobytes()
     heard = np.append(np.flatnonzero(~vocab.silent[ids]), len(ids))
     first = heard[np.searchsorted(heard, texts[:-1])]  # the first id that writes something
-    spaced = np.zeros(len(first), dtype=np.int64)
-    own = first < texts[1:]
-    spaced[own] = vocab.spaced[ids[first[own]]]
-    out = []
-    for i, (begin, end) in enumerate(zip((ends[texts[:-1]] + spaced).tolist(), ends[texts[1:]].tolist())):
-        try:
-            out.append(data[begin:end].decode())
-        except UnicodeDecodeError:  # byte pieces that are no character
-            out.append(vocab.library.decode(ids[texts[i]:texts[i + 1]].tolist()))
+    pieces = ids.copy()
+    pieces[first[first < texts[1:]]] += vocab.size
+    written = vocab.written.take(pa.array(pieces))
+    _, offsets, data = written.buffers()
+    ends = np.frombuffer(offsets, dtype=np.int64)[texts]
+    out = pa.Array.from_buffers(pa.large_string(), len(texts) - 1, [None, pa.py_buffer(ends), data])
+    try:
+        out.validate(full=True)
+    except pa.ArrowInvalid:  # byte pieces that are no character
+        return pa.array([vocab.library.decode(ids[a:b].tolist()) for a, b in zip(texts[:-1], texts[1:])], pa.large_string())
     return out
 
 
@@ -258,7 +264,7 @@ def with_piece_ids(docs: DataFrame, model_file: str, text_col: str = "text", out
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(model.value)
         for batch in batches:
-            for part, data, texts in text_pieces(batch):
+            for part, data, texts in text_pieces(batch, piece_bytes=PIECE_BYTES):
                 ids, begins = encode(vocab, data, texts)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row"), pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids, pa.int32()))],
@@ -284,10 +290,13 @@ def with_decoded_text(df: DataFrame, model_file: str, ids_col: str = "piece_ids"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(model.value)
         for batch in batches:
-            lists = batch.column("ids")
-            begins = lists.offsets.to_numpy()
-            texts = decode(vocab, lists.values.to_numpy()[begins[0]:begins[-1]], begins - begins[0])
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
+            begins = batch.column("ids").offsets.to_numpy()
+            ids, row = batch.column("ids").values.to_numpy(), 0
+            while row < len(batch):
+                stop = max(row + 1, int(np.searchsorted(begins, begins[row] + PIECE_IDS, side="right")) - 1)
+                texts = decode(vocab, ids[begins[row]:begins[stop]], begins[row:stop + 1] - begins[row])
+                yield pa.RecordBatch.from_arrays([batch.column("row").slice(row, stop - row), texts.cast(pa.string())], names=["row", "text"])
+                row = stop
 
     kind = rows.select("row", F.lit("").alias("text")).schema
     return rows.mapInArrow(run, kind).select(*[F.col(f"row.`{c}`").alias(c) for c in kept], F.col("text").alias(out))
