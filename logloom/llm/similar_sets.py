@@ -8,7 +8,10 @@ The join is exact for its threshold and never pairs up a whole group:
    than two linked sets can have differing shingles, so linked sets agree on
    all shingles of some part.  A list holds the sets that agree on one part.
    Passages that unrelated documents share are spread over all parts and fill
-   none, so they make no long lists.  Sets connected through lists are a family.
+   few, but in a large corpus those few still chain many documents together.
+   So sets that lists connect are compared by sketches, whose distance is never
+   more than the number of shingles in which two sets differ.  Sets connected
+   by pairs near enough are a family.
 3. Within a family, members are sorted by size and an inverted index gives the
    overlap of one set with all others.  A set that is highly similar to the
    last one indexed derives its overlaps from that one's, touching only the
@@ -24,20 +27,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.bit_filter import filter_bits, maybe_in
 from logloom.llm.components import connected_components
 from logloom.llm.wordspans import find_words, mix, text_pieces, window_hashes, word_hashes
-from logloom.session import materialize
+from logloom.session import materialize, temporary_table
 
 CLASS_RATIO = 1.25  # sizes of the largest and smallest sets that share index lists
 # Parts beyond the fewest that linked sets must agree on, at least and per shingle of the
-# largest set.  With more spare parts than empty ones, no list of empty parts is needed.
+# largest set.  With as many spare parts as empty ones, no list of empty parts is needed.
 SPARE_PARTS, SPARE_SHARE = 2, 0.02
+CUTS = 4  # ways to cut a set into parts that are tried before lists of empty parts are used
 BLOCK_SHINGLES = 2_000_000  # shingles of one block of a family
 BLOCK_SETS = 2_000
+BLOCK_SKETCHES = 4_000
+SKETCH_BITS = 1024
 
 _STAMP = np.uint64(0x8CB92BA72F3D8DD7)
 
@@ -73,6 +79,11 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     (a + b) * (100 - percent) / (100 + percent) shingles.  A set joins the
     lists of its own size class and of the class of the smallest set that it
     can link to.
+
+    Agreeing parts are no help where they are empty.  A set with more empty
+    parts than spare ones is cut once more, by other hashes.  Of two linked
+    sets, the one that needs fewer cuts has a filled part in common with the
+    other in its last cut.
     """
     size, keys = len(shingles), []
     limits = _size_limits(percent, size)
@@ -83,11 +94,17 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
             continue  # only equal sets link, and those are one class already
         spare = max(SPARE_PARTS, int(limits[level] * SPARE_SHARE))
         parts = most_differing + 1 + spare
-        part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        begins = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
-        place = part[begins] + np.uint64(level << 40)
-        keys.append(mix(np.add.reduceat(mix(shingles ^ _STAMP), begins) ^ mix(place)))
-        if parts - len(begins) > spare:  # so few shingles that agreeing parts may all be empty
+        own = shingles
+        for cut in range(CUTS):
+            if cut:
+                own = np.sort(mix(shingles ^ np.uint64(cut)))
+            part = ((own >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+            begins = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
+            place = part[begins] + np.uint64((level << 40) + (cut << 56))
+            keys.append(mix(np.add.reduceat(mix(own ^ _STAMP), begins) ^ mix(place)))
+            if parts - len(begins) <= spare:
+                break
+        else:  # so few shingles that the agreeing parts may all be empty, however they are cut
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[begins])
             keys.append(mix(mix(empty + np.uint64(level << 40)) ^ _STAMP))
     return np.unique(np.concatenate(keys)) if keys else np.empty(0, np.uint64)
@@ -106,21 +123,39 @@ def _list_arrays(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(_signed(np.concatenate(values or [np.empty(0, np.uint64)]))))
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """Whether each of many ranges of hashes has an odd number of shingles."""
+    return np.packbits(np.bincount(shingles >> np.uint64(54), minlength=SKETCH_BITS).astype(np.uint8) & 1).tobytes()
+
+
 def _summaries(shingle_words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for rows, data, texts in text_pieces(batch):
                 sets = list(shingle_sets(data, texts, shingle_words))
-                ids, lists = _set_ids(sets), []
+                ids, lists, sketches = _set_ids(sets), [], []
                 for set_id, shingles in zip(ids.tolist(), sets):
                     fresh = len(shingles) and set_id not in seen
                     seen.add(set_id)
                     lists.append(part_signatures(shingles, percent) if fresh else np.empty(0, np.uint64))
+                    sketches.append(sketch(shingles) if fresh else None)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(ids), _list_arrays(lists)],
-                    names=["doc_id", "text_key", "n_shingles", "set_id", "lists"])
+                     pa.array(ids), pa.array(sketches, pa.binary()), _list_arrays(lists)],
+                    names=["doc_id", "text_key", "n_shingles", "set_id", "sketch", "lists"])
+    return run
+
+
+def _entries_in(bits: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """An entry for each set and list, for lists that may be marked in ``bits``."""
+        for batch in batches:
+            lists = batch.column("lists")
+            values = lists.flatten()
+            wanted = np.flatnonzero(maybe_in(bits, values.to_numpy().view(np.uint64)))
+            owner = np.repeat(np.arange(len(batch)), np.diff(lists.offsets.to_numpy()))[wanted]
+            yield pa.RecordBatch.from_arrays([batch.column("set_id").take(pa.array(owner)), values.take(pa.array(wanted))], names=["set_id", "list"])
     return run
 
 
@@ -175,6 +210,42 @@ def connecting_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, in
     return links
 
 
+def near_sketches(sizes: np.ndarray, sketches: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of positions that connect all sets which may link, by their sizes
+    and their sketches (rows of 64-bit words)."""
+    order = np.argsort(sizes, kind="stable")
+    sizes, sketches = sizes[order], sketches[order]
+    group, links = np.arange(len(order)), []
+    for i in range(len(order)):
+        block = slice(i + 1, int(np.searchsorted(sizes, sizes[i] * 100 // percent, side="right")))
+        apart = np.bitwise_count(sketches[block] ^ sketches[i]).sum(1, dtype=np.int64)
+        near = (100 + percent) * apart <= (100 - percent) * (sizes[block] + sizes[i])
+        for j in np.flatnonzero(near & (group[block] != group[i])) + i + 1:
+            if group[j] != group[i]:
+                group[group == group[j]] = group[i]
+                links.append((int(order[i]), int(order[j])))
+    return links
+
+
+def _sketch_links(percent: int):
+    def run(members: pa.Table) -> pa.Table:
+        ids = members.column("set_id").to_numpy()
+        words = np.frombuffer(b"".join(members.column("sketch").to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
+        pairs = np.array(near_sketches(members.column("size").to_numpy(), words, percent), dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+    return run
+
+
+def _in_block_pairs(members: DataFrame, blocks: Column) -> DataFrame:
+    """Deal each family's members to ``blocks`` blocks, and repeat each for
+    every pair (low, high) of blocks that its own is in."""
+    sizes = members.groupBy("family").agg(blocks.cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    return (members.join(sizes, "family").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select(*members.columns, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+
 def _family_links(percent: int):
     def run(members: pa.Table) -> pa.Table:
         ids = members.column("set_id").to_numpy()
@@ -188,7 +259,7 @@ def _family_links(percent: int):
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      shingle_words: int = 3, percent: int = 90) -> DataFrame:
+                      shingle_words: int = 3, percent: int = 90, text_keys: bool = False) -> DataFrame:
     """Group documents by near-equal text.
 
     Words are runs of characters other than ASCII white space, with A-Z read
@@ -199,33 +270,38 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     A null or wordless text has no shingles and links with nothing.  Rows that
     repeat a doc_id stay separate rows.  A null doc_id is never a component_id
-    unless the whole group has none.  An empty table gives an empty table;
+    unless the whole group has none.  With ``text_keys``, the ``xxhash64`` of
+    each row's text is added as text_key.  An empty table gives an empty table;
     other columns are ignored.
 
-    The result is exact for every ``percent``, but below about 85 passages that
-    many documents share fill index lists, and the search slows down.
+    The result is exact for every ``percent``.  Below about 85, passages that
+    many documents share chain those through index lists, and sketches of all
+    pairs in such a chain are compared.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"),
                         F.xxhash64(text_col).alias("text_key"))
-    summaries = materialize(texts.mapInArrow(
+    read = texts.mapInArrow(
         _summaries(shingle_words, percent),
-        "doc_id bigint, text_key bigint, n_shingles bigint, set_id bigint, lists array<bigint>"), "shingle_sets")
-
-    entries = summaries.select("set_id", F.explode("lists").alias("list"))
-    shared = entries.groupBy("list").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last")).where("a != last")
-    near = entries.join(shared.select("list", "a"), "list").select("a", F.col("set_id").alias("b"))
-    families = connected_components(near, "set_families").select(
-        F.col("node").alias("set_id"), F.col("root").alias("family"))
-
-    members = materialize(
-        summaries.groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("size"))
-        .join(families, "set_id"), "set_members")
-    blocks = members.groupBy("family").agg(F.greatest(
-        F.ceil(F.sum("size") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
-    own_block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    placed = (members.join(blocks, "family").withColumn("own", own_block)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("set_id", "family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+        "doc_id bigint, text_key bigint, n_shingles bigint, set_id bigint, sketch binary, lists array<bigint>")
+    with temporary_table(read, "shingle_lists") as listed:
+        summaries = materialize(listed.drop("lists"), "shingle_sets")
+        shared = materialize(
+            listed.select("set_id", F.explode("lists").alias("list")).groupBy("list")
+            .agg(F.min("set_id").alias("a"), F.max("set_id").alias("last")).where("a != last").select("list", "a"), "shared_lists")
+        # Most lists hold one set; their entries are dropped before the join.
+        entries = listed.select("set_id", "lists").mapInArrow(_entries_in(filter_bits(shared, "list")), "set_id bigint, list bigint")
+        near = materialize(entries.join(shared, "list").select("a", F.col("set_id").alias("b")).where("a != b").distinct(), "near_sets")
+    chained = connected_components(near, "listed_sets").select(F.col("node").alias("set_id"), F.col("root").alias("family"))
+    candidates = materialize(
+        summaries.where("sketch IS NOT NULL").join(chained, "set_id").groupBy("set_id", "family")
+        .agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")), "listed_sets")
+    near = (_in_block_pairs(candidates.select("set_id", "family", "size", "sketch"), F.ceil(F.count("*") / BLOCK_SKETCHES))
+            .groupBy("family", "low", "high").applyInArrow(_sketch_links(percent), "a bigint, b bigint"))
+    families = connected_components(near, "set_families").select(F.col("node").alias("set_id"), F.col("root").alias("family"))
+
+    members = materialize(candidates.select("set_id", "text_key", "size").join(families, "set_id"), "set_members")
+    placed = _in_block_pairs(members, F.greatest(F.ceil(F.sum("size") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_SETS))).select(
+        "set_id", "family", "low", "high")
     sets = texts.select("text", "text_key").mapInArrow(
         _member_sets(filter_bits(members, "text_key"), shingle_words), "set_id bigint, shingles array<bigint>")
     links = (sets.dropDuplicates(["set_id"]).join(placed, "set_id").groupBy("family", "low", "high")
@@ -236,4 +312,5 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     roots = classes.where("root IS NOT NULL").groupBy("root").agg(F.min("first_id").alias("root_id"))
     named = classes.join(roots, "root", "left").select("set_id", F.coalesce("root_id", "first_id").alias("first_id"))
     return summaries.join(named, "set_id").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("first_id")).alias("component_id"))
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("first_id")).alias("component_id"),
+        *["text_key"] * text_keys)
