@@ -28,14 +28,23 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies,
-    and one of the rows that repeat a document.  Rows without a doc_id stay."""
-    groups = materialize(similar_sets.similar_documents(docs, shingle_words=COPY_SHINGLE_WORDS, percent=COPY_PERCENT), "copy_groups")
-    surplus = materialize(groups.where("doc_id != component_id").select("doc_id").distinct(), "surplus_copies")
-    repeated = materialize(groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
-    kept = docs.join(surplus, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_anti")
-    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return (once if repeated.isEmpty() else once.unionByName(again)).select(*docs.columns)
+    and one of the rows that repeat a document.  Rows are told apart by doc_id
+    and text, so a text of its own stays under a repeated doc_id too.  Rows
+    without a doc_id stay."""
+    groups = materialize(similar_sets.similar_documents(
+        docs, shingle_words=COPY_SHINGLE_WORDS, percent=COPY_PERCENT, text_keys=True).where("doc_id IS NOT NULL"), "copy_groups")
+    surplus = materialize(groups.where("doc_id != component_id").select("doc_id", "text_key").distinct(), "surplus_copies")
+    repeated = materialize(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    same_row = lambda rows: (keyed["doc_id"] == rows["doc_id"]) & (keyed["_text_key"] == rows["text_key"])
+    kept = keyed.join(surplus, same_row(surplus), "left_anti")
+    if not repeated.isEmpty():
+        wordless = F.when(F.col("n_shingles") == 0, F.col("text_key"))  # such texts are in no group
+        first = (groups.where("doc_id = component_id").join(repeated, "doc_id", "left_semi").groupBy("doc_id", wordless)
+                 .agg(F.min("text_key").alias("text_key")).select("doc_id", "text_key"))
+        again = kept.join(first, same_row(first), "left_semi").dropDuplicates(["doc_id", "_text_key"])
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(again)
+    return kept.select(*docs.columns)
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
