@@ -15,8 +15,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.plans import access_logs, cells, people, products, students, visits, words, workers
+from logloom.plans import access_logs, cells, journeys, people, products, students, visits, words, workers
 from logloom.streaming import products as product_streams
+from logloom.streaming import requests as request_streams
 from logloom.streaming import words as word_streams
 
 JobFn = Callable[[SparkSession, str], DataFrame]
@@ -25,7 +26,7 @@ JobFn = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, JobFn]:
     """Every runnable job by name: each reads its tables from a folder."""
     modules = [access_logs, visits, words, students, people, products, workers, cells,
-               word_streams, product_streams]
+               journeys, word_streams, product_streams, request_streams]
     found: dict[str, JobFn] = {}
     for module in modules:
         for attr in dir(module):

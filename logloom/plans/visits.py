@@ -11,7 +11,7 @@ shuffle by date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.operators import ranking, relational
@@ -80,6 +80,55 @@ def city_spellings(visits: DataFrame) -> DataFrame:
     return per.select("city", F.lower(F.trim(F.col("city"))).alias("normalized"), "visits")
 
 
+def visitor_days(visits: DataFrame) -> DataFrame:
+    """The distinct days, as days since 1970, on which each address appears.
+    Dates that no calendar has, or in another form than yyyy-MM-dd, are left out."""
+    date = F.when(F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("date").try_cast("date"))
+    return visits.select("ip", F.unix_date(date).alias("day")).where("day IS NOT NULL").distinct()
+
+
+def visitor_retention(visits: DataFrame) -> DataFrame:
+    """How many of each day's new visitors appear again on each later day."""
+    days = visitor_days(visits)
+    first = F.min("day").over(Window.partitionBy("ip"))
+    seen = days.select(first.alias("first"), (F.col("day") - first).alias("day_offset")).groupBy("first", "day_offset").agg(
+        F.count(F.lit(1)).alias("visitors"))
+    size = F.max(F.when(F.col("day_offset") == 0, F.col("visitors"))).over(Window.partitionBy("first"))
+    return seen.select(F.date_from_unix_date("first").alias("cohort_date"), "day_offset", "visitors", size.alias("cohort_size"),
+                       (F.col("visitors") / size).alias("share"))
+
+
+def active_visitors(visits: DataFrame, periods: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Distinct visitors of each day with visits, over the calendar days of
+    each period that end with it.
+
+    A visitor counts from a day of theirs until the period has passed or they
+    come again.  So each such day adds one visitor and takes one away later, and
+    the sums of these changes are the answer: no visitor is repeated per day.
+    """
+    back = F.lead("day").over(Window.partitionBy("ip").orderBy("day"))
+    days = visitor_days(visits).withColumn("back", back)
+    names = [f"visitors_{n}d" for n in periods]
+    change = lambda day, values: F.struct(day.alias("day"), *[v.cast("bigint").alias(c) for c, v in zip(names, values)])
+    none = F.lit(0)
+    leaves = [change(F.least(F.col("day") + n, F.coalesce("back", F.col("day") + n)), [F.lit(-1) if n == m else none for m in periods]) for n in periods]
+    changes = days.select(F.inline(F.array(change(F.col("day"), [F.lit(1)] * len(periods)), *leaves)))
+    daily = changes.groupBy("day").agg(*[F.sum(c).alias(c) for c in names], F.max(F.col(names[0]) > 0).alias("visited"))
+    so_far = Window.orderBy("day")  # one row per day
+    return daily.select(F.date_from_unix_date("day").alias("day"), *[F.sum(c).over(so_far).alias(c) for c in names], "visited").where("visited").drop("visited")
+
+
+def visit_cube(visits: DataFrame) -> DataFrame:
+    """Visits and distinct visitors by date, city and page, with subtotals for
+    every combination of the three; a column left open is null."""
+    per_visitor = visits.groupBy("date", "city", "page", "ip").agg(F.count(F.lit(1)).alias("n"))
+    # The address stays in the key of the large shuffle, so the grand total is spread as well.
+    held = (per_visitor.groupingSets([[*[c for i, c in enumerate(("date", "city", "page")) if mask & 1 << i], "ip"] for mask in range(8)],
+                                     "date", "city", "page", "ip").agg(F.grouping_id().alias("level"), F.sum("n").alias("n")))
+    return held.groupBy("level", "date", "city", "page").agg(
+        F.sum("n").alias("visits"), F.count(F.lit(1)).alias("visitors")).drop("level")
+
+
 def city_page_visits_sql(spark: SparkSession, visits: DataFrame, city: str = "northgate") -> DataFrame:
     """Visits per page for one city, through a view and a bound SQL parameter."""
     visits.createOrReplaceTempView("visits")
@@ -133,6 +182,18 @@ def city_spellings_job(spark: SparkSession, folder: str) -> DataFrame:
     return city_spellings(unique_rows(parsed, ["city"]))
 
 
+def visitor_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    return visitor_retention(visits_with_copies(read_table(spark, folder, "visit_log")))
+
+
+def active_visitors_job(spark: SparkSession, folder: str) -> DataFrame:
+    return active_visitors(visits_with_copies(read_table(spark, folder, "visit_log")))
+
+
+def visit_cube_job(spark: SparkSession, folder: str) -> DataFrame:
+    return visit_cube(parse_visit_log(read_table(spark, folder, "visit_log")).rows)
+
+
 def city_page_visits_sql_job(spark: SparkSession, folder: str, city: str = "northgate") -> DataFrame:
     parsed = parse_visit_log(read_table(spark, folder, "visit_log"))
     return city_page_visits_sql(spark, unique_rows(parsed, ["page", "city"]), city)
@@ -185,3 +246,24 @@ SELECT page, count(*)::BIGINT AS visits FROM visits WHERE city = 'northgate' GRO
 
 CITY_SPELLINGS_SQL = _over_visits("""
 SELECT city, lower(trim(city)) AS normalized, count(*)::BIGINT AS visits FROM visits GROUP BY city""")
+
+VISITOR_DAYS_SQL = f"""
+SELECT DISTINCT ip, TRY_CAST(date AS DATE) AS day FROM ({PARSED_VISITS_SQL})
+WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(date AS DATE) IS NOT NULL"""
+
+VISITOR_RETENTION_SQL = f"""
+WITH v AS ({VISITOR_DAYS_SQL}),
+c AS (SELECT ip, day, min(day) OVER (PARTITION BY ip) AS cohort_date FROM v),
+n AS (SELECT cohort_date, count(DISTINCT ip) AS cohort_size FROM c GROUP BY ALL)
+SELECT cohort_date, (day - cohort_date)::INT AS day_offset, count(*) AS visitors, cohort_size, count(*) / cohort_size AS share
+FROM c JOIN n USING (cohort_date) GROUP BY cohort_date, day, cohort_size"""
+
+ACTIVE_VISITORS_SQL = f"""
+WITH v AS ({VISITOR_DAYS_SQL}), d AS (SELECT DISTINCT day FROM v)
+SELECT d.day, count(DISTINCT ip) FILTER (v.day = d.day) AS visitors_1d,
+       count(DISTINCT ip) FILTER (v.day > d.day - 7) AS visitors_7d, count(DISTINCT ip) AS visitors_30d
+FROM d JOIN v ON v.day BETWEEN d.day - 29 AND d.day GROUP BY d.day"""
+
+VISIT_CUBE_SQL = _over_visits("""
+SELECT date, city, page, count(*)::BIGINT AS visits, count(DISTINCT ip)::BIGINT AS visitors
+FROM visits GROUP BY CUBE (date, city, page) HAVING count(*) > 0""")

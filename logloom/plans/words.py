@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from logloom.functions import text as T
 from logloom.operators import ranking, skew
-from logloom.session import scratch_path
+from logloom.session import materialize, scratch_path
+from logloom.sources.formats import write_format
 from logloom.sources.tables import read_table
 
 LINE_SEP = "\n"
@@ -153,6 +154,32 @@ def sink_text_compacted_job(spark: SparkSession, folder: str, root: str | None =
     return sink_text_compacted(spark, counts, root or scratch_path(spark, "word_pairs_runs"), n_files)
 
 
+def document_keywords(docs: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` words that set each document apart: those with the highest
+    count in it times the logarithm of how rare documents with the word are.
+
+    Common words stand in a large share of all documents; the join that brings
+    each word its number of documents spreads them over several tasks.
+    """
+    words = docs.select("doc_id", F.explode(T.split_whitespace("text")).alias("word")).where("word != ''")
+    counts = materialize(words.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("tf")), "document_words")
+    documents = counts.select("doc_id").distinct().count()
+    held = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    score = F.round(F.col("tf") * F.log(F.lit(documents) / F.col("df")), 6)
+    scored = skew.skew_join(counts, held, ["word"], ["doc_id"]).select("doc_id", "word", score.alias("score"))
+    top = ranking.top_n_per_group(scored, ["doc_id"], [F.desc("score"), F.asc("word")], k)
+    return top.select("doc_id", F.col("rank").cast("int"), "word", "score")
+
+
+def document_keywords_job(spark: SparkSession, folder: str) -> DataFrame:
+    return document_keywords(read_table(spark, folder, "documents"))
+
+
+def archive_lines(lines: DataFrame, path: str) -> None:
+    """Add a delivery of text lines to an ORC archive, as its column ``message``."""
+    write_format(lines.select(F.col("line").alias("message")), path, "orc", mode="append")
+
+
 # --------------------------------------------------------------------------
 # DuckDB statements stating the same results, used by the test-suite.
 
@@ -195,3 +222,13 @@ SELECT count(*)::BIGINT AS lines, coalesce(sum(length(line) + 1), 0)::BIGINT AS
 
 WORD_PAIRS_SQL = f"""
 SELECT '(' || word || ',' || count::VARCHAR || ')' AS value FROM ({WORD_COUNT_SQL})"""
+
+DOCUMENT_KEYWORDS_SQL = r"""
+WITH w AS (SELECT doc_id, unnest(regexp_split_to_array(text, '[\x20\x09-\x0D]+')) AS word FROM documents),
+t AS (SELECT doc_id, word, count(*) AS tf FROM w WHERE word <> '' GROUP BY ALL),
+d AS (SELECT word, count(*) AS df FROM t GROUP BY word),
+s AS (SELECT doc_id, word, round(tf * ln((SELECT count(DISTINCT doc_id) FROM t) / df), 6) AS score FROM t JOIN d USING (word))
+SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word)::INT AS rank, word, score
+FROM s QUALIFY rank <= 5"""
+
+ARCHIVED_LINES_SQL = "SELECT line AS message FROM text_lines"

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from logloom.functions import text as T
 
 # Storage options of delimited tables: keep spaces as written and quote only
-# where needed, end records at newlines only and write null as \N, so every
-# value, empty text included, reads back exactly as it was inserted.
+# where needed and end records at newlines only.  Null is written as the
+# separator, which no field can be, so every value, empty text included, reads
+# back exactly as it was inserted.
 DELIMITED_OPTIONS = {
     "sep": ",",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
+    "nullValue": ",",
     "lineSep": "\n",
 }
 
@@ -59,7 +60,7 @@ def reload_delimited_table(spark: SparkSession, database: str, table: str, path:
     try:
         spark.sql(f"DROP TABLE IF EXISTS `{table}`")
         ddl = ", ".join(f"`{n}` {k}" for n, k in columns)
-        options = dict(DELIMITED_OPTIONS, sep=sep)
+        options = dict(DELIMITED_OPTIONS, sep=sep, nullValue=sep)
         spark.sql(f"CREATE TABLE `{table}` ({ddl}) USING csv OPTIONS ({_options_sql(options)})")
         delimited_rows(spark, path, columns, sep).write.insertInto(f"`{database}`.`{table}`")
     finally:
