@@ -43,7 +43,7 @@ CUTS = 4  # ways to cut a set into parts that are tried before lists of empty pa
 BLOCK_SHINGLES = 2_000_000  # shingles of one block of a family
 BLOCK_SETS = 2_000
 BLOCK_SKETCHES = 4_000
-SKETCH_BITS = 1024
+SKETCH_BITS = 1024  # of the smallest sets
 
 _STAMP = np.uint64(0x8CB92BA72F3D8DD7)
 
@@ -124,8 +124,19 @@ def _list_arrays(values: list[np.ndarray]) -> pa.Array:
 
 
 def sketch(shingles: np.ndarray) -> bytes:
-    """Whether each of many ranges of hashes has an odd number of shingles."""
-    return np.packbits(np.bincount(shingles >> np.uint64(54), minlength=SKETCH_BITS).astype(np.uint8) & 1).tobytes()
+    """Whether each remainder of the hashes has an odd number of shingles, for
+    a power of two that grows with the set."""
+    bits = SKETCH_BITS
+    while bits < 2 * len(shingles):
+        bits *= 2
+    return np.packbits(np.bincount(shingles & np.uint64(bits - 1), minlength=bits).astype(np.uint8) & 1).tobytes()
+
+
+def _folded(words: np.ndarray, width: int) -> np.ndarray:
+    """The shorter sketch that the same set would have."""
+    while len(words) > width:
+        words = words[:len(words) // 2] ^ words[len(words) // 2:]
+    return words
 
 
 def _summaries(shingle_words: int, percent: int):
@@ -210,27 +221,31 @@ def connecting_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, in
     return links
 
 
-def near_sketches(sizes: np.ndarray, sketches: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def near_sketches(sizes: np.ndarray, sketches: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Pairs of positions that connect all sets which may link, by their sizes
-    and their sketches (rows of 64-bit words)."""
+    and their sketches (as 64-bit words)."""
     order = np.argsort(sizes, kind="stable")
-    sizes, sketches = sizes[order], sketches[order]
+    sizes, widths = sizes[order], np.array([len(sketches[i]) for i in order])
+    largest = np.searchsorted(sizes, sizes * 100 // percent, side="right")
     group, links = np.arange(len(order)), []
-    for i in range(len(order)):
-        block = slice(i + 1, int(np.searchsorted(sizes, sizes[i] * 100 // percent, side="right")))
-        apart = np.bitwise_count(sketches[block] ^ sketches[i]).sum(1, dtype=np.int64)
-        near = (100 + percent) * apart <= (100 - percent) * (sizes[block] + sizes[i])
-        for j in np.flatnonzero(near & (group[block] != group[i])) + i + 1:
-            if group[j] != group[i]:
-                group[group == group[j]] = group[i]
-                links.append((int(order[i]), int(order[j])))
+    for width in np.unique(widths):
+        begin, end = np.searchsorted(widths, [width, width + 1])
+        table = np.stack([_folded(sketches[i], width) for i in order[begin:largest[end - 1]]])
+        for i in range(begin, end):
+            block = slice(i + 1, largest[i])
+            apart = np.bitwise_count(table[i + 1 - begin:largest[i] - begin] ^ table[i - begin]).sum(1, dtype=np.int64)
+            near = (100 + percent) * apart <= (100 - percent) * (sizes[block] + sizes[i])
+            for j in np.flatnonzero(near & (group[block] != group[i])) + i + 1:
+                if group[j] != group[i]:
+                    group[group == group[j]] = group[i]
+                    links.append((int(order[i]), int(order[j])))
     return links
 
 
 def _sketch_links(percent: int):
     def run(members: pa.Table) -> pa.Table:
         ids = members.column("set_id").to_numpy()
-        words = np.frombuffer(b"".join(members.column("sketch").to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
+        words = [np.frombuffer(s, dtype=np.uint64) for s in members.column("sketch").to_pylist()]
         pairs = np.array(near_sketches(members.column("size").to_numpy(), words, percent), dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
     return run

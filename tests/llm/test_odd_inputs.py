@@ -61,7 +61,7 @@ def test_sketches_are_never_further_apart_than_their_sets(percent):
         base = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
         sets += [base] + [np.unique(np.concatenate([base[rng.random(len(base)) < keep], rng.integers(0, 1 << 63, int(size * (1 - keep)), dtype=np.uint64)]))
                           for keep in (0.99, 0.95, 0.9, 0.88, 0.5)]
-    sketches = np.stack([np.frombuffer(similar_sets.sketch(s), dtype=np.uint64) for s in sets])
+    sketches = [np.frombuffer(similar_sets.sketch(s), dtype=np.uint64) for s in sets]
     links = similar_sets.near_sketches(np.array([len(s) for s in sets]), sketches, percent)
     group = list(range(len(sets)))
     for a, b in links:
