@@ -1,7 +1,10 @@
 """A linear-chain conditional random field with two labels, 0 and 1.
 
-All chains of a batch are handled at once: the forward and backward passes
-step through positions, and each step is one array operation over chains.
+All texts of a batch are handled at once: the forward and backward passes step
+through positions, and each step is one array operation over blocks of texts.
+A long text is cut into blocks so that steps stay few.  What a block does to the
+state that enters it is a 2 x 2 matrix, so each block starts from the very state
+that an unbroken chain would have there.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CHAIN = 128  # items of one chain; a longer text is cut into several
+BLOCK = 128  # items that one array operation after another steps through
 PAIRS = 1 << 18  # pairs of neighbours handled at once in training
 _MOST = 30.0
 
@@ -25,39 +28,69 @@ class Model:
     transition: np.ndarray
 
 
-def _chains(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Begin and length of the chains of texts whose items begin at ``first``,
-    longest first."""
-    counts = np.diff(first)
-    pieces = -(-counts // CHAIN)
-    owner = np.repeat(np.arange(len(counts)), pieces)
-    within = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    lengths = np.minimum(counts[owner] - within * CHAIN, CHAIN)
-    order = np.argsort(-lengths, kind="stable")
-    return (first[owner] + within * CHAIN)[order], lengths[order]
+def _longer_than(lengths: np.ndarray) -> np.ndarray:
+    """For t = 0, 1, ... how many of the lengths, sorted downwards, exceed t."""
+    return np.searchsorted(-lengths, -np.arange(int(lengths[0]) + 1 if len(lengths) else 1), side="left")
+
+
+def _block_matrices(odds: np.ndarray, starts: np.ndarray, lengths: np.ndarray, opening: np.ndarray, step: np.ndarray) -> np.ndarray:
+    """What each block does to a state, as [label before, label of its last
+    item, block], up to a factor.  ``opening`` blocks have no item before them."""
+    out = np.empty((2, 2, len(starts)))
+    out[:] = np.where(opening, np.eye(2)[:, :, None], step[:, :, None])
+    out[:, 1] *= odds[starts]
+    for t, k in enumerate(_longer_than(lengths)[1:-1], 1):
+        zero, one = out[:, 0, :k], out[:, 1, :k]
+        out[:, 0, :k], out[:, 1, :k] = zero * step[0, 0] + one * step[1, 0], (zero * step[0, 1] + one * step[1, 1]) * odds[starts[:k] + t]
+        if t % 8 == 0:
+            out[:, :, :k] /= out[:, :, :k].sum((0, 1))
+    return out / out.sum((0, 1))
 
 
 def _passes(scores: np.ndarray, first: np.ndarray, transition: np.ndarray):
     """Odds of label 1 from what lies before (with the item's own score) and
-    from what lies after each item; and which items a chain goes on after."""
-    starts, lengths = _chains(first)
+    from what lies after each item; and which items a text goes on after."""
     odds, step = np.exp(np.clip(scores, -_MOST, _MOST)), np.exp(transition)
-    before, after, goes_on = odds.copy(), np.ones(len(odds)), np.zeros(len(odds), dtype=bool)
-    longest = int(lengths[0]) if len(lengths) else 0
-    active = np.searchsorted(-lengths, -np.arange(longest + 1), side="left")  # chains longer than t
-    now = before[starts]
-    for t in range(1, longest):
-        at = starts[:active[t]] + t
-        goes_on[at - 1] = True
-        now = now[:active[t]]
+    counts = np.diff(first)
+    blocks = -(-counts // BLOCK)
+    opening = np.cumsum(blocks) - blocks  # each text's first block
+    place = np.arange(blocks.sum()) - np.repeat(opening, blocks)
+    starts = np.repeat(first[:-1], blocks) + place * BLOCK
+    lengths = np.minimum(np.repeat(counts, blocks) - place * BLOCK, BLOCK)
+    order = np.argsort(-lengths, kind="stable")
+
+    entering, leaving = np.ones(len(starts)), np.ones(len(starts))  # odds before a block, and from what lies after it
+    cut = order[np.repeat(blocks, blocks)[order] > 1]
+    if len(cut):
+        does = np.empty((2, 2, len(starts)))
+        does[:, :, cut] = _block_matrices(odds, starts[cut], lengths[cut], place[cut] == 0, step)
+        texts = np.argsort(-blocks, kind="stable")
+        longer = _longer_than(blocks[texts])
+        for j in range(1, len(longer) - 1):
+            last = opening[texts[:longer[j]]] + j - 1
+            entering[last + 1] = (does[0, 1, last] + does[1, 1, last] * entering[last]) / (does[0, 0, last] + does[1, 0, last] * entering[last])
+        for j in range(len(longer) - 2, 0, -1):
+            next_one = opening[texts[:longer[j]]] + j
+            leaving[next_one - 1] = ((does[1, 0, next_one] + does[1, 1, next_one] * leaving[next_one])
+                                     / (does[0, 0, next_one] + does[0, 1, next_one] * leaving[next_one]))
+
+    starts, lengths, later = starts[order], lengths[order], leaving[order]
+    follows = (step[0, 1] + step[1, 1] * entering) / (step[0, 0] + step[1, 0] * entering)
+    now = odds[starts] * np.where(place == 0, 1.0, follows)[order]
+    before, after = np.empty(len(odds)), np.empty(len(odds))
+    before[starts], after[starts + lengths - 1] = now, later
+    active = _longer_than(lengths)
+    for t in range(1, len(active) - 1):
+        at, now = starts[:active[t]] + t, now[:active[t]]
         now = odds[at] * (step[0, 1] + step[1, 1] * now) / (step[0, 0] + step[1, 0] * now)
         before[at] = now
-    later = np.ones(len(starts))
-    for t in range(longest - 1, 0, -1):
+    for t in range(len(active) - 2, 0, -1):
         k = active[t]
         ahead = odds[starts[:k] + t] * later[:k]
         later[:k] = (step[1, 0] + step[1, 1] * ahead) / (step[0, 0] + step[0, 1] * ahead)
         after[starts[:k] + t - 1] = later[:k]
+    goes_on = np.ones(len(odds), dtype=bool)
+    goes_on[first[1:][counts > 0] - 1] = False
     return odds, before, after, goes_on
 
 

@@ -61,13 +61,33 @@ def line_features(data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.n
     return np.column_stack([own, before, after, np.ones(len(own))]), lengths, first
 
 
+def _joined(sample: pa.Table) -> pa.RecordBatch:
+    """Texts of label 1 and 0 in pairs, as one text each, which of them comes
+    first taking turns: (text, label of the first, lines of the first, label of
+    the second)."""
+    texts, labels = sample.column("text").to_pylist(), sample.column("label").to_numpy()
+    pairs = [(i, j) if turn % 2 else (j, i) for turn, (i, j) in enumerate(zip(np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)))]
+    return pa.RecordBatch.from_pydict({
+        "text": pa.array([f"{texts[i]}\n{texts[j]}" for i, j in pairs], pa.large_string()),
+        "label": pa.array([int(labels[i]) for i, _ in pairs], pa.int32()),
+        "lines": pa.array([texts[i].count("\n") + 1 for i, _ in pairs], pa.int64()),
+        "then": pa.array([int(labels[j]) for _, j in pairs], pa.int32())})
+
+
 def fit_lines(sample: pa.Table) -> crf.Model:
-    """Fit the field on texts whose lines take the label of their document."""
+    """Fit the field on texts whose lines take the label of their document, and
+    on the same texts joined in pairs of a good and a bad one, from which it
+    learns that a document can hold lines of both kinds."""
     parts = []
-    for batch in sample.combine_chunks().to_batches():
+    for batch in [*sample.combine_chunks().to_batches(), _joined(sample)]:
         for rows, data, texts in text_pieces(batch):
             features, _, first = line_features(data, texts)
-            parts.append((features, np.diff(first), np.repeat(rows.column("label").to_numpy(), np.diff(first))))
+            labels = np.repeat(rows.column("label").to_numpy(), np.diff(first))
+            if "then" in rows.schema.names:
+                place = np.arange(len(labels)) - np.repeat(first[:-1], np.diff(first))
+                second = place >= np.repeat(rows.column("lines").to_numpy(), np.diff(first))
+                labels = np.where(second, np.repeat(rows.column("then").to_numpy(), np.diff(first)), labels)
+            parts.append((features, np.diff(first), labels))
     width = line_features(np.empty(0, np.uint8), np.zeros(2, np.int64))[0].shape[1]
     if not parts:
         return crf.Model(np.zeros(width), np.zeros((2, 2)))
