@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.operators import ordered, ranking
+from logloom.operators.components import connected_components
 from logloom.plans.access_logs import PARSED_REQUESTS_SQL, parsed_requests
 from logloom.plans.products import PRODUCT_LINES_SQL
 from logloom.plans.visits import PARSED_VISITS_SQL
+from logloom.session import materialize
 from logloom.sources.lines import Parsed, keep_where, parse_visit_log, product_count_lines, unique_rows
 from logloom.sources.tables import read_table
 
@@ -141,6 +143,27 @@ def visitor_profiles(requests: DataFrame, visits: DataFrame, product_lines: Data
                                    F.max("home_city").alias("home_city"), F.max("top_category").alias("top_category"))
 
 
+def linked_visitors(requests: DataFrame, max_logins: int = 10) -> DataFrame:
+    """Every address (``ip:...``) and login (``user:...``) with the visitor it
+    belongs to, and how many addresses and logins that visitor has.
+
+    An address and a login seen in one request belong together, directly or
+    through others, and the first member in binary order names the visitor.  An
+    address with more than ``max_logins`` logins is a shared gateway, which is
+    linked to nothing; a login of ``-`` or no text is none.
+    """
+    login = F.when(~F.col("user_id").isin("-", ""), F.concat(F.lit("user:"), "user_id"))
+    seen = materialize(requests.select(F.concat(F.lit("ip:"), "ip").alias("a"), login.alias("b")).distinct(), "seen_logins")
+    addresses = materialize(seen.groupBy("a").agg(F.count("b").alias("logins")), "seen_addresses")
+    gateways = addresses.where(F.col("logins") > max_logins)
+    sets = connected_components(seen.where("b IS NOT NULL").join(gateways, "a", "left_anti"), "visitor_links")
+    members = addresses.select(F.col("a").alias("member")).union(seen.select("b").where("b IS NOT NULL").distinct())
+    owned = members.join(sets.withColumnRenamed("node", "member"), "member", "left").select("member", F.coalesce("root", "member").alias("root"))
+    visitors = owned.groupBy("root").agg(F.min("member").alias("visitor"), F.count_if(F.col("member").startswith("ip:")).alias("addresses"),
+                                         F.count_if(F.col("member").startswith("user:")).alias("logins"))
+    return owned.join(visitors, "root").select("member", "visitor", "addresses", "logins")
+
+
 # --------------------------------------------------------------------------
 # runners over the access_log table (visitor_profiles: also visit_log and product_counts)
 
@@ -161,6 +184,10 @@ def checkout_funnel_job(spark: SparkSession, folder: str) -> DataFrame:
     return checkout_funnel(timed_requests(parsed_requests(spark, folder), ["ip", "endpoint"]))
 
 
+def linked_visitors_job(spark: SparkSession, folder: str) -> DataFrame:
+    return linked_visitors(parsed_requests(spark, folder).rows)
+
+
 def visitor_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return visitor_profiles(unique_rows(parsed_requests(spark, folder), ["ip", "date_time", "content_size"]),
                             unique_rows(parse_visit_log(read_table(spark, folder, "visit_log")), ["ip", "city"]),

@@ -1,5 +1,5 @@
-"""A growing table of requests, loaded from the live access log, and hourly
-alerts on server failures that are kept up to date with it.
+"""A growing table of requests, loaded from the live access log, with hourly
+alerts on server failures and abandoned carts that are kept up to date with it.
 
 The table itself tells which lines are stored.  Each batch adds only lines that
 its days lack, so a line that is sent again, a batch that runs again after a
@@ -10,12 +10,14 @@ same time, so only the days of the batch are read for this.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logloom.operators import ordered
 from logloom.plans.journeys import TIMED_REQUESTS_SQL, request_time, utc_day
 from logloom.session import read_if_written, scratch_path
 from logloom.sources.lines import keep_where, parse_access_log
@@ -96,6 +98,51 @@ def refresh_alerts(store: str, alerts: str, min_failures: int = 2, min_share: fl
     return refresh
 
 
+def unfollowed_carts(requests: DataFrame, wait: int = 3600) -> DataFrame:
+    """Cart requests (line_id, ip, cart_time) that no request for the cart or
+    the checkout by the same address follows within ``wait`` seconds.
+
+    Of one address and second only the last request can be unfollowed, so no
+    more than that is put in order.
+    """
+    steps = requests.select("line_id", "ip", F.unix_seconds("request_time").alias("at"), F.substring_index("endpoint", "?", 1).alias("path"))
+    seconds = steps.where(F.col("path").isin("/cart", "/checkout")).groupBy("ip", "at").agg(F.max(F.struct("line_id", "path")).alias("last"))
+    followed = ordered.fill_forward(seconds, "ip", "at", [], slot=3600, next_at="next_at")
+    return followed.where((F.col("last.path") == "/cart") & (F.col("next_at").isNull() | (F.col("next_at") - F.col("at") > wait))).select(
+        F.col("last.line_id").alias("line_id"), "ip", F.timestamp_seconds("at").alias("cart_time"))
+
+
+CART_SCHEMA = "line_id bigint, ip string, cart_time timestamp, day date"
+
+
+def refresh_carts(store: str, carts: str, wait: int = 3600) -> Callable[[SparkSession, list], None]:
+    """Find the unfollowed carts of the given days and the days before them
+    anew, as a late checkout may follow a cart of the evening before, and
+    replace those days in ``carts``.  ``wait`` is at most a day.
+
+    Each day also has a row without line_id, which holds the time of its latest
+    request.  So a day whose last open cart was followed is replaced too, and
+    readers can tell how far the log has come.
+    """
+    def refresh(spark: SparkSession, days: list) -> None:
+        near = lambda *shifts: F.col("day").isin(sorted({day + timedelta(days=k) for day in days for k in shifts}))
+        requests = read_store(spark, store).where(near(-1, 0, 1))
+        found = unfollowed_carts(requests, wait).withColumn("day", utc_day(F.unix_seconds("cart_time")))
+        latest = requests.groupBy("day").agg(F.max("request_time").alias("cart_time"))
+        (found.unionByName(latest, allowMissingColumns=True).where(near(-1, 0)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(carts))
+    return refresh
+
+
+def abandoned_carts(spark: SparkSession, carts: str, wait: int = 3600) -> DataFrame:
+    """The carts that are abandoned as far as the log has come: a cart younger
+    than ``wait`` seconds is still open.  Can be read while the stream runs."""
+    rows = read_if_written(spark, carts, CART_SCHEMA)
+    latest = rows.where("line_id IS NULL").agg(F.max("cart_time").alias("_latest"))  # one row
+    return (rows.where("line_id IS NOT NULL").join(latest, F.unix_seconds("cart_time") + wait < F.unix_seconds("_latest"))
+            .select("line_id", "ip", "cart_time"))
+
+
 # --------------------------------------------------------------------------
 # runners over the access_log table, read as a stream
 
@@ -113,6 +160,13 @@ def stream_error_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_if_written(spark, alerts, ALERT_SCHEMA).drop("day")
 
 
+def stream_abandoned_carts_job(spark: SparkSession, folder: str) -> DataFrame:
+    store, quarantine, checkpoint, carts = (scratch_path(spark, f"carts_{kind}") for kind in ("store", "quarantine", "checkpoint", "open"))
+    lines = io.table_stream(spark, folder, "access_log")
+    io.run_available(start_request_store(lines, store, quarantine, checkpoint, refresh_carts(store, carts)))
+    return abandoned_carts(spark, carts)
+
+
 # --------------------------------------------------------------------------
 # DuckDB statements stating the same results, used by the test-suite.
 
@@ -127,3 +181,9 @@ s AS (SELECT h, count(*) AS requests, count(*) FILTER (response_code >= 500) AS
 SELECT s.h AS hour_start, s.h + INTERVAL 1 HOUR AS hour_end, requests, failures, failures / requests AS failure_share,
        w.endpoint AS worst_endpoint, failures >= 2 AND failures / requests >= 0.05 AS alert
 FROM s LEFT JOIN w ON w.h = s.h AND w.k = 1"""
+
+ABANDONED_CARTS_SQL = f"""
+WITH r AS ({TIMED_REQUESTS_SQL}),
+c AS (SELECT *, lead(t) OVER (PARTITION BY ip ORDER BY t, line_id) AS next_t FROM r WHERE path IN ('/cart', '/checkout'))
+SELECT line_id, ip, t AS cart_time FROM c
+WHERE path = '/cart' AND coalesce(next_t > t + INTERVAL 60 MINUTE, true) AND t + INTERVAL 60 MINUTE < (SELECT max(t) FROM r)"""
