@@ -15,8 +15,9 @@ The join is exact for its threshold and never pairs up a whole group:
 3. Within a family, members are sorted by size and an inverted index gives the
    overlap of one set with all others.  A set that is highly similar to the
    last one indexed derives its overlaps from that one's, touching only the
-   lists of the shingles in which the two differ; list blocks of members too
-   small or too large to link are skipped.  Only links that connect something
+   lists of the shingles in which the two differ.  Lists are in the order of
+   the members' positions, so the blocks before a set and those of members too
+   large to link are skipped unread.  Only links that connect something
    new are kept.  Large families are cut into blocks, and tasks take pairs of
    blocks.
 """
@@ -191,29 +192,37 @@ def connecting_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, in
     sizes = np.array([len(sets[i]) for i in order])
     codes = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)[1]
     ends = np.concatenate([[0], np.cumsum(sizes)])
-    holders = np.repeat(np.arange(len(order)), sizes)[np.argsort(codes, kind="stable")]
-    heads = np.concatenate([[0], np.cumsum(np.bincount(codes))])
-
-    def holding(tokens: np.ndarray) -> np.ndarray:
-        """How many of the tokens each set holds."""
-        lengths = heads[tokens + 1] - heads[tokens]
-        at = np.arange(lengths.sum()) + np.repeat(heads[tokens] - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths)
-        return np.bincount(holders[at], minlength=len(order))
+    # One list after the other, each in the order of the sets' positions.
+    index = np.sort(codes * len(order) + np.repeat(np.arange(len(order)), sizes))
+    holders = index % len(order)
+
+    def holding(tokens: np.ndarray, begin: int, end: int) -> np.ndarray:
+        """How many of the tokens each set from position ``begin`` to before
+        ``end`` holds.  The rest of each list is skipped."""
+        if begin >= end or not len(tokens):
+            return np.zeros(max(end - begin, 0), dtype=np.int64)
+        heads, tails = np.searchsorted(index, [tokens * len(order) + begin, tokens * len(order) + end])
+        lengths = tails - heads
+        at = np.arange(lengths.sum()) + np.repeat(heads - np.cumsum(lengths) + lengths, lengths)
+        return np.bincount(holders[at] - begin, minlength=end - begin)
 
     group, links = np.arange(len(order)), []
-    base, base_overlaps = -1, np.empty(0)
+    largest = np.searchsorted(sizes, sizes * 100 // percent, side="right")
+    base, base_overlaps = 0, np.empty(0, dtype=np.int64)  # overlaps of the base with the sets after it that can link to it
     for i in range(len(order)):
         own = codes[ends[i]:ends[i + 1]]
-        if base >= 0 and sizes[i] + sizes[base] - 2 * base_overlaps[i] < sizes[i] // 4:
+        if base < i < largest[base] and sizes[i] + sizes[base] - 2 * base_overlaps[i - base - 1] < sizes[i] // 4:
             other = codes[ends[base]:ends[base + 1]]
-            overlaps = (base_overlaps + holding(np.setdiff1d(own, other, assume_unique=True))
-                        - holding(np.setdiff1d(other, own, assume_unique=True)))
+            known = largest[base]
+            overlaps = np.concatenate([
+                base_overlaps[i - base:] + holding(np.setdiff1d(own, other, assume_unique=True), i + 1, known)
+                - holding(np.setdiff1d(other, own, assume_unique=True), i + 1, known),
+                holding(own, known, largest[i])])
         else:
-            overlaps = base_overlaps = holding(own)
+            overlaps = base_overlaps = holding(own, i + 1, largest[i])
             base = i
-        largest = int(np.searchsorted(sizes, sizes[i] * 100 // percent, side="right"))
-        block = slice(i + 1, largest)
-        linked = 100 * overlaps[block] >= percent * (sizes[i] + sizes[block] - overlaps[block])
+        block = slice(i + 1, largest[i])
+        linked = 100 * overlaps >= percent * (sizes[i] + sizes[block] - overlaps)
         for j in np.flatnonzero(linked & (group[block] != group[i])) + i + 1:
             if group[j] != group[i]:
                 group[group == group[j]] = group[i]

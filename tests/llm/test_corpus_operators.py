@@ -90,21 +90,25 @@ def test_linked_sets_share_an_index_list(percent):
             assert np.intersect1d(similar_sets.part_signatures(shared, percent), similar_sets.part_signatures(part, percent)).size
 
 
-def test_a_derived_overlap_finds_every_group():
-    rng = np.random.default_rng(2)
-    base = np.unique(rng.integers(0, 1 << 60, 300, dtype=np.uint64))
-    sets = [np.unique(np.concatenate([rng.permutation(base)[:300 - k], rng.integers(0, 1 << 60, k, dtype=np.uint64)]))
-            for k in rng.integers(0, 25, 60)]
-    near = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 90 * len(np.union1d(a, b))
-    group, found = list(range(60)), list(range(60))
-    for i in range(60):
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_derived_overlaps_and_skipped_blocks_find_every_group(percent):
+    rng = np.random.default_rng(percent)
+    sets = []
+    for size in (3, 40, 300):
+        base = np.unique(rng.integers(0, 1 << 60, size, dtype=np.uint64))
+        sets += [np.unique(np.concatenate([rng.permutation(base)[:size - size * k // 100], rng.integers(0, 1 << 60, size * (k % 7) // 100, dtype=np.uint64)]))
+                 for k in rng.integers(0, 45, 40)]
+    sets = [sets[i] for i in rng.permutation(len(sets))]
+    near = lambda a, b: 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b))
+    group, found = list(range(len(sets))), list(range(len(sets)))
+    for i in range(len(sets)):
         for j in range(i):
             if near(sets[i], sets[j]):
                 group = [group[i] if g == group[j] else g for g in group]
-    for i, j in similar_sets.connecting_links(sets, 90):
-        assert near(sets[i], sets[j])
+    for i, j in similar_sets.connecting_links(sets, percent):
+        assert near(sets[i], sets[j]) and found[i] != found[j]
         found = [found[i] if g == found[j] else g for g in found]
-    same = lambda g: {(i, j) for i in range(60) for j in range(i) if g[i] == g[j]}
+    same = lambda g: {(i, j) for i in range(len(sets)) for j in range(i) if g[i] == g[j]}
     assert same(found) == same(group)
 
 
