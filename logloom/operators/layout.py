@@ -1,4 +1,4 @@
-"""Partition layout: spreading, merging, tagging and clustering rows."""
+"""Partition layout: spreading, merging and tagging rows."""
 
 from __future__ import annotations
 
@@ -22,19 +22,3 @@ def merge_partitions(df: DataFrame, n: int) -> DataFrame:
 def tag_partition(df: DataFrame, out: str = PID) -> DataFrame:
     """Every row with the index of the partition holding it."""
     return df.withColumn(out, F.spark_partition_id())
-
-
-def cluster_and_sort(df: DataFrame, key: str, n: int, sort_cols: list[str]) -> DataFrame:
-    """Route rows to ``n`` partitions by a hash of ``key`` and sort each
-    partition; adds the partition ``pid`` and the 1-based ``pos`` inside it.
-
-    All rows of one key share a partition (so a dominant key makes one large
-    partition: that is what clustering by key means).  Position comes from
-    ``monotonically_increasing_id``, whose lower 33 bits count rows within a
-    partition, so no second shuffle is needed.
-    """
-    routed = df.repartition(n, key).sortWithinPartitions(*sort_cols)
-    tagged = routed.withColumn(PID, F.spark_partition_id()) \
-        .withColumn("_mid", F.monotonically_increasing_id())
-    pos = (F.col("_mid") - F.shiftleft(F.col(PID).cast("bigint"), 33) + 1).alias("pos")
-    return tagged.select(*df.columns, PID, pos)

@@ -115,15 +115,6 @@ def test_layout_laws(spark):
     for r in merged:
         by_before.setdefault(r["before"], set()).add(r["pid"])
     assert all(len(p) == 1 for p in by_before.values())
-    clustered = layout.cluster_and_sort(df, "dept", 4, ["dept", "worker_id"]).collect()
-    dept_pids = {}
-    for r in clustered:
-        dept_pids.setdefault(r["dept"], set()).add(r["pid"])
-    assert all(len(p) == 1 and next(iter(p)) in range(4) for p in dept_pids.values())
-    for pid in {r["pid"] for r in clustered}:
-        part = sorted((r["pos"], r["dept"], r["worker_id"]) for r in clustered if r["pid"] == pid)
-        assert [p[0] for p in part] == list(range(1, len(part) + 1))
-        assert [p[1:] for p in part] == sorted(p[1:] for p in part)
 
 
 def test_unordered_limit_returns_distinct_rows(spark, small):

@@ -1,13 +1,15 @@
 """Sinks, catalog tables, wide-column cells and small-report edge cases."""
 
 import os
+from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from logloom.plans import cells, people, products, students, visits
 from logloom.plans import words as W
-from logloom.session import scratch_database
+from logloom.session import checkpoint_root, scratch_database
 from logloom.sources import catalog
 
 
@@ -94,6 +96,23 @@ def test_daily_top_pages_edge_cases(spark):
     assert visits.daily_top_pages(v, []).count() == 0
 
 
+def test_daily_top_pages_are_not_saved_over_an_existing_table(spark):
+    database = scratch_database(spark, "top_pages")
+    report = spark.createDataFrame([("d1", "p1", 2, 1, 2)], "date string, page string, uv bigint, rank int, day_total bigint")
+    assert visits.save_daily_top_pages(spark, report, f"{database}.top").count() == 1
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_ALREADY_EXISTS"):
+        visits.save_daily_top_pages(spark, report.limit(0), f"{database}.top")
+    assert spark.table(f"{database}.top").count() == 1
+
+
+def test_a_cluster_needs_a_named_shared_folder():
+    # A stand-in for a session on a cluster without a checkpoint folder.
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default: default))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)
+
+
 def test_range_extract_bounds(spark):
     df = spark.createDataFrame([(i, f"n{i}", a) for i, a in enumerate([12, 13, 19, 20])],
                                "line_id bigint, name string, age int")

@@ -333,12 +333,30 @@ def test_closed_windows_do_not_depend_on_files(spark, small, tmp_dir):
     assert one == many and one
 
 
-def test_only_two_versions_of_the_word_state_stay(spark, tmp_dir):
-    import os
-    src, ckpt = f"{tmp_dir}/src", f"{tmp_dir}/ckpt"
-    for i in range(4):
-        spark.createDataFrame([(i, BASE + dt.timedelta(seconds=i), "a\tb")], LINE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
-    lines = io.parquet_folder_stream(spark, src, spark.read.parquet(src).schema, max_files_per_trigger=1)
-    counts = words.run_occurrence_counts(spark, words.line_tokens(lines), checkpoint=ckpt)
-    assert sorted(r["count"] for r in counts.where("word = 'a'").collect()) == [1, 2, 3, 4]
-    assert sorted(os.listdir(f"{ckpt}/word_state")) == ["version=-1", "version=2", "version=3"]
+def test_batches_store_the_words_they_changed_and_old_versions_go(spark, tmp_dir):
+    static = spark.createDataFrame(
+        [(i, BASE + dt.timedelta(seconds=i), f"all\tword {i % 3}") for i in range(8)], LINE_SCHEMA)
+    state = f"{tmp_dir}/state"
+    words.write_initial_state(spark, state, spark.createDataFrame([("all", 10), ("seed", 5)], words.STATE_SCHEMA))
+    sink = words.occurrence_counts_sink(f"{tmp_dir}/out", state, whole_every=3)
+    stored = lambda version: dict(map(tuple, spark.read.parquet(f"{state}/version={version}").collect()))
+    for i in range(8):
+        one = words.line_tokens(static.where(F.col("line_id") == i))
+        sink(one, i)
+        if i in (2, 3, 6):  # replayed after a failure: around and after a version with all words
+            sink(one, i)
+        if i == 1:
+            assert stored(1) == {"all": 12, "word 1": 1}
+        if i == 2:
+            assert stored(2) == {"all": 13, "seed": 5, "word 0": 1, "word 1": 1, "word 2": 1}
+    counts = spark.read.parquet(f"{tmp_dir}/out").select("line_id", "word", "count").collect()
+    assert sorted(map(tuple, counts)) == sorted(
+        [(i, "all", 11 + i) for i in range(8)] + [(i, f"word {i % 3}", i // 3 + 1) for i in range(8)])
+    assert sorted(os.listdir(state)) == ["version=-1", "version=5", "version=6", "version=7"]
+
+
+def test_triggered_output_stores_every_word_and_prints_the_most_frequent(spark, small, capfd):
+    counts = {r["word"]: r["count"] for r in words.stream_triggered_output_job(spark, small, rows_shown=2).collect()}
+    want = {r["word"]: r["count"] for r in word_count(spark.read.parquet(f"{small}/text_lines.parquet")).collect()}
+    assert counts == want
+    assert "only showing top 2 rows" in capfd.readouterr().out
