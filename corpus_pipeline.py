@@ -7,10 +7,15 @@ documents are written to the shared checkpoint folder and read again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm import decontamination, language_mix, mixing, similar_sets, surrogates
+from logloom.llm.bit_filter import filter_bits, maybe_in
 from logloom.llm.jobs import SOURCE_WEIGHTS, SURROGATE_KEY
 from logloom.session import materialize
 from logloom.sources.tables import read_table
@@ -26,6 +31,14 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return found.where((F.col("_language.lang") != language_mix.UNKNOWN) & (F.col("_language.share") >= MIN_LANGUAGE_SHARE)).drop("_language")
 
 
+def _rows_marked(bits: np.ndarray, marked: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows whose text may be marked in ``bits``, or the others."""
+        for batch in batches:
+            yield batch.filter(pa.array(maybe_in(bits, batch.column("_text_key").to_numpy().view(np.uint64)) == marked))
+    return run
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies,
     and one of the rows that repeat a document.  Rows are told apart by doc_id
@@ -36,13 +49,19 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     surplus = materialize(groups.where("doc_id != component_id").select("doc_id", "text_key").distinct(), "surplus_copies")
     repeated = materialize(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
     keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    same_row = lambda rows: (keyed["doc_id"] == rows["doc_id"]) & (keyed["_text_key"] == rows["text_key"])
-    kept = keyed.join(surplus, same_row(surplus), "left_anti")
+
+    def same_row(own: DataFrame, rows: DataFrame) -> Column:
+        return (own["doc_id"] == rows["doc_id"]) & (own["_text_key"] == rows["text_key"])
+
+    # Only texts that may be surplus take part in the join, which can have to move them between tasks.
+    bits = filter_bits(surplus, "text_key")
+    others, doubtful = (keyed.mapInArrow(_rows_marked(bits, marked), keyed.schema) for marked in (False, True))
+    kept = others.unionByName(doubtful.join(surplus, same_row(doubtful, surplus), "left_anti"))
     if not repeated.isEmpty():
         wordless = F.when(F.col("n_shingles") == 0, F.col("text_key"))  # such texts are in no group
         first = (groups.where("doc_id = component_id").join(repeated, "doc_id", "left_semi").groupBy("doc_id", wordless)
                  .agg(F.min("text_key").alias("text_key")).select("doc_id", "text_key"))
-        again = kept.join(first, same_row(first), "left_semi").dropDuplicates(["doc_id", "_text_key"])
+        again = kept.join(first, same_row(kept, first), "left_semi").dropDuplicates(["doc_id", "_text_key"])
         kept = kept.join(repeated, "doc_id", "left_anti").unionByName(again)
     return kept.select(*docs.columns)
 

@@ -53,6 +53,25 @@ def test_only_near_copies_are_dropped(spark):
     assert got == [(0, "w0 w1"), (1, "w0 w1"), (5, "w59 w"), (7, "w0 w2"), (8, ""), (8, "")]
 
 
+def test_texts_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
+    """Made-up texts with one passage in common, and a near copy of the last."""
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [" ".join(f"t{n}w{i}" for i in range(400)) + " " + passage for n in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[-1] + " end"])), "doc_id bigint, text string")
+    compared, write = [], similar_sets.materialize
+
+    def counting(df, label):
+        out = write(df, label)
+        if label == "listed_sets":
+            compared.append(out.count())
+        return out
+
+    monkeypatch.setattr(similar_sets, "materialize", counting)
+    groups = similar_sets.similar_documents(docs, shingle_words=5, percent=80).collect()
+    assert compared == [2]
+    assert {r["doc_id"]: r["component_id"] for r in groups} == {**{i: i for i in range(60)}, 60: 59}
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_sketches_are_never_further_apart_than_their_sets(percent):
     rng = np.random.default_rng(4)
