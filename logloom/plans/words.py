document_keywords: deal texts to tasks by size

Symptom: A task counts all words of its documents at once, which takes many times the memory of their texts, so it spills to disk when memory is short.
Evidence: Over 0.51 GB of documents the largest task held 589 MB for 11 MB of shuffled texts. The number of tasks came from the session's settings, not from the amount of text.
Fix: Texts are dealt out in parts of about 8 MB, more of them the more text there is. Their size comes from the pass that already counted the documents.
Effect: at 1 GB of input CPU 1816 -> 1114 s, shuffle 3.76 -> 4.15 GB, spill 8.10 -> 0.00 GB, read 3.79 -> 3.81 GB, longest task 53 -> 7 s, peak JVM execution memory of a task 3391 -> 386 MB; at 6 GB of input CPU 6301 -> 5564 s, shuffle 23.44 -> 26.15 GB, spill 1.40 -> 0.00 GB, read 23.17 -> 23.25 GB, longest task 38 -> 10 s, peak JVM execution memory of a task 2619 -> 646 MB; with hot keys, at 1 GB of input CPU 378 -> 509 s, shuffle 0.97 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.86 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 1042 -> 338 MB.

@@ -154,7 +154,8 @@ def sink_text_compacted_job(spark: SparkSession, folder: str, root: str | None =
     return sink_text_compacted(spark, counts, root or scratch_path(spark, "word_pairs_runs"), n_files)
 
 
-def document_keywords(docs: DataFrame, k: int = 5, common_share: float = 2e-6) -> DataFrame:
+def document_keywords(docs: DataFrame, k: int = 5, common_share: float = 2e-6,
+                      task_bytes: int = 8_000_000) -> DataFrame:
     """The ``k`` words that set each document apart: those with the highest
     count in it times the logarithm of how rare documents with the word are.
 
@@ -164,13 +165,20 @@ def document_keywords(docs: DataFrame, k: int = 5, common_share: float = 2e-6) -
     it where the document lies.  Of the others, a document keeps only those
     that would be among its best ``k`` if no other document held them, and
     these are joined by word.
+
+    A task holds all pairs of its documents at once, which takes many times the
+    memory of their texts.  So texts are dealt out in parts of some
+    ``task_bytes``, more of them the more text there is.
     """
+    filled = docs.where(F.col("text").rlike(f"[^{T.ASCII_WHITESPACE}]"))
+    sizes = filled.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("bytes"))
+    documents, size = sizes.agg(F.count(F.lit(1)), F.coalesce(F.sum("bytes"), F.lit(0))).first()
     # Whole texts move once, so that all words of a document are in one task.
-    texts = docs.select("doc_id", "text").repartition("doc_id")
+    parts = max(size // task_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    texts = docs.select("doc_id", "text").repartition(parts, "doc_id")
     words = texts.select("doc_id", F.explode(T.split_whitespace("text")).alias("word")).where("word != ''")
     counts = words.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("tf"))
     held = materialize(counts.groupBy("word").agg(F.count(F.lit(1)).alias("df")), "document_words")
-    documents = docs.where(F.col("text").rlike(f"[^{T.ASCII_WHITESPACE}]")).select("doc_id").distinct().count()
     most = (held.agg(F.sum("df")).first()[0] or 0) * common_share
 
     def score(df: Column) -> Column:

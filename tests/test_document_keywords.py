@@ -1,9 +1,10 @@
-"""Keywords against a plain count, and how many rows the search writes."""
+"""Keywords against a plain count, how many rows the search writes, and how many documents a task holds."""
 
 import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from logloom.plans import words
 
@@ -26,7 +27,7 @@ def counted(rows, k):
     return sorted(out, key=repr)
 
 
-@pytest.mark.parametrize("options", [{}, {"common_share": 0.002}, {"common_share": 0.02, "k": 3}, {"common_share": 1.0}])
+@pytest.mark.parametrize("options", [{}, {"common_share": 0.002}, {"common_share": 0.02, "k": 3}, {"common_share": 1.0}, {"task_bytes": 500}])
 def test_keywords_equal_a_plain_count(spark, options):
     docs = spark.createDataFrame(TEXTS + ODD, "doc_id bigint, text string")
     got = sorted((tuple(r) for r in words.document_keywords(docs, **options).collect()), key=repr)
@@ -51,3 +52,20 @@ def test_words_that_cannot_be_keywords_are_not_moved(spark, monkeypatch):
     words.document_keywords(spark.createDataFrame(TEXTS, "doc_id bigint, text string")).count()
     pairs = sum(len(set(text.split())) for _, text in TEXTS)
     assert max(written) < pairs / 2
+
+
+def test_tasks_hold_few_documents_however_many_there_are(spark, monkeypatch):
+    held = []
+
+    def recorded(df, label, write=words.materialize):
+        if "doc_id" in df.columns:
+            tasks = df.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("doc_id").alias("documents"))
+            held.append(tasks.agg(F.max("documents")).first()[0])
+        return write(df, label)
+
+    monkeypatch.setattr(words, "materialize", recorded)
+    size = sum(len(text) for _, text in TEXTS)
+    for times in (1, 4):
+        rows = [(i + len(TEXTS) * n, text) for n in range(times) for i, text in TEXTS]
+        words.document_keywords(spark.createDataFrame(rows, "doc_id bigint, text string"), task_bytes=size // 20).count()
+    assert max(held) < len(TEXTS) / 4
