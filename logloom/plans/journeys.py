daily_site_report: store requests once for all counts

Symptom: The report read far more shuffled data than its log holds.
Evidence: Over 0.03 GB of log lines the shuffle that removes copies holds 55 MB. Each of five counts read it anew, removed the copies again and parsed the times again: 331 MB were read in all.
Fix: The requests are stored once with their day, and every count reads only the columns it needs from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 437 -> 412 s, shuffle 0.99 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.53 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 218 -> 168 MB; at 6 GB of input CPU 2774 -> 1455 s, shuffle 5.95 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 3.22 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 653 -> 411 s, shuffle 0.99 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.53 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 218 -> 168 MB.

@@ -81,8 +81,13 @@ def checkout_attribution(requests: DataFrame, look_back: int = 86400) -> DataFra
 
 def daily_site_report(requests: DataFrame) -> DataFrame:
     """Traffic, visitors, errors, response sizes and the busiest endpoint of
-    each UTC day, and the change in requests from the calendar day before."""
-    rows = requests.select(utc_day(F.col("at")).alias("day"), "ip", "endpoint", "response_code", "content_size")
+    each UTC day, and the change in requests from the calendar day before.
+
+    Several counts read the requests, so these are stored once with their day;
+    otherwise every count would remove copies and read times anew.
+    """
+    rows = materialize(requests.select(utc_day(F.col("at")).alias("day"), "ip", "endpoint", "response_code", "content_size"),
+                       "requests_by_day")
     by_visitor = rows.groupBy("day", "ip").agg(
         F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("bytes"), F.count_if(F.col("response_code") >= 400).alias("errors"))
     days = by_visitor.groupBy("day").agg(F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("visitors"),

@@ -67,6 +67,20 @@ def test_report_leaves_the_change_out_after_a_missing_day(spark):
     assert (report[1]["median_size"], report[1]["p95_size"]) == (1, 2)
 
 
+def test_report_reads_the_log_once(spark):
+    report = journeys.daily_site_report(timed(spark, [log_line(5), log_line(90_000)]))
+    assert "date_time" not in report._jdf.queryExecution().optimizedPlan().toString()
+    assert report.count() == 2
+
+
+def test_report_keeps_requests_without_address_or_endpoint(spark):
+    schema = "at bigint, ip string, endpoint string, response_code int, content_size bigint"
+    rows = [(5, None, "/a", 200, 3), (5, None, "/a", 200, 3), (6, "1.1.1.1", None, 500, 9), (86_400, "", "", None, 1), (None, "1.1.1.1", "/a", 200, 1)]
+    report = journeys.daily_site_report(spark.createDataFrame(rows, schema)).orderBy("day").collect()
+    assert [tuple(r)[1:] for r in report] == [(3, 2, 15, 1, 3, 9, "/a", None), (1, 1, 1, 0, 1, 1, "", -2)]
+    assert journeys.daily_site_report(spark.createDataFrame([], schema)).collect() == []
+
+
 @pytest.mark.parametrize("scale", [1, 10**6, 2**55])
 def test_percentiles_are_values_that_occur(spark, scale):
     rng = random.Random(2)
