daily_site_report: count each day's visitors once

Symptom: The report grouped all requests by day and address twice, and shuffled both results.
Evidence: The second time was only for the number of requests of the day before, which the daily totals already hold. Over 0.03 GB the report shuffled 106 MB.
Fix: The change from the day before is worked out from the daily totals, of which there is one row a day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 437 -> 412 s, shuffle 0.99 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.53 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 218 -> 168 MB; at 6 GB of input CPU 2774 -> 1455 s, shuffle 5.95 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 3.22 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 653 -> 411 s, shuffle 0.99 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.53 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 218 -> 168 MB.

@@ -96,10 +96,11 @@ def daily_site_report(requests: DataFrame) -> DataFrame:
                                       "day", "content_size", "n", {"median_size": 50, "p95_size": 95})
     endpoints = rows.groupBy("day", "endpoint").agg(F.count(F.lit(1)).alias("n"))
     busiest = ranking.top_n_per_group(endpoints, ["day"], [F.desc("n"), F.asc("endpoint")], 1).select("day", F.col("endpoint").alias("top_endpoint"))
-    before = days.select(F.date_add("day", 1).alias("day"), F.col("requests").alias("_before"))
-    return (days.join(sizes, "day").join(busiest, "day").join(before, "day", "left")
-            .select("day", "requests", "visitors", "bytes", "errors", "median_size", "p95_size", "top_endpoint",
-                    (F.col("requests") - F.col("_before")).alias("requests_change")))
+    # One row a day is left here, so a single task orders them at any size.
+    day_before = Window.orderBy(F.unix_date("day")).rangeBetween(-1, -1)
+    changes = days.withColumn("requests_change", F.col("requests") - F.sum("requests").over(day_before))
+    return changes.join(sizes, "day").join(busiest, "day").select(
+        "day", "requests", "visitors", "bytes", "errors", "median_size", "p95_size", "top_endpoint", "requests_change")
 
 
 def checkout_funnel(requests: DataFrame, within: int = 86400) -> DataFrame:

@@ -73,6 +73,13 @@ def test_report_reads_the_log_once(spark):
     assert report.count() == 2
 
 
+def test_report_counts_visitors_once(spark):
+    schema = "at bigint, ip string, endpoint string, response_code int, content_size bigint"
+    report = journeys.daily_site_report(spark.createDataFrame([(5, "1.1.1.1", "/a", 200, 3), (90_000, "1.1.1.1", "/a", 200, None)], schema))
+    scans = [x for x in report._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in x and "ip#" in x]
+    assert len(scans) == 1
+
+
 def test_report_keeps_requests_without_address_or_endpoint(spark):
     schema = "at bigint, ip string, endpoint string, response_code int, content_size bigint"
     rows = [(5, None, "/a", 200, 3), (5, None, "/a", 200, 3), (6, "1.1.1.1", None, 500, 9), (86_400, "", "", None, 1), (None, "1.1.1.1", "/a", 200, 1)]
